@@ -1,0 +1,2 @@
+-- Reference result of fact_key_lookup over the staging tables.
+SELECT * FROM fact_key_lookup

@@ -1,0 +1,2 @@
+-- Reference result of fact_reviews over the staging tables.
+SELECT * FROM f_avis

@@ -1,0 +1,2 @@
+-- Reference result of review_items over the staging tables.
+SELECT * FROM review_items

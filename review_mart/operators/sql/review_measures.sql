@@ -1,0 +1,11 @@
+-- Reference result of review_measures over the staging tables.
+SELECT review_id, order_id, product_id, seller_id, review_score,
+       1 AS review_count,
+       CAST(CAST(review_creation_date AS DATE) - CAST(order_purchase_timestamp AS DATE) AS INT) AS days_to_review,
+       CAST(coalesce(length(review_comment_message), 0) AS INT) AS comment_length,
+       CAST(CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE) AS INT)
+           AS delivery_delay_days,
+       CASE WHEN review_comment_message IS NULL OR trim(review_comment_message, ' ') = '' THEN 0 ELSE 1 END AS has_comment,
+       CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS is_positive_review,
+       CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS is_negative_review
+FROM review_items
