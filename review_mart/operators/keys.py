@@ -55,7 +55,7 @@ def with_surrogate_key(
     )
     path = scratch_path(spark, label or key)
     staged.write.mode("overwrite").parquet(path)
-    fixed = spark.read.parquet(path)
+    fixed = spark.read.schema(staged.schema).parquet(path)
 
     # One row per partition: small by construction, safe to broadcast.
     counts = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))

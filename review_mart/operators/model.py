@@ -23,6 +23,11 @@ from review_mart.sources.mart_store import Mart
 NUMERIC = ("delivery_delay_days", "days_to_review")
 
 
+def _label(c: str):
+    """Category value usable as a feature name: NULL and blank text get placeholders."""
+    return F.when(F.col(c).isNull(), F.lit("(none)")).when(F.trim(c) == "", F.lit("(blank)")).otherwise(F.col(c))
+
+
 def model_rows(mart: Mart) -> DataFrame:
     df = with_dimensions(
         mart,
@@ -35,8 +40,8 @@ def model_rows(mart: Mart) -> DataFrame:
         F.col("has_comment").cast("double").alias("has_comment"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC],
         *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC],
-        F.coalesce("customer_state", F.lit("?")).alias("state"),
-        F.coalesce("product_category_name_english", F.lit("?")).alias("category"),
+        _label("customer_state").alias("state"),
+        _label("product_category_name_english").alias("category"),
         (F.abs(F.xxhash64("review_id")) % 5 == 0).alias("held_out"),
     )
 

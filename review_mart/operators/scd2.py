@@ -176,17 +176,20 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> tuple[Data
     """
     kinds = _classify_frame(dim, changes)
     to_close = kinds.where(F.col("change_kind") == CHANGED).select("customer_id")
-    early = (
-        dim.where(F.col("is_current") & (F.col("date_debut") > F.lit(as_of).cast("date")))
-        .join(to_close, "customer_id", "left_semi")
-        .limit(1)
-        .count()
-    )
-    if early:
+    # One small job answers both questions the batch needs before it runs:
+    # the largest key in use and whether it would end a version before it starts.
+    early = F.col("is_current") & (F.col("date_debut") > F.lit(as_of).cast("date"))
+    flags = (
+        dim.join(to_close.withColumn("_closing", F.lit(True)), "customer_id", "left")
+        .agg(F.max("client_key").alias("_max"), F.count_if(early & F.col("_closing").isNotNull()).alias("_early"))
+        .first()
+    )
+    if flags["_early"]:
         raise HistoryError(f"batch dated {as_of} precedes the start of a version it would close")
+    top = int(flags["_max"] or 0)
     closed = scd2_close(dim, to_close, "customer_id", as_of)
     appended_rows = kinds.where(F.col("change_kind").isin(CHANGED, NEW)).select("_change.*")
-    opened = _open_versions(appended_rows, as_of, max_key(dim) + 1, ("customer_id",))
+    opened = _open_versions(appended_rows, as_of, top + 1, ("customer_id",))
     conflicts = changes.join(kinds.where(F.col("change_kind") == CONFLICT).select("customer_id"), "customer_id", "left_semi")
     return closed.unionByName(opened), conflicts
 

@@ -42,7 +42,7 @@ def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFra
     spark.createDataFrame([(as_of, path)], "batch_date date, path string").coalesce(1).write.mode("append").parquet(
         _log(root)
     )
-    return spark.read.parquet(path)
+    return spark.read.schema(D_CLIENT).parquet(path)
 
 
 def applied(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
@@ -61,7 +61,7 @@ def replay(spark: SparkSession, root: str, initial: DataFrame, updates: DataFram
     """
     dates = [r["batch_date"] for r in updates.select("batch_date").distinct().orderBy("batch_date").collect()]
     done = applied(spark, root)
-    current = spark.read.parquet(done[-1][1]) if done else initial
+    current = spark.read.schema(D_CLIENT).parquet(done[-1][1]) if done else initial
     last = done[-1][0] if done else None
     for batch_date in dates:
         if last is not None and batch_date <= last:
@@ -83,4 +83,4 @@ def demo_change(spark: SparkSession, root: str, dim: DataFrame, as_of: dt.date,
     moved = scd2.scd2_open_from_history(closed, picked.withColumn("customer_city", F.lit(city)), as_of)
     path = f"{root.rstrip('/')}/d_client"
     conform(moved, D_CLIENT, "d_client").write.mode("overwrite").parquet(path)
-    return scd2.scd2_history(spark.read.parquet(path), picked, "customer_id")
+    return scd2.scd2_history(spark.read.schema(D_CLIENT).parquet(path), picked, "customer_id")

@@ -60,8 +60,7 @@ def build_snapshot(spark: SparkSession, st: Staging, root: str, as_of: dt.date)
     }
     run_concurrently({name: (lambda n=name, b=build: write_table(b(), path, n)) for name, build in builders.items()})
     paths = {name: f"{path}/{name}" for name in builders}
-    written = {name: spark.read.parquet(p) for name, p in paths.items()}
-    dim_mart = Mart(**written)
+    dim_mart = read_tables(spark, paths)
     write_table(fact_reviews(st, dim_mart), path, "f_avis")
     paths["f_avis"] = f"{path}/f_avis"
     return sid, paths

@@ -50,7 +50,7 @@ def denormalized(spark: SparkSession, mart: Mart) -> Mart:
     )
     path = scratch_path(spark, "wide-fact")
     wide.write.mode("overwrite").parquet(path)
-    return mart.replace(f_avis=spark.read.parquet(path))
+    return mart.replace(f_avis=spark.read.schema(wide.schema).parquet(path))
 
 
 def run_report_pack(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -64,7 +64,7 @@ def run_report_pack(spark: SparkSession, root: str, out: str) -> DataFrame:
             df = build(counts_source.get(name, wide))
             target = f"{out.rstrip('/')}/{name}"
             df.write.mode("overwrite").parquet(target)
-            return spark.read.parquet(target).count()
+            return spark.read.schema(df.schema).parquet(target).count()
 
         return run
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from review_mart.schemas import MART_SCHEMAS, REPORT_ORDER
 from review_mart.sources.staging import conform
@@ -125,15 +126,22 @@ def table_paths(spark: SparkSession, root: str, snapshot_id: str | None = None)
     return {r["table_name"]: r["path"] for r in rows}
 
 
+def stored_schema(name: str) -> StructType:
+    """Schema of a stored table (the fact also carries its load batch)."""
+    schema = MART_SCHEMAS[name]
+    if name == "f_avis":
+        return StructType(schema.fields + [StructField(BATCH_COLUMN, StringType(), True)])
+    return schema
+
+
+def read_table(spark: SparkSession, path: str, name: str, keep_batch: bool = False) -> DataFrame:
+    """One stored table read with its declared schema (no inference; empty tables read fine)."""
+    df = spark.read.schema(stored_schema(name)).parquet(path)
+    return df if keep_batch else df.select(*[f.name for f in MART_SCHEMAS[name].fields])
+
+
 def read_tables(spark: SparkSession, paths: dict[str, str], keep_batch: bool = False) -> Mart:
-    tables = {}
-    for name in REPORT_ORDER:
-        df = spark.read.parquet(paths[name])
-        if name == "f_avis" and keep_batch:
-            tables[name] = df
-        else:
-            tables[name] = conform(df, MART_SCHEMAS[name], name)
-    return Mart(**tables)
+    return Mart(**{name: read_table(spark, paths[name], name, keep_batch) for name in REPORT_ORDER if name in paths})
 
 
 def read_mart(spark: SparkSession, root: str, keep_batch: bool = False) -> Mart:

@@ -53,7 +53,7 @@ def static_lookup(spark: SparkSession, st: Staging, mart: Mart) -> DataFrame:
     )
     path = scratch_path(spark, "stream-lookup")
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stream_fact_rows(reviews: DataFrame, lookup: DataFrame) -> DataFrame:
