@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from review_mart.functions import is_blank, rounded_mean, text_length
 from review_mart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REPORT_ORDER, TEXT_LIMITS
@@ -54,54 +54,104 @@ def score_histogram(fact: DataFrame) -> DataFrame:
     )
 
 
+def _tagged_keys(mart: Mart) -> DataFrame:
+    """(table_name, key) for every row of the six tables: one union, no shuffle yet."""
+    return _union(
+        [
+            mart.table(name).select(
+                F.lit(name.upper()).alias("table_name"), F.col(PRIMARY_KEYS[name]).cast("long").alias("key")
+            )
+            for name in REPORT_ORDER
+        ]
+    )
+
+
+def key_profile(mart: Mart) -> DataFrame:
+    """Per table: rows, NULL keys and repeated key values, in one aggregation.
+
+    The keys of all six tables are tagged and grouped together, so the whole
+    check is two shuffles however many tables there are; a repeated key
+    collapses map-side before it moves.
+    """
+    per_key = _tagged_keys(mart).groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("table_name").agg(
+        F.sum("_n").cast("long").alias("nb_lignes"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nb_cles_nulles"),
+        F.count_if(F.col("key").isNotNull() & (F.col("_n") > 1)).alias("nb_cles_repetees"),
+    )
+
+
 def primary_key_check(mart: Mart) -> DataFrame:
     """NULL keys and repeated key values in each table."""
-    frames = []
-    for name in REPORT_ORDER:
-        key = PRIMARY_KEYS[name]
-        per_key = mart.table(name).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(
-            per_key.agg(
-                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("nb_cles_nulles"),
-                F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("nb_cles_repetees"),
-            ).select(F.lit(name.upper()).alias("table_name"), "nb_cles_nulles", "nb_cles_repetees")
+    profile = key_profile(mart)
+    order = F.array_position(F.array(*[F.lit(n.upper()) for n in REPORT_ORDER]), F.col("table_name"))
+    names = [n.upper() for n in REPORT_ORDER]
+    # Tables with no rows still get their line.
+    every = mart.f_avis.sparkSession.createDataFrame([(n,) for n in names], "table_name string")
+    return (
+        every.join(profile, "table_name", "left")
+        .select(
+            "table_name",
+            F.coalesce("nb_cles_nulles", F.lit(0)).cast("long").alias("nb_cles_nulles"),
+            F.coalesce("nb_cles_repetees", F.lit(0)).cast("long").alias("nb_cles_repetees"),
         )
-    return _union(frames)
+        .orderBy(order)
+    )
 
 
 def foreign_key_check(mart: Mart) -> DataFrame:
-    """Fact rows whose non-NULL key matches no dimension row, per foreign key."""
-    frames = []
-    for key, dim in FOREIGN_KEYS.items():
-        per_key = mart.f_avis.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        orphans = per_key.join(mart.table(dim).select(key), key, "left_anti")
-        frames.append(
-            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("nb_orphelins")).select(
-                F.lit(key).alias("key_name"), "nb_orphelins"
-            )
-        )
-    return _union(frames)
+    """Fact rows whose non-NULL key matches no dimension row, per foreign key.
+
+    The fact is scanned once: each row yields its five (key_name, value)
+    pairs, which are counted per distinct value before the anti-join against
+    the tagged dimension keys.
+    """
+    pairs = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).alias("key")) for k in FOREIGN_KEYS])
+    used = (
+        mart.f_avis.select(F.inline(pairs))
+        .where(F.col("key").isNotNull())
+        .groupBy("key_name", "key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    known = _union(
+        [mart.table(dim).select(F.lit(k).alias("key_name"), F.col(k).alias("key")) for k, dim in FOREIGN_KEYS.items()]
+    )
+    orphans = used.join(known, ["key_name", "key"], "left_anti").groupBy("key_name").agg(F.sum("_n").alias("_o"))
+    every = mart.f_avis.sparkSession.createDataFrame([(k,) for k in FOREIGN_KEYS], "key_name string")
+    order = F.array_position(F.array(*[F.lit(k) for k in FOREIGN_KEYS]), F.col("key_name"))
+    return (
+        every.join(orphans, "key_name", "left")
+        .select("key_name", F.coalesce("_o", F.lit(0)).cast("long").alias("nb_orphelins"))
+        .orderBy(order)
+    )
 
 
 def length_check(mart: Mart, limits=TEXT_LIMITS) -> DataFrame:
-    """Values longer than their declared limit (trailing spaces not counted)."""
-    frames = []
+    """Values longer than their declared limit (trailing spaces not counted).
+
+    One aggregate per table counts all its limited columns; the row is then
+    expanded into one line per column.
+    """
     by_table: dict[str, list[tuple[str, int]]] = {}
     for table, column, limit in limits:
         by_table.setdefault(table, []).append((column, limit))
+    frames = []
     for table, cols in by_table.items():
-        counts = mart.table(table).agg(
-            *[F.count_if(text_length(c) > limit).alias(f"_{i}") for i, (c, limit) in enumerate(cols)]
-        )
-        for i, (column, limit) in enumerate(cols):
-            frames.append(
-                counts.select(
-                    F.lit(table.upper()).alias("table_name"),
+        lines = F.array(
+            *[
+                F.struct(
                     F.lit(column).alias("column_name"),
                     F.lit(limit).cast("int").alias("max_length"),
-                    F.col(f"_{i}").cast("long").alias("nb_trop_longs"),
+                    F.count_if(text_length(column) > limit).cast("long").alias("nb_trop_longs"),
                 )
-            )
+                for column, limit in cols
+            ]
+        )
+        frames.append(
+            mart.table(table)
+            .agg(lines.alias("_lines"))
+            .select(F.lit(table.upper()).alias("table_name"), F.inline("_lines"))
+        )
     return _union(frames)
 
 
@@ -153,24 +203,21 @@ def staging_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL and blank counts of every column of every staging table (one scan per table)."""
     frames = []
     for name, df in tables.items():
-        schema: StructType = df.schema
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(schema.fields):
-            aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_null{i}"))
-            if isinstance(f.dataType, StringType):
-                aggs.append(F.count_if(is_blank(f.name)).alias(f"_blank{i}"))
-        counts = df.agg(*aggs)
-        for i, f in enumerate(schema.fields):
-            blank = F.col(f"_blank{i}") if isinstance(f.dataType, StringType) else F.lit(0)
-            frames.append(
-                counts.select(
-                    F.lit(name).alias("table_name"),
+        rows = F.count(F.lit(1))
+        lines = F.array(
+            *[
+                F.struct(
                     F.lit(f.name).alias("column_name"),
-                    F.col("_rows").alias("nb_lignes"),
-                    F.col(f"_null{i}").cast("long").alias("nb_null"),
-                    blank.cast("long").alias("nb_blank"),
+                    rows.alias("nb_lignes"),
+                    F.count_if(F.col(f.name).isNull()).cast("long").alias("nb_null"),
+                    (F.count_if(is_blank(f.name)) if isinstance(f.dataType, StringType) else F.lit(0)).cast("long").alias(
+                        "nb_blank"
+                    ),
                 )
-            )
+                for f in df.schema.fields
+            ]
+        )
+        frames.append(df.agg(lines.alias("_lines")).select(F.lit(name).alias("table_name"), F.inline("_lines")))
     return _union(frames)
 
 

@@ -44,8 +44,17 @@ def mart_root(spark: SparkSession, folder: str) -> str:
         return _marts[key]
 
 
+_stored: dict[tuple[str, str], Mart] = {}
+
+
 def stored_mart(spark: SparkSession, folder: str) -> Mart:
-    return read_mart(spark, mart_root(spark, folder))
+    """The published mart of ``folder`` (lazy DataFrames; resolved once per session)."""
+    key = (spark.sparkContext.applicationId, folder)
+    root = mart_root(spark, folder)
+    with _lock:
+        if key not in _stored:
+            _stored[key] = read_mart(spark, root)
+        return _stored[key]
 
 
 # ------------------------------------------------------------------ loads

@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from review_mart.operators import dimensions as dims
 from review_mart.operators.fact import fact_reviews
-from review_mart.operators.quality import (
-    foreign_key_check,
-    length_check,
-    load_problems,
-    mart_row_counts,
-    primary_key_check,
-)
+from review_mart.operators.quality import foreign_key_check, key_profile, length_check, load_problems
+from review_mart.schemas import REPORT_ORDER
 from review_mart.sources.mart_store import (
     BATCH_COLUMN,
     Mart,
@@ -66,20 +61,33 @@ def build_snapshot(spark: SparkSession, st: Staging, root: str, as_of: dt.date)
     return sid, paths
 
 
-def check_snapshot(mart: Mart) -> list[tuple[str, int]]:
-    """Failed checks of a built mart (empty list: fit to publish)."""
-    problems = load_problems(primary_key_check(mart), foreign_key_check(mart), length_check(mart))
-    return [(r["problem"], r["nb"]) for r in problems.collect()]
+def check_snapshot(mart: Mart) -> tuple[list[tuple[str, int]], dict[str, int]]:
+    """Failed checks of a built mart (empty: fit to publish) and its row counts.
+
+    Key, foreign-key and length checks run as one job; the key check's
+    per-table aggregate also yields the row counts.
+    """
+    profile = key_profile(mart)
+    problems = load_problems(
+        profile.select("table_name", "nb_cles_nulles", "nb_cles_repetees"), foreign_key_check(mart), length_check(mart)
+    )
+    rows = problems.select("problem", "nb", F.lit(None).cast("long").alias("_rows")).unionByName(
+        profile.select(F.col("table_name").alias("problem"), F.lit(None).cast("long").alias("nb"), F.col("nb_lignes").alias("_rows"))
+    ).collect()
+    found = [(r["problem"], r["nb"]) for r in rows if r["_rows"] is None]
+    counts = {r["problem"]: r["_rows"] for r in rows if r["_rows"] is not None}
+    return found, counts
 
 
 def mart_full_refresh(spark: SparkSession, st: Staging, root: str, as_of: dt.date) -> DataFrame:
     """Rebuild, check and publish the whole mart; returns its row counts."""
     sid, paths = build_snapshot(spark, st, root, as_of)
-    problems = check_snapshot(read_tables(spark, paths))
+    problems, counts = check_snapshot(read_tables(spark, paths))
     if problems:
         raise LoadRejected(f"mart snapshot {sid} not published: {problems}")
     publish(spark, root, sid, paths, "full_refresh", as_of)
-    return mart_row_counts(read_mart(spark, root))
+    rows = [(name.upper(), int(counts.get(name.upper(), 0))) for name in REPORT_ORDER]
+    return spark.createDataFrame(rows, "table_name string, nb_lignes bigint")
 
 
 def _batch_log(root: str) -> str:

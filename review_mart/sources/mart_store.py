@@ -120,9 +120,12 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
 
 
 def table_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
-    """table -> folder of a published snapshot (the newest by default); six rows."""
-    sid = snapshot_id or current_snapshot(spark, root)
-    rows = spark.read.parquet(_manifest(root)).where(F.col("snapshot_id") == sid).select("table_name", "path").collect()
+    """table -> folder of a published snapshot (the newest by default); one small job."""
+    manifest = spark.read.parquet(_manifest(root))
+    sid = F.lit(snapshot_id) if snapshot_id else manifest.agg(F.max("snapshot_id")).scalar()
+    rows = manifest.where(F.col("snapshot_id") == sid).select("table_name", "path").collect()
+    if not rows:
+        raise FileNotFoundError(f"no published mart under {root}")
     return {r["table_name"]: r["path"] for r in rows}
 
 
