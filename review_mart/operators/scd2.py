@@ -90,16 +90,18 @@ def scd2_close(dim: DataFrame, keys: DataFrame, on: str, as_of: dt.date) -> Data
 def scd2_open_from_staging(dim: DataFrame, stg_customers: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """Append one current version per changed person, copied from a staging row.
 
-    The id and state come from one staging row of the person (the smallest
-    customer_id), the city from the change.  Nothing is closed.
+    The id and state come from the person's staging rows (the smallest
+    customer_id, then the smallest state among its rows), the city from the
+    change.  Nothing is closed.
     """
     cities = changes.groupBy("customer_unique_id").agg(F.min("customer_city").alias("customer_city"))
-    source = stg_customers.groupBy("customer_unique_id").agg(
-        F.min(F.struct("customer_id", "customer_state")).alias("_src")
-    )
-    rows = cities.join(source, "customer_unique_id").select(
-        "customer_unique_id", "_src.customer_id", "customer_city", "_src.customer_state"
+    first_ids = stg_customers.groupBy("customer_unique_id").agg(F.min("customer_id").alias("customer_id"))
+    source = (
+        stg_customers.join(first_ids, ["customer_unique_id", "customer_id"])
+        .groupBy("customer_unique_id", "customer_id")
+        .agg(F.min("customer_state").alias("customer_state"))
     )
+    rows = cities.join(source, "customer_unique_id").select(*RECORD_COLUMNS)
     opened = _open_versions(rows, as_of, max_key(dim) + 1, ("customer_unique_id",))
     return dim.select(*CLIENT_COLUMNS).unionByName(opened)
 

@@ -1,0 +1,17 @@
+-- Reference result of review_fact_append over the staging tables.
+SELECT CAST(CASE WHEN late = 0 THEN rn
+                   ELSE rn + (SELECT count(*) FROM review_measures
+                              WHERE review_creation_date < TIMESTAMP '2018-07-01 00:00:00') END AS BIGINT) AS avis_key,
+       time_key, client_key, produit_key, vendeur_key, commande_key, review_id, order_id, review_score,
+       CAST(review_count AS INT) AS review_count, days_to_review, comment_length, delivery_delay_days,
+       CAST(has_comment AS INT) AS has_comment, CAST(is_positive_review AS INT) AS is_positive_review,
+       CAST(is_negative_review AS INT) AS is_negative_review
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY late ORDER BY time_key NULLS LAST, client_key NULLS LAST,
+               produit_key NULLS LAST, vendeur_key NULLS LAST, commande_key NULLS LAST, review_id NULLS LAST,
+               order_id NULLS LAST, review_score NULLS LAST, review_count NULLS LAST, days_to_review NULLS LAST,
+               comment_length NULLS LAST, delivery_delay_days NULLS LAST, has_comment NULLS LAST,
+               is_positive_review NULLS LAST, is_negative_review NULLS LAST) AS rn
+    FROM (SELECT *, CASE WHEN review_creation_date >= TIMESTAMP '2018-07-01 00:00:00' THEN 1 ELSE 0 END AS late
+          FROM review_measures) m
+) k

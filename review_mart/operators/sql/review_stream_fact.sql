@@ -1,0 +1,2 @@
+-- Reference result of review_stream_fact over the staging tables.
+SELECT * FROM f_avis
