@@ -10,7 +10,9 @@ from __future__ import annotations
 from importlib import resources
 
 # Jobs whose SQL reads only the staging tables, without the mart prefix.
-STAGING_ONLY = frozenset({"mart_conform", "fact_drop_audit", "staging_duplicate_report"})
+STAGING_ONLY = frozenset(
+    {"mart_conform", "fact_drop_audit", "staging_duplicate_report", "staging_null_profile", "staging_ingest"}
+)
 
 
 def available() -> list[str]:

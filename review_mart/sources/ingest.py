@@ -10,8 +10,6 @@ partitioned by status, and the counts come from the written output.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,10 +86,18 @@ def ingest_table(spark: SparkSession, path: str, table: str, out: str, fmt: str)
 
 
 def ingest_folder(spark: SparkSession, folder: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Ingest ``<folder>/<table>.<ext>`` for the seven load tables and the change feed."""
+    """Ingest ``<folder>/<table>.<ext>`` for the seven load tables and the change feed.
+
+    The tables are independent, so their jobs are submitted together.
+    """
+    from review_mart.plans.concurrent import run_concurrently
+
     ext = "parquet" if fmt == "parquet" else "csv"
-    rows = [
-        ingest_table(spark, f"{folder.rstrip('/')}/{table}.{ext}", table, out, fmt)
-        for table in STAGING_SCHEMAS
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    counts = run_concurrently(
+        {
+            table: (lambda t=table: ingest_table(spark, f"{folder.rstrip('/')}/{t}.{ext}", t, out, fmt).collect()[0])
+            for table in STAGING_SCHEMAS
+        }
+    )
+    rows = [tuple(counts[t]) for t in STAGING_SCHEMAS]
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")

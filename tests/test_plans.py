@@ -55,3 +55,41 @@ def test_scans_read_only_needed_columns(loaded):
     df = reports.satisfaction_by_delivery(mart)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<review_id:string,review_score:int,delivery_delay_days:int>" in text
+
+
+def test_hot_seller_partition_is_split(spark):
+    """Two thirds of all items on one seller: adaptive execution splits that join partition."""
+    from pyspark.sql import functions as F
+
+    from review_mart.operators.fact import item_side
+    from tests.conftest import build_staging
+
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        st = build_staging(spark, {"stg_products": [(f"p{i}",) for i in range(50)], "stg_sellers": [(f"s{i}",) for i in range(40)] + [("hot",)]})
+        items = spark.range(0, 20000).select(
+            F.concat(F.lit("o"), F.col("id")).alias("order_id"),
+            F.lit(1).alias("order_item_id"),
+            F.concat(F.lit("p"), F.col("id") % 50).alias("product_id"),
+            F.when(F.col("id") % 3 == 0, F.concat(F.lit("s"), F.col("id") % 40)).otherwise(F.lit("hot")).alias("seller_id"),
+        )
+        st = type(st)(**{**st.__dict__, "stg_order_items": items})
+        df = item_side(st)
+        assert len(df.collect()) == 20000
+        assert "SortMergeJoin(skew=true)" in plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
