@@ -70,3 +70,45 @@ def with_surrogate_key(
         key, (F.lit(int(start)).cast("long") + F.col("_offset") + F.col(_POS)).cast("long")
     )
     return keyed.select(key, *[c for c in df.columns if c != key])
+
+
+def with_running_sum(
+    df: DataFrame,
+    value: str,
+    order_by: Sequence[str | Column],
+    out: str,
+    label: str = "running-sum",
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order_by`` order.
+
+    The same layout trick as the keys: rows are range-partitioned and sorted,
+    the layout is written once, each partition's total becomes an offset
+    (one row per partition), and a window confined to one partition adds the
+    running sum inside it.  No group of rows is ever gathered into one task;
+    rows equal in every ordered column take an arbitrary but fixed order.
+    """
+    spark = df.sparkSession
+    cols = _order_columns(order_by)
+    pid = F.spark_partition_id()
+    staged = (
+        df.repartitionByRange(*cols)
+        .sortWithinPartitions(*cols)
+        .withColumns({_PID: pid, _POS: F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)})
+    )
+    path = scratch_path(spark, label)
+    staged.write.mode("overwrite").parquet(path)
+    fixed = spark.read.schema(staged.schema).parquet(path)
+    totals = fixed.groupBy(_PID).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(
+        _PID,
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    inside = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        fixed.join(F.broadcast(offsets), _PID)
+        .withColumn(out, F.col("_offset") + F.sum(value).over(inside))
+        .drop("_offset", _PID)
+        .withColumnRenamed(_POS, "_position")
+    )

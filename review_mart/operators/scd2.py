@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_mart.functions import clean_city
-from review_mart.operators.keys import with_surrogate_key
+from review_mart.operators.keys import with_running_sum, with_surrogate_key
 from review_mart.schemas import D_CLIENT, column_names
 
 CLIENT_COLUMNS = column_names(D_CLIENT)
@@ -204,12 +204,40 @@ def scd2_as_of(dim: DataFrame, at: dt.date) -> DataFrame:
     ).select(*CLIENT_COLUMNS)
 
 
+def overlapping_customers(dim: DataFrame) -> DataFrame:
+    """customer_ids with two versions whose half-open validity intervals overlap.
+
+    Each non-empty version becomes two events, +1 at its start and -1 at its
+    end (an open end never comes).  In (customer, date, ends-before-starts)
+    order, a customer has overlapping versions exactly when its running count
+    of open versions exceeds one.  The running count is a global prefix sum
+    minus the prefix just before the customer's first event, so everything
+    after the sort is a per-customer aggregate with map-side combine -- a
+    customer with an enormous history never lands in a single task.
+    """
+    spans = dim.where(
+        F.col("customer_id").isNotNull()
+        & F.col("date_debut").isNotNull()
+        & (F.col("date_fin").isNull() | (F.col("date_fin") > F.col("date_debut")))
+    )
+    events = spans.select("customer_id", F.col("date_debut").alias("_at"), F.lit(1).alias("_delta")).unionByName(
+        spans.where(F.col("date_fin").isNotNull()).select(
+            "customer_id", F.col("date_fin").alias("_at"), F.lit(-1).alias("_delta")
+        )
+    )
+    swept = with_running_sum(events, "_delta", ["customer_id", "_at", "_delta"], "_open", label="history-sweep")
+    per_customer = swept.groupBy("customer_id").agg(
+        F.max("_open").alias("_peak"),
+        F.min_by(F.col("_open") - F.col("_delta"), F.struct("_at", "_delta", "_position")).alias("_base"),
+    )
+    return per_customer.where(F.col("_peak") - F.col("_base") > 1).select("customer_id")
+
+
 def scd2_integrity_check(dim: DataFrame) -> DataFrame:
     """Five always-present checks of a customer history.
 
-    Overlap is found without comparing pairs: per customer, versions sorted by
-    start overlap exactly when one starts before the latest end seen so far.
-    Zero-length versions are ignored.
+    Overlap is found without comparing pairs of versions (see
+    ``overlapping_customers``).  Zero-length versions are ignored.
     """
     per_id = dim.groupBy("customer_id").agg(
         F.count_if(F.col("is_current")).alias("_current"), F.count(F.lit(1)).alias("_rows")
@@ -224,20 +252,7 @@ def scd2_integrity_check(dim: DataFrame) -> DataFrame:
         ).alias("flag_mismatch"),
         F.count_if(F.col("date_fin") < F.col("date_debut")).alias("end_before_start"),
     )
-    far = F.lit(dt.date(9999, 12, 31))
-    spans = dim.where(F.col("date_fin").isNull() | (F.col("date_fin") > F.col("date_debut"))).select(
-        "customer_id", "date_debut", F.coalesce("date_fin", far).alias("_end")
-    )
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy("date_debut", "_end")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    overlaps = (
-        spans.withColumn("_prev_end", F.max("_end").over(w))
-        .where(F.col("_prev_end") > F.col("date_debut"))
-        .agg(F.count_distinct("customer_id").alias("overlapping_versions"))
-    )
+    overlaps = overlapping_customers(dim).agg(F.count(F.lit(1)).alias("overlapping_versions"))
     checks = []
     for frame, names in ((ids, ("several_current", "no_current")), (rows, ("flag_mismatch", "end_before_start")), (overlaps, ("overlapping_versions",))):
         for name in names:

@@ -175,3 +175,35 @@ def test_demo_change_moves_one_customer(spark, dim, tmp_path):
     assert len(out) == 2
     assert out[0][7] is False and out[1][7] is True
     assert out[1][3] == "rio de janeiro" and out[1][0] == 5
+
+
+def test_overlap_sweep_matches_pairwise_check(spark):
+    """The sweep finds exactly the customers a direct pairwise comparison finds."""
+    import itertools
+    import random
+
+    rng = random.Random(7)
+    d0 = dt.date(2024, 1, 1)
+    rows = []
+    key = 0
+    for c in range(60):
+        for _ in range(rng.randint(1, 5)):
+            key += 1
+            start = d0 + dt.timedelta(days=rng.randint(0, 30))
+            end = None if rng.random() < 0.3 else start + dt.timedelta(days=rng.randint(0, 10))
+            rows.append((key, "u", f"c{c}", "x", "S", start, end, end is None))
+    found = {r[0] for r in scd2.overlapping_customers(spark.createDataFrame(rows, D_CLIENT)).collect()}
+
+    def overlaps(a, b):
+        far = dt.date.max
+        if a[6] is not None and a[6] <= a[5] or b[6] is not None and b[6] <= b[5]:
+            return False
+        return a[5] < (b[6] or far) and b[5] < (a[6] or far)
+
+    expected = {
+        c
+        for c, group in itertools.groupby(sorted(rows, key=lambda r: r[2]), key=lambda r: r[2])
+        if any(overlaps(a, b) for a, b in itertools.combinations(list(group), 2))
+    }
+    assert found == expected
+    assert expected
