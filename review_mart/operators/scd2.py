@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from review_mart.functions import clean_city
 from review_mart.operators.keys import with_running_sum, with_surrogate_key
 from review_mart.schemas import D_CLIENT, column_names
+from review_mart.session import scratch_path
 
 CLIENT_COLUMNS = column_names(D_CLIENT)
 RECORD_COLUMNS = ("customer_unique_id", "customer_id", "customer_city", "customer_state")
@@ -175,24 +176,40 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> tuple[Data
     records in the batch) are not applied and come back as rows to quarantine.
     Raises ``HistoryError`` before anything is built when ``as_of`` precedes
     the start of a version it would close.
+
+    The per-id classification is batch-sized; it is written once to the
+    shared checkpoint folder and every later step reads it from there.
     """
-    kinds = _classify_frame(dim, changes)
+    spark = dim.sparkSession
+    classified = _classify_frame(dim, changes)
+    path = scratch_path(spark, "change-kinds")
+    classified.write.mode("overwrite").parquet(path)
+    kinds = spark.read.schema(classified.schema).parquet(path)
+
     to_close = kinds.where(F.col("change_kind") == CHANGED).select("customer_id")
-    # One small job answers both questions the batch needs before it runs:
-    # the largest key in use and whether it would end a version before it starts.
+    # One small job answers what the batch needs to know before it runs: the
+    # largest key in use, whether it would end a version before it starts,
+    # and whether anything conflicts.
     early = F.col("is_current") & (F.col("date_debut") > F.lit(as_of).cast("date"))
-    flags = (
+    facts = (
         dim.join(to_close.withColumn("_closing", F.lit(True)), "customer_id", "left")
-        .agg(F.max("client_key").alias("_max"), F.count_if(early & F.col("_closing").isNotNull()).alias("_early"))
-        .first()
+        .agg(
+            F.coalesce(F.max("client_key"), F.lit(0)).cast("long").alias("value"),
+            F.count_if(early & F.col("_closing").isNotNull()).cast("long").alias("_early"),
+        )
+        .select(F.inline(F.array(F.struct(F.lit("max_key").alias("name"), F.col("value")), F.struct(F.lit("early").alias("name"), F.col("_early").alias("value")))))
+        .unionByName(kinds.agg(F.count_if(F.col("change_kind") == CONFLICT).cast("long").alias("value")).select(F.lit("conflicts").alias("name"), "value"))
     )
-    if flags["_early"]:
+    known = {r["name"]: r["value"] for r in facts.collect()}
+    if known["early"]:
         raise HistoryError(f"batch dated {as_of} precedes the start of a version it would close")
-    top = int(flags["_max"] or 0)
     closed = scd2_close(dim, to_close, "customer_id", as_of)
     appended_rows = kinds.where(F.col("change_kind").isin(CHANGED, NEW)).select("_change.*")
-    opened = _open_versions(appended_rows, as_of, top + 1, ("customer_id",))
-    conflicts = changes.join(kinds.where(F.col("change_kind") == CONFLICT).select("customer_id"), "customer_id", "left_semi")
+    opened = _open_versions(appended_rows, as_of, int(known["max_key"]) + 1, ("customer_id",))
+    if known["conflicts"]:
+        conflicts = changes.join(kinds.where(F.col("change_kind") == CONFLICT).select("customer_id"), "customer_id", "left_semi")
+    else:
+        conflicts = changes.limit(0)
     return closed.unionByName(opened), conflicts
 
 

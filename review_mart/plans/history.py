@@ -36,9 +36,9 @@ def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFra
     new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of)
     path = _snapshot(root, as_of)
     conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(path)
-    conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")}).write.mode(
-        "overwrite"
-    ).parquet(f"{root.rstrip('/')}/quarantine/batch={as_of.isoformat()}")
+    quarantine = conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")})
+    if not conflicts.isEmpty():
+        quarantine.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/batch={as_of.isoformat()}")
     spark.createDataFrame([(as_of, path)], "batch_date date, path string").coalesce(1).write.mode("append").parquet(
         _log(root)
     )
