@@ -84,3 +84,28 @@ def demo_change(spark: SparkSession, root: str, dim: DataFrame, as_of: dt.date,
     path = f"{root.rstrip('/')}/d_client"
     conform(moved, D_CLIENT, "d_client").write.mode("overwrite").parquet(path)
     return scd2.scd2_history(spark.read.schema(D_CLIENT).parquet(path), picked, "customer_id")
+
+
+def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Apply one cleaned change batch to the published mart's customer dimension.
+
+    The new d_client is written as its own folder and published as a new
+    snapshot whose other five tables stay where they are, so the fact is not
+    rewritten and existing fact rows keep their customer keys (closed
+    versions keep theirs).  Conflicting change rows go to a quarantine folder
+    beside the snapshot.  Returns the published dimension.
+    """
+    from review_mart.sources import mart_store
+
+    paths = mart_store.table_paths(spark, mart_root)
+    dim = mart_store.read_table(spark, paths["d_client"], "d_client")
+    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of)
+    sid = mart_store.new_snapshot_id()
+    target = f"{mart_store.snapshot_path(mart_root, sid)}/d_client"
+    conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(target)
+    if not conflicts.isEmpty():
+        conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")}).write.mode(
+            "overwrite"
+        ).parquet(f"{mart_store.snapshot_path(mart_root, sid)}/_quarantine")
+    mart_store.publish(spark, mart_root, sid, {"d_client": target}, "customer_history", as_of)
+    return mart_store.read_table(spark, target, "d_client")

@@ -269,7 +269,7 @@ def score_by_delay_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def satisfaction_report_pack(spark: SparkSession, folder: str) -> DataFrame:
     root = mart_root(spark, folder)
-    return report_pack.run_report_pack(spark, root, scratch_path(spark, "reports"))
+    return report_pack.run_report_pack(spark, root, f"{root}/reports")
 
 
 # ------------------------------------------------------------------ history

@@ -207,3 +207,25 @@ def test_overlap_sweep_matches_pairwise_check(spark):
     }
     assert found == expected
     assert expected
+
+
+def test_history_change_publishes_new_snapshot_without_touching_the_fact(spark, tmp_path):
+    from review_mart.operators import quality
+    from review_mart.operators.reports import satisfaction_by_region
+    from review_mart.plans.refresh import mart_full_refresh
+    from review_mart.sources.mart_store import read_mart
+    from tests.conftest import build_staging
+    from tests.fixtures import golden_tables
+
+    root = str(tmp_path / "mart")
+    mart_full_refresh(spark, build_staging(spark, golden_tables()), root, LOAD_DATE)
+    before = read_mart(spark, root)
+    fact_before = sorted(map(tuple, before.f_avis.collect()))
+    regions_before = sorted(map(tuple, satisfaction_by_region(before).collect()))
+    history.apply_batch_to_mart(spark, root, changes(spark, [("c3", "u3", "Rio", "SP")]), FEB)
+    after = read_mart(spark, root)
+    assert after.d_client.count() == 5
+    assert sorted(map(tuple, after.f_avis.collect())) == fact_before
+    assert all(n == 0 for _, n in quality.foreign_key_check(after).collect())
+    # Facts keep the version they were loaded with, so the region report does not move.
+    assert sorted(map(tuple, satisfaction_by_region(after).collect())) == regions_before

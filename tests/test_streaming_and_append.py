@@ -59,13 +59,16 @@ def test_running_figures_match_batch_reports(spark, loaded, tmp_path):
     st, mart = loaded
     parts = split_reviews(st, str(tmp_path / "split"))
     inbox = str(tmp_path / "inbox")
-    for p in parts:
-        spark.read.parquet(p).write.mode("append").parquet(inbox)
     lookup = streams.static_lookup(spark, st, mart)
-    rows = streams.stream_fact_rows(streams.review_stream(spark, inbox, files_per_trigger=1), lookup)
-    kpis = streams.run_running_aggregate(
-        spark, streams.running_global_kpis(rows), str(tmp_path / "k"), str(tmp_path / "kcp")
-    )
+    # Half the files, a stop, then the rest: the restart resumes from the
+    # checkpointed state without counting anything twice.
+    for batch in (parts[:2], parts[2:]):
+        for p in batch:
+            spark.read.parquet(p).write.mode("append").parquet(inbox)
+        rows = streams.stream_fact_rows(streams.review_stream(spark, inbox, files_per_trigger=1), lookup)
+        kpis = streams.run_running_aggregate(
+            spark, streams.running_global_kpis(rows), str(tmp_path / "k"), str(tmp_path / "kcp")
+        )
     assert [tuple(r) for r in kpis.collect()] == [tuple(r) for r in reports.global_kpis(mart.f_avis).collect()]
     rows = streams.stream_fact_rows(streams.review_stream(spark, inbox, files_per_trigger=1), lookup)
     monthly = streams.run_running_aggregate(
