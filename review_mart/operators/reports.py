@@ -317,3 +317,72 @@ def score_by_delay_days(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nb_lignes"), *satisfaction())
         .orderBy(*_asc("delivery_delay_days"))
     )
+
+
+# ---------------------------------------------------------------- added reports
+
+
+def seller_monthly_trend(mart: Mart, min_reviews: int = 5) -> DataFrame:
+    """Per seller and purchase month: mean score, reviews and the change from the seller's previous month.
+
+    Months with fewer than ``min_reviews`` reviews are left out before the
+    change is computed.  The window runs over one seller's months, a count
+    bounded by the calendar.
+    """
+    df = with_dimensions(mart, time=("year", "month"), vendeur=SELLER)
+    monthly = df.groupBy(*SELLER, "year", "month").agg(*satisfaction()).where(F.col("nombre_avis") >= min_reviews)
+    w = Window.partitionBy(*SELLER).orderBy("year", "month")
+    previous = F.lag("note_moyenne").over(w)
+    return monthly.select(
+        *SELLER,
+        "year",
+        "month",
+        "note_moyenne",
+        "nombre_avis",
+        F.round(F.col("note_moyenne") - previous, 2).alias("variation"),
+    ).orderBy(*_asc(*SELLER, "year", "month"))
+
+
+def repeat_customer_satisfaction(mart: Mart) -> DataFrame:
+    """Mean score of persons with one reviewed order against persons with several.
+
+    A person is a customer_unique_id of the customer version the fact row
+    refers to.  The per-person order count is an aggregate (combined
+    map-side) joined back by person.
+    """
+    df = with_dimensions(mart, client=("customer_unique_id",), fact_columns=("review_id", "review_score", "order_id"))
+    orders = df.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("_orders"))
+    labelled = df.join(orders, "customer_unique_id").withColumn(
+        "type_client", F.when(F.col("_orders") > 1, F.lit("Plusieurs commandes")).otherwise(F.lit("Une commande"))
+    )
+    out = labelled.groupBy("type_client").agg(
+        *satisfaction(), F.count_distinct("customer_unique_id").alias("nb_clients")
+    )
+    return _by_mean(out, "type_client")
+
+
+def category_delay_gap(mart: Mart, min_reviews: int = 20) -> DataFrame:
+    """Per English category: mean score of late deliveries, of early ones, and the gap.
+
+    Only categories with at least ``min_reviews`` distinct reviews on both
+    sides are kept; largest gap first.
+    """
+    df = with_dimensions(mart, produit=("product_category_name_english",), fact_columns=("review_id", "review_score", "delivery_delay_days"))
+    delay = F.col("delivery_delay_days")
+    late, early = delay > 0, delay < 0
+    score = F.col("review_score")
+    out = df.groupBy(F.col("product_category_name_english").alias("categorie_produit")).agg(
+        rounded_ratio(F.sum(F.when(late, score)), F.count(F.when(late, score))).alias("note_retard"),
+        F.count_distinct(F.when(late, F.col("review_id"))).alias("nombre_avis_retard"),
+        rounded_ratio(F.sum(F.when(early, score)), F.count(F.when(early, score))).alias("note_en_avance"),
+        F.count_distinct(F.when(early, F.col("review_id"))).alias("nombre_avis_en_avance"),
+    )
+    kept = out.where((F.col("nombre_avis_retard") >= min_reviews) & (F.col("nombre_avis_en_avance") >= min_reviews))
+    return kept.select(
+        "categorie_produit",
+        "note_retard",
+        "nombre_avis_retard",
+        "note_en_avance",
+        "nombre_avis_en_avance",
+        F.round(F.col("note_en_avance") - F.col("note_retard"), 2).alias("ecart"),
+    ).orderBy(F.col("ecart").desc_nulls_last(), *_asc("categorie_produit"))

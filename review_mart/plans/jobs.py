@@ -407,3 +407,18 @@ def negative_review_model(spark: SparkSession, folder: str) -> DataFrame:
     from review_mart.operators import model
 
     return model.negative_review_model(stored_mart(spark, folder))
+
+
+# ------------------------------------------------------------------ further reports
+
+
+def seller_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seller_monthly_trend(stored_mart(spark, folder))
+
+
+def repeat_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_customer_satisfaction(stored_mart(spark, folder))
+
+
+def category_delay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_delay_gap(stored_mart(spark, folder))
