@@ -1,4 +1,4 @@
--- Reference result of category_delay_gap over the staging tables.
+-- What category_delay_gap returns, stated in DuckDB SQL over the staging tables.
 SELECT categorie_produit, note_retard, nombre_avis_retard, note_en_avance, nombre_avis_en_avance,
        round(note_en_avance - note_retard, 2) AS ecart
 FROM (

@@ -1,2 +1,2 @@
--- Reference result of category_fallback over the staging tables.
+-- What category_fallback returns, stated in DuckDB SQL over the staging tables.
 SELECT * FROM d_produit

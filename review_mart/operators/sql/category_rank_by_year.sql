@@ -1,4 +1,4 @@
--- Reference result of category_rank_by_year over the staging tables.
+-- What category_rank_by_year returns, stated in DuckDB SQL over the staging tables.
 SELECT year, categorie_produit,
        CAST(rank() OVER (PARTITION BY year ORDER BY note_moyenne NULLS LAST) AS INT) AS rang, note_moyenne, nombre_avis
 FROM (

@@ -1,4 +1,4 @@
--- Reference result of delay_score_regression over the staging tables.
+-- What delay_score_regression returns, stated in DuckDB SQL over the staging tables.
 SELECT count(*) AS n,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) END AS intercept,

@@ -1,4 +1,4 @@
--- Reference result of fact_drop_audit over the staging tables.
+-- What fact_drop_audit returns, stated in DuckDB SQL over the staging tables.
 SELECT reason, count(*) AS nb_lignes, count(DISTINCT review_id) AS nb_avis FROM (
     SELECT r.review_id,
            CASE WHEN NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = r.order_id) THEN 'no_order'

@@ -1,2 +1,2 @@
--- Reference result of fact_key_lookup over the staging tables.
+-- What fact_key_lookup returns, stated in DuckDB SQL over the staging tables.
 SELECT * FROM fact_key_lookup

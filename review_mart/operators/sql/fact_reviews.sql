@@ -1,2 +1,2 @@
--- Reference result of fact_reviews over the staging tables.
+-- What fact_reviews returns, stated in DuckDB SQL over the staging tables.
 SELECT * FROM f_avis

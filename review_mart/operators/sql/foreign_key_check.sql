@@ -1,4 +1,4 @@
--- Reference result of foreign_key_check over the staging tables.
+-- What foreign_key_check returns, stated in DuckDB SQL over the staging tables.
 SELECT 'time_key' AS key_name, (SELECT count(*) FROM f_avis f WHERE f.time_key IS NOT NULL AND f.time_key NOT IN (SELECT time_key FROM d_temps WHERE time_key IS NOT NULL)) AS nb_orphelins
 UNION ALL
 SELECT 'client_key' AS key_name, (SELECT count(*) FROM f_avis f WHERE f.client_key IS NOT NULL AND f.client_key NOT IN (SELECT client_key FROM d_client WHERE client_key IS NOT NULL)) AS nb_orphelins

@@ -1,4 +1,4 @@
--- Reference result of length_check over the staging tables.
+-- What length_check returns, stated in DuckDB SQL over the staging tables.
 SELECT 'D_CLIENT' AS table_name, 'customer_unique_id' AS column_name, CAST(50 AS INT) AS max_length, (SELECT count(*) FROM d_client WHERE length(rtrim(customer_unique_id, ' ')) > 50) AS nb_trop_longs
 UNION ALL
 SELECT 'D_CLIENT' AS table_name, 'customer_id' AS column_name, CAST(50 AS INT) AS max_length, (SELECT count(*) FROM d_client WHERE length(rtrim(customer_id, ' ')) > 50) AS nb_trop_longs

@@ -1,4 +1,4 @@
--- Reference result of mart_full_refresh over the staging tables.
+-- What mart_full_refresh returns, stated in DuckDB SQL over the staging tables.
 SELECT 'D_CLIENT' AS table_name, count(*) AS nb_lignes FROM d_client
 UNION ALL SELECT 'D_PRODUIT', count(*) FROM d_produit
 UNION ALL SELECT 'D_VENDEUR', count(*) FROM d_vendeur

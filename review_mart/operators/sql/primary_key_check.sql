@@ -1,4 +1,4 @@
--- Reference result of primary_key_check over the staging tables.
+-- What primary_key_check returns, stated in DuckDB SQL over the staging tables.
 SELECT 'D_CLIENT' AS table_name,
        (SELECT count(*) FROM d_client WHERE client_key IS NULL) AS nb_cles_nulles,
        (SELECT count(*) FROM (SELECT client_key FROM d_client WHERE client_key IS NOT NULL GROUP BY client_key HAVING count(*) > 1) x) AS nb_cles_repetees

@@ -1,4 +1,4 @@
--- Reference result of repeat_customer_satisfaction over the staging tables.
+-- What repeat_customer_satisfaction returns, stated in DuckDB SQL over the staging tables.
 , rows AS (
     SELECT f.review_id, f.review_score, f.order_id, c.customer_unique_id
     FROM f_avis f JOIN d_client c ON f.client_key = c.client_key

@@ -1,4 +1,4 @@
--- Reference result of review_fact_append over the staging tables.
+-- What review_fact_append returns, stated in DuckDB SQL over the staging tables.
 SELECT CAST(CASE WHEN late = 0 THEN rn
                    ELSE rn + (SELECT count(*) FROM review_measures
                               WHERE review_creation_date < TIMESTAMP '2018-07-01 00:00:00') END AS BIGINT) AS avis_key,

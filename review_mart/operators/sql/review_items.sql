@@ -1,2 +1,2 @@
--- Reference result of review_items over the staging tables.
+-- What review_items returns, stated in DuckDB SQL over the staging tables.
 SELECT * FROM review_items

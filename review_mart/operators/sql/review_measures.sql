@@ -1,4 +1,4 @@
--- Reference result of review_measures over the staging tables.
+-- What review_measures returns, stated in DuckDB SQL over the staging tables.
 SELECT review_id, order_id, product_id, seller_id, review_score,
        1 AS review_count,
        CAST(CAST(review_creation_date AS DATE) - CAST(order_purchase_timestamp AS DATE) AS INT) AS days_to_review,

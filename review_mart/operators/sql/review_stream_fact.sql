@@ -1,2 +1,2 @@
--- Reference result of review_stream_fact over the staging tables.
+-- What review_stream_fact returns, stated in DuckDB SQL over the staging tables.
 SELECT * FROM f_avis

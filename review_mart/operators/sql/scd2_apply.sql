@@ -1,4 +1,4 @@
--- Reference result of scd2_apply over the staging tables.
+-- What scd2_apply returns, stated in DuckDB SQL over the staging tables.
 , batch AS (
     SELECT DISTINCT customer_unique_id, customer_id, lower(trim(customer_city, ' ')) AS customer_city, customer_state
     FROM stg_customer_updates WHERE batch_date = DATE '2018-11-01'

@@ -1,4 +1,4 @@
--- Reference result of scd2_demo_change over the staging tables.
+-- What scd2_demo_change returns, stated in DuckDB SQL over the staging tables.
 , picked AS (
     SELECT customer_id FROM d_client WHERE is_current AND date_fin IS NULL ORDER BY client_key LIMIT 1
 )

@@ -1,4 +1,4 @@
--- Reference result of seller_monthly_trend over the staging tables.
+-- What seller_monthly_trend returns, stated in DuckDB SQL over the staging tables.
 SELECT seller_id, seller_city, seller_state, year, month, note_moyenne, nombre_avis,
        round(note_moyenne - lag(note_moyenne) OVER (PARTITION BY seller_id, seller_city, seller_state ORDER BY year, month), 2)
            AS variation

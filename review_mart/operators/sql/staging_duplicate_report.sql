@@ -1,4 +1,4 @@
--- Reference result of staging_duplicate_report over the staging tables.
+-- What staging_duplicate_report returns, stated in DuckDB SQL over the staging tables.
 SELECT 'stg_customers' AS table_name, (SELECT count(*) FROM stg_customers) AS nb_lignes,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM stg_customers) d) AS nb_distinct,
        (SELECT count(DISTINCT customer_id) FROM stg_customers) AS nb_ids,

@@ -1,4 +1,4 @@
--- Reference result of staging_ingest over Parquet extracts, whose values are already typed.
+-- What staging_ingest returns for Parquet extracts (values already typed), in DuckDB SQL.
 SELECT 'stg_customers' AS table_name, count(*) AS rows_read, count(customer_id) AS rows_loaded, count(*) - count(customer_id) AS rows_quarantined FROM stg_customers
 UNION ALL
 SELECT 'stg_products' AS table_name, count(*) AS rows_read, count(product_id) AS rows_loaded, count(*) - count(product_id) AS rows_quarantined FROM stg_products

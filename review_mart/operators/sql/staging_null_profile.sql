@@ -1,4 +1,4 @@
--- Reference result of staging_null_profile over the staging tables.
+-- What staging_null_profile returns, stated in DuckDB SQL over the staging tables.
 SELECT 'stg_customers' AS table_name, 'customer_id' AS column_name, count(*) AS nb_lignes, count(*) FILTER (WHERE customer_id IS NULL) AS nb_null, CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND trim(customer_id, ' ') = '') AS BIGINT) AS nb_blank FROM stg_customers
 UNION ALL
 SELECT 'stg_customers' AS table_name, 'customer_unique_id' AS column_name, count(*) AS nb_lignes, count(*) FILTER (WHERE customer_unique_id IS NULL) AS nb_null, CAST(count(*) FILTER (WHERE customer_unique_id IS NOT NULL AND trim(customer_unique_id, ' ') = '') AS BIGINT) AS nb_blank FROM stg_customers

@@ -328,9 +328,11 @@ def scd2_demo_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed history of ``folder``; later calls in the session resume from its log."""
     st = read_staging(spark, folder)
     dim = dims.dim_customer(st.stg_customers, LOAD_DATE)
-    root = scratch_path(spark, "customer-replay")
+    digest = hashlib.sha1(f"{spark.sparkContext.applicationId}:{folder}".encode()).hexdigest()[:16]
+    root = f"{checkpoint_root(spark)}/review_mart/history/{digest}"
     return history.replay(spark, root, dim, read_customer_updates(spark, folder))
 
 
