@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from review_mart.schemas import STAGING_SCHEMAS
 
 LOADED, QUARANTINED = "loaded", "quarantined"
+NULL_MARK = "\u0000"
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str, table: str) -> DataFrame:
@@ -24,9 +25,14 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str, t
     if fmt == "csv":
         # No schema on read: every field arrives as text under its header
         # name, so reordered or extra columns are harmless and the typed cast
-        # below decides what fits.
+        # below decides what fits.  An unquoted empty field is NULL and a
+        # quoted one ("") is the empty string: the parser hands back
+        # ``nullValue`` only for the former, so it is set to a character that
+        # cannot occur in the text.
         raw = (
             spark.read.option("header", True)
+            .option("nullValue", NULL_MARK)
+            .option("emptyValue", "")
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')

@@ -48,3 +48,37 @@ def test_parquet_round_trip(spark, data_dir, tmp_path):
     assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(
         map(tuple, original.where("product_id is not null").collect()), key=repr
     )
+
+
+def test_csv_extracts_round_trip_every_table(spark, data_dir, tmp_path):
+    """Every staging table written as quoted CSV reads back to the same typed rows.
+
+    Empty strings are written quoted and read back as empty strings; NULLs are
+    written as unquoted empty fields.
+    """
+    from review_mart.schemas import STAGING_SCHEMAS
+    from review_mart.sources.ingest import ingest_folder
+    from review_mart.sources.staging import read_table
+
+    src = str(data_dir / "sf0.001")
+    extracts = tmp_path / "csv"
+    for table in STAGING_SCHEMAS:
+        original = read_table(spark, src, table)
+        (
+            original.coalesce(2)
+            .write.option("header", True)
+            .option("quoteAll", False)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", '""')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .csv(str(extracts / f"{table}.csv"))
+        )
+    out = str(tmp_path / "out")
+    counts = {r["table_name"]: r for r in ingest_folder(spark, str(extracts), out, fmt="csv").collect()}
+    for table in STAGING_SCHEMAS:
+        original = read_table(spark, src, table)
+        loaded = spark.read.schema(STAGING_SCHEMAS[table]).parquet(f"{out}/{table}")
+        assert counts[table]["rows_quarantined"] == 0, table
+        assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr), table
