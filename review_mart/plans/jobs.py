@@ -61,71 +61,87 @@ def stored_mart(spark: SparkSession, folder: str) -> Mart:
 
 
 def staging_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the eight staging extracts with their declared types; quarantine rows with a NULL id or an unreadable value; count per table."""
     from review_mart.sources.ingest import ingest_folder
 
     return ingest_folder(spark, folder, scratch_path(spark, "staging"), fmt="parquet")
 
 
 def mart_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Product staging rows shaped to the d_produit schema: names, order and types, absent columns NULL."""
     return dims.mart_conform(read_staging(spark, folder).stg_products)
 
 
 def mart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild, check and publish all six mart tables as one snapshot; row count per table."""
     root = scratch_path(spark, "mart")
     return refresh.mart_full_refresh(spark, read_staging(spark, folder), root, LOAD_DATE)
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order records numbered densely from 1 by order id, then the other columns."""
     return dims.surrogate_keys(read_staging(spark, folder).stg_orders, start=1)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: cleaned cities, whole-record deduplication, one open version each."""
     return dims.dim_customer(read_staging(spark, folder).stg_customers, LOAD_DATE)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension before translation: missing categories become 'Unknown', records deduplicated."""
     return dims.dim_product(read_staging(spark, folder).stg_products)
 
 
 def category_translate(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension with the English category from an exact name match (one per name)."""
     st = read_staging(spark, folder)
     return dims.category_translate(dims.dim_product(st.stg_products), st.stg_category_translation)
 
 
 def category_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Final product dimension: English name, else original name, else 'Unknown'."""
     st = read_staging(spark, folder)
     return dims.dim_product_final(st.stg_products, st.stg_category_translation)
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension: cleaned cities, whole-record deduplication."""
     return dims.dim_seller(read_staging(spark, folder).stg_sellers)
 
 
 def dim_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Order dimension: id, status and three timestamps, every status kept."""
     return dims.dim_order(read_staging(spark, folder).stg_orders)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension: one row per purchase date with year, quarter, month, day and weekday."""
     return dims.dim_date(read_staging(spark, folder).stg_orders)
 
 
 def review_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review joined to its order, the order's items and their product, seller and customer."""
     return fact_ops.review_items(read_staging(spark, folder))
 
 
 def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined review rows with the five dimension keys (current customer version, purchase date)."""
     return fact_ops.fact_key_lookup(read_staging(spark, folder), stored_mart(spark, folder))
 
 
 def review_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight review measures of every joined review row."""
     return fact_ops.review_measure_rows(read_staging(spark, folder))
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored review fact of the session's mart."""
     return stored_mart(spark, folder).f_avis
 
 
 def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
+    """Load reviews before 2018-07-01, then append the later ones to the stored fact; the whole fact."""
     st = read_staging(spark, folder)
     before = st.stg_reviews.where(F.col("review_creation_date") < F.lit(cutoff))
     after = st.stg_reviews.where(F.col("review_creation_date") >= F.lit(cutoff))
@@ -135,6 +151,7 @@ def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = d
 
 
 def fact_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows that never reach the fact, by the first reason they drop out."""
     return quality.fact_drop_audit(read_staging(spark, folder))
 
 
@@ -142,26 +159,32 @@ def fact_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each mart table."""
     return quality.mart_row_counts(stored_mart(spark, folder))
 
 
 def fact_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows, distinct reviews and mean score."""
     return quality.fact_summary(stored_mart(spark, folder).f_avis)
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per review score."""
     return quality.score_histogram(stored_mart(spark, folder).f_avis)
 
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and repeated primary keys per mart table."""
     return quality.primary_key_check(stored_mart(spark, folder))
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose key has no dimension row, per foreign key."""
     return quality.foreign_key_check(stored_mart(spark, folder))
 
 
 def length_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values over their declared length in the thirteen limited columns."""
     return quality.length_check(stored_mart(spark, folder))
 
 
@@ -173,10 +196,12 @@ def _all_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def staging_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows, ids and conflicting ids per staging table."""
     return quality.staging_duplicate_report(_all_staging(spark, folder))
 
 
 def staging_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and blank values per column of every staging table."""
     return quality.staging_null_profile(_all_staging(spark, folder))
 
 
@@ -184,90 +209,112 @@ def staging_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall figures: rows, reviews, mean score, positive and negative rates, mean delay."""
     return reports.global_kpis(stored_mart(spark, folder).f_avis)
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and distinct reviews per score."""
     return reports.score_distribution(stored_mart(spark, folder).f_avis)
 
 
 def satisfaction_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per purchase year and month."""
     return reports.satisfaction_by_month(stored_mart(spark, folder))
 
 
 def time_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per purchase year, quarter and month."""
     return reports.time_drilldown(stored_mart(spark, folder))
 
 
 def satisfaction_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per English category with at least 20 reviews, lowest first."""
     return reports.satisfaction_by_category(stored_mart(spark, folder))
 
 
 def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per English category plus a TOTAL_GENERAL row."""
     return reports.category_rollup(stored_mart(spark, folder))
 
 
 def satisfaction_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per customer state, lowest first."""
     return reports.satisfaction_by_region(stored_mart(spark, folder))
 
 
 def satisfaction_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews for late, on-time, early and unknown deliveries."""
     return reports.satisfaction_by_delivery(stored_mart(spark, folder))
 
 
 def dice(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score by year, state and category for 2018 in SP, RJ and MG (20+ reviews)."""
     return reports.dice(stored_mart(spark, folder))
 
 
 def lowest_rated_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten lowest-rated sellers among those with at least 10 reviews."""
     return reports.lowest_rated_sellers(stored_mart(spark, folder))
 
 
 def satisfaction_by_comment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score, reviews and comment length with and without a comment."""
     return reports.satisfaction_by_comment(stored_mart(spark, folder))
 
 
 def multi_version_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """All dimension rows of one customer id that has several."""
     return reports.multi_version_customer(stored_mart(spark, folder).d_client)
 
 
 def delivery_status_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per English category and delivery status."""
     return reports.delivery_status_by_category(stored_mart(spark, folder))
 
 
 def monthly_satisfaction_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per purchase month and customer state."""
     return reports.monthly_satisfaction_by_region(stored_mart(spark, folder))
 
 
 def time_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score by month with quarter, year and grand-total rows."""
     return reports.time_rollup(stored_mart(spark, folder))
 
 
 def region_category_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score for every state and category combination with all subtotals."""
     return reports.region_category_cube(stored_mart(spark, folder))
 
 
 def lowest_rated_sellers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The three lowest-rated sellers of each seller state (10+ reviews)."""
     return reports.lowest_rated_sellers_by_state(stored_mart(spark, folder))
 
 
 def category_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories ranked by mean score within each purchase year (20+ reviews)."""
     return reports.category_rank_by_year(stored_mart(spark, folder))
 
 
 def late_delivery_rate_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: share of late deliveries, mean delay and mean score (10+ reviews)."""
     return reports.late_delivery_rate_by_seller(stored_mart(spark, folder))
 
 
 def days_to_review_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows, mean score and reviews per days from purchase to review."""
     return reports.days_to_review_histogram(stored_mart(spark, folder).f_avis)
 
 
 def score_by_delay_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows, mean score and reviews per delivery delay in days."""
     return reports.score_by_delay_days(stored_mart(spark, folder).f_avis)
 
 
 def satisfaction_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every report and load check of one mart snapshot; rows per report."""
     root = mart_root(spark, folder)
     return report_pack.run_report_pack(spark, root, f"{root}/reports")
 
@@ -283,45 +330,53 @@ def _history_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 
 def scd2_pick_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One current customer version to change."""
     _, dim, _ = _history_inputs(spark, folder)
     return scd2.scd2_pick_current(dim, 1)
 
 
 def scd2_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension with every current version of the first batch's persons closed."""
     _, dim, batch = _history_inputs(spark, folder)
     return scd2.scd2_close(dim, batch, "customer_unique_id", FIRST_BATCH)
 
 
 def scd2_open_from_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed persons of the first batch reopened from a staging record with the new city."""
     stg, dim, batch = _history_inputs(spark, folder)
     closed = scd2.scd2_close(dim, batch, "customer_unique_id", FIRST_BATCH)
     return scd2.scd2_open_from_staging(closed, stg, batch, FIRST_BATCH)
 
 
 def scd2_open_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed customers of the first batch reopened from their newest version with the new city."""
     _, dim, batch = _history_inputs(spark, folder)
     closed = scd2.scd2_close(dim, batch, "customer_id", FIRST_BATCH)
     return scd2.scd2_open_from_history(closed, batch, FIRST_BATCH)
 
 
 def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after applying the first change batch (written as a snapshot)."""
     _, dim, batch = _history_inputs(spark, folder)
     root = scratch_path(spark, "customer-history")
     return history.apply_batch(spark, root, dim, batch, FIRST_BATCH)
 
 
 def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of the customers in the first change batch after it is applied."""
     _, dim, batch = _history_inputs(spark, folder)
     new_dim, _ = scd2.scd2_apply(dim, batch, FIRST_BATCH)
     return scd2.scd2_history(new_dim, batch, "customer_id")
 
 
 def scd2_change_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """new, changed, unchanged or conflict for each customer id of the first batch."""
     _, dim, batch = _history_inputs(spark, folder)
     return scd2.scd2_change_classify(dim, batch)
 
 
 def scd2_demo_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Move one customer to 'rio de janeiro' as a new version; its versions."""
     _, dim, _ = _history_inputs(spark, folder)
     root = scratch_path(spark, "customer-demo")
     return history.demo_change(spark, root, dim, FIRST_BATCH, "rio de janeiro")
@@ -337,14 +392,17 @@ def _replayed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after every change batch in date order."""
     return _replayed(spark, folder)
 
 
 def scd2_as_of(spark: SparkSession, folder: str, at: dt.date = dt.date(2019, 1, 15)) -> DataFrame:
+    """Customer versions valid on 2019-01-15 after the replay."""
     return scd2.scd2_as_of(_replayed(spark, folder), at)
 
 
 def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Several or no current versions, flag mismatches, reversed or overlapping validity."""
     return scd2.scd2_integrity_check(_replayed(spark, folder))
 
 
@@ -361,6 +419,7 @@ def _stream_inputs(spark: SparkSession, folder: str):
 
 
 def review_stream_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews read as a stream and appended to a fact table per micro-batch."""
     streams, st, mart, source = _stream_inputs(spark, folder)
     lookup = streams.static_lookup(spark, st, mart)
     out = scratch_path(spark, "stream-fact")
@@ -368,6 +427,7 @@ def review_stream_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_global_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall figures kept up to date while reviews stream in."""
     streams, st, mart, source = _stream_inputs(spark, folder)
     lookup = streams.static_lookup(spark, st, mart)
     out = scratch_path(spark, "stream-kpis")
@@ -376,6 +436,7 @@ def streaming_global_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per purchase month kept up to date while reviews stream in."""
     streams, st, mart, source = _stream_inputs(spark, folder)
     lookup = streams.static_lookup(spark, st, mart)
     out = scratch_path(spark, "stream-monthly")
@@ -388,24 +449,28 @@ def streaming_monthly_satisfaction(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_satisfaction_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per English category with a sketch-based review count."""
     from review_mart.operators import analytics
 
     return analytics.approx_satisfaction_by_category(stored_mart(spark, folder))
 
 
 def approx_global_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall figures with a sketch-based distinct review count."""
     from review_mart.operators import analytics
 
     return analytics.approx_global_kpis(stored_mart(spark, folder).f_avis)
 
 
 def delay_score_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of score on delivery delay."""
     from review_mart.operators import analytics
 
     return analytics.delay_score_regression(stored_mart(spark, folder).f_avis)
 
 
 def negative_review_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic model of negative reviews; held-out quality."""
     from review_mart.operators import model
 
     return model.negative_review_model(stored_mart(spark, folder))
@@ -415,12 +480,15 @@ def negative_review_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per seller and month with the change from the previous month."""
     return reports.seller_monthly_trend(stored_mart(spark, folder))
 
 
 def repeat_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score of one-order against several-order customers."""
     return reports.repeat_customer_satisfaction(stored_mart(spark, folder))
 
 
 def category_delay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: mean score of late and of early deliveries and the gap."""
     return reports.category_delay_gap(stored_mart(spark, folder))
