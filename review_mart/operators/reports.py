@@ -126,12 +126,28 @@ def satisfaction_by_delivery(mart: Mart) -> DataFrame:
     return _by_mean(df.groupBy("statut_livraison").agg(*satisfaction()), "statut_livraison")
 
 
+def _within_year(mart: Mart, year: int) -> DataFrame:
+    """Fact rows whose time_key lies in the key range of ``year``'s dates.
+
+    The range comes from the date dimension (one row per day, one small
+    job) and reaches the Parquet scan as a plain filter.  The stored fact is
+    sorted by time_key, so row groups outside the year are skipped.  The
+    range is only a pre-filter: the join to d_temps still applies the year.
+    """
+    lo, hi = mart.d_temps.where(F.col("year") == year).agg(F.min("time_key"), F.max("time_key")).first()
+    if lo is None:
+        return mart.f_avis.limit(0)
+    return mart.f_avis.where(F.col("time_key").between(int(lo), int(hi)))
+
+
 def dice(mart: Mart, year: int = 2018, states: Sequence[str] = ("SP", "RJ", "MG"), min_reviews: int = 20) -> DataFrame:
     """Mean score by year, state and category for one year and a set of states.
 
     The filters sit on dimension columns; Catalyst pushes them below the joins
     (and into the Parquet scan of a denormalized fact).
     """
+    if "year" not in mart.f_avis.columns:
+        mart = mart.replace(f_avis=_within_year(mart, year))
     df = with_dimensions(mart, time=("year",), client=("customer_state",), produit=("product_category_name_english",))
     out = (
         df.where(
