@@ -54,14 +54,17 @@ def score_histogram(fact: DataFrame) -> DataFrame:
     )
 
 
+def _names(column: str, names) -> F.Column:
+    """Map a small integer code back to its name."""
+    return F.element_at(F.array(*[F.lit(n) for n in names]), F.col(column) + 1).alias(column.lstrip("_"))
+
+
 def _tagged_keys(mart: Mart) -> DataFrame:
-    """(table_name, key) for every row of the six tables: one union, no shuffle yet."""
+    """(table code, key) for every row of the six tables: one union, no shuffle yet."""
     return _union(
         [
-            mart.table(name).select(
-                F.lit(name.upper()).alias("table_name"), F.col(PRIMARY_KEYS[name]).cast("long").alias("key")
-            )
-            for name in REPORT_ORDER
+            mart.table(name).select(F.lit(i).alias("_table"), F.col(PRIMARY_KEYS[name]).cast("long").alias("key"))
+            for i, name in enumerate(REPORT_ORDER)
         ]
     )
 
@@ -69,15 +72,19 @@ def _tagged_keys(mart: Mart) -> DataFrame:
 def key_profile(mart: Mart) -> DataFrame:
     """Per table: rows, NULL keys and repeated key values, in one aggregation.
 
-    The keys of all six tables are tagged and grouped together, so the whole
-    check is two shuffles however many tables there are; a repeated key
-    collapses map-side before it moves.
+    The keys of all six tables are tagged with a small code and grouped
+    together, so the whole check is two shuffles however many tables there
+    are; a repeated key collapses map-side before it moves.
     """
-    per_key = _tagged_keys(mart).groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.groupBy("table_name").agg(
-        F.sum("_n").cast("long").alias("nb_lignes"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nb_cles_nulles"),
-        F.count_if(F.col("key").isNotNull() & (F.col("_n") > 1)).alias("nb_cles_repetees"),
+    per_key = _tagged_keys(mart).groupBy("_table", "key").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_key.groupBy("_table")
+        .agg(
+            F.sum("_n").cast("long").alias("nb_lignes"),
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nb_cles_nulles"),
+            F.count_if(F.col("key").isNotNull() & (F.col("_n") > 1)).alias("nb_cles_repetees"),
+        )
+        .select(_names("_table", [n.upper() for n in REPORT_ORDER]).alias("table_name"), "nb_lignes", "nb_cles_nulles", "nb_cles_repetees")
     )
 
 
@@ -102,23 +109,29 @@ def primary_key_check(mart: Mart) -> DataFrame:
 def foreign_key_check(mart: Mart) -> DataFrame:
     """Fact rows whose non-NULL key matches no dimension row, per foreign key.
 
-    The fact is scanned once: each row yields its five (key_name, value)
+    The fact is scanned once: each row yields its five (key code, value)
     pairs, which are counted per distinct value before the anti-join against
     the tagged dimension keys.
     """
-    pairs = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).alias("key")) for k in FOREIGN_KEYS])
+    names = list(FOREIGN_KEYS)
+    pairs = F.array(*[F.struct(F.lit(i).alias("_key"), F.col(k).alias("key")) for i, k in enumerate(names)])
     used = (
         mart.f_avis.select(F.inline(pairs))
         .where(F.col("key").isNotNull())
-        .groupBy("key_name", "key")
+        .groupBy("_key", "key")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     known = _union(
-        [mart.table(dim).select(F.lit(k).alias("key_name"), F.col(k).alias("key")) for k, dim in FOREIGN_KEYS.items()]
+        [mart.table(FOREIGN_KEYS[k]).select(F.lit(i).alias("_key"), F.col(k).alias("key")) for i, k in enumerate(names)]
+    )
+    orphans = (
+        used.join(known, ["_key", "key"], "left_anti")
+        .groupBy("_key")
+        .agg(F.sum("_n").alias("_o"))
+        .select(_names("_key", names).alias("key_name"), "_o")
     )
-    orphans = used.join(known, ["key_name", "key"], "left_anti").groupBy("key_name").agg(F.sum("_n").alias("_o"))
-    every = mart.f_avis.sparkSession.createDataFrame([(k,) for k in FOREIGN_KEYS], "key_name string")
-    order = F.array_position(F.array(*[F.lit(k) for k in FOREIGN_KEYS]), F.col("key_name"))
+    every = mart.f_avis.sparkSession.createDataFrame([(k,) for k in names], "key_name string")
+    order = F.array_position(F.array(*[F.lit(k) for k in names]), F.col("key_name"))
     return (
         every.join(orphans, "key_name", "left")
         .select("key_name", F.coalesce("_o", F.lit(0)).cast("long").alias("nb_orphelins"))
