@@ -48,7 +48,7 @@ def customer_records(stg_customers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_customer(stg_customers: DataFrame, as_of: dt.date) -> DataFrame:
+def dim_customer(stg_customers: DataFrame, as_of: dt.date, scratch: list[str] | None = None) -> DataFrame:
     """d_client: one open version per distinct cleaned record, valid from ``as_of``."""
     records = customer_records(stg_customers).withColumns(
         {
@@ -57,7 +57,7 @@ def dim_customer(stg_customers: DataFrame, as_of: dt.date) -> DataFrame:
             "is_current": F.lit(True),
         }
     )
-    return with_surrogate_key(records, "client_key", CLIENT_KEY_ORDER, label="d_client")
+    return with_surrogate_key(records, "client_key", CLIENT_KEY_ORDER, label="d_client", scratch=scratch)
 
 
 def product_records(stg_products: DataFrame) -> DataFrame:
@@ -71,9 +71,11 @@ def product_records(stg_products: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_product(stg_products: DataFrame) -> DataFrame:
+def dim_product(stg_products: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """d_produit before translation: NULL category becomes 'Unknown', then deduplicate."""
-    return with_surrogate_key(product_records(stg_products), "produit_key", PRODUIT_KEY_ORDER, label="d_produit")
+    return with_surrogate_key(
+        product_records(stg_products), "produit_key", PRODUIT_KEY_ORDER, label="d_produit", scratch=scratch
+    )
 
 
 def translation_lookup(stg_category_translation: DataFrame) -> DataFrame:
@@ -106,9 +108,11 @@ def category_fallback(products: DataFrame) -> DataFrame:
     )
 
 
-def dim_product_final(stg_products: DataFrame, stg_category_translation: DataFrame) -> DataFrame:
+def dim_product_final(
+    stg_products: DataFrame, stg_category_translation: DataFrame, scratch: list[str] | None = None
+) -> DataFrame:
     """The stored d_produit: build, translate, fall back, in one lazy plan."""
-    return category_fallback(category_translate(dim_product(stg_products), stg_category_translation))
+    return category_fallback(category_translate(dim_product(stg_products, scratch), stg_category_translation))
 
 
 def seller_records(stg_sellers: DataFrame) -> DataFrame:
@@ -117,9 +121,11 @@ def seller_records(stg_sellers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_seller(stg_sellers: DataFrame) -> DataFrame:
+def dim_seller(stg_sellers: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """d_vendeur: cleaned city, id and state, deduplicated."""
-    return with_surrogate_key(seller_records(stg_sellers), "vendeur_key", VENDEUR_KEY_ORDER, label="d_vendeur")
+    return with_surrogate_key(
+        seller_records(stg_sellers), "vendeur_key", VENDEUR_KEY_ORDER, label="d_vendeur", scratch=scratch
+    )
 
 
 def order_records(stg_orders: DataFrame) -> DataFrame:
@@ -132,9 +138,11 @@ def order_records(stg_orders: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_order(stg_orders: DataFrame, start: int = 1) -> DataFrame:
+def dim_order(stg_orders: DataFrame, start: int = 1, scratch: list[str] | None = None) -> DataFrame:
     """d_commande: id, status and three timestamps; every status kept."""
-    return with_surrogate_key(order_records(stg_orders), "commande_key", COMMANDE_KEY_ORDER, start, label="d_commande")
+    return with_surrogate_key(
+        order_records(stg_orders), "commande_key", COMMANDE_KEY_ORDER, start, label="d_commande", scratch=scratch
+    )
 
 
 def surrogate_keys(stg_orders: DataFrame, start: int = 1) -> DataFrame:
@@ -160,9 +168,9 @@ def date_records(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(stg_orders: DataFrame) -> DataFrame:
+def dim_date(stg_orders: DataFrame, scratch: list[str] | None = None) -> DataFrame:
     """d_temps: one row per calendar date with a purchase (the calendar has gaps)."""
-    return with_surrogate_key(date_records(stg_orders), "time_key", TEMPS_KEY_ORDER, label="d_temps")
+    return with_surrogate_key(date_records(stg_orders), "time_key", TEMPS_KEY_ORDER, label="d_temps", scratch=scratch)
 
 
 def mart_conform(stg_products: DataFrame) -> DataFrame:

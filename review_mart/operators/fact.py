@@ -161,6 +161,14 @@ def unkeyed_fact(st: Staging, mart: Mart, reviews: DataFrame | None = None) -> D
     return review_measures(fact_key_lookup(st, mart, reviews)).select(*FACT_KEY_ORDER)
 
 
-def fact_reviews(st: Staging, mart: Mart, start: int = 1, reviews: DataFrame | None = None) -> DataFrame:
+def fact_reviews(
+    st: Staging,
+    mart: Mart,
+    start: int = 1,
+    reviews: DataFrame | None = None,
+    scratch: list[str] | None = None,
+) -> DataFrame:
     """f_avis rows numbered ``start``.. in time order (no deduplication)."""
-    return with_surrogate_key(unkeyed_fact(st, mart, reviews), "avis_key", FACT_KEY_ORDER, start, label="f_avis")
+    return with_surrogate_key(
+        unkeyed_fact(st, mart, reviews), "avis_key", FACT_KEY_ORDER, start, label="f_avis", scratch=scratch
+    )

@@ -32,6 +32,7 @@ def with_surrogate_key(
     order_by: Sequence[str | Column] | None = None,
     start: int = 1,
     label: str | None = None,
+    scratch: list[str] | None = None,
 ) -> DataFrame:
     """Prepend a dense ``key`` column numbered ``start`` .. ``start + n - 1``.
 
@@ -39,7 +40,9 @@ def with_surrogate_key(
     for plain column names); rows equal in every ordered column may take their
     keys in any order.  Without it the order is open and no sort is paid for.
     Keys never depend on how many partitions the data has.  On an append,
-    ``start`` is the existing maximum key + 1.
+    ``start`` is the existing maximum key + 1.  The intermediate folder is
+    appended to ``scratch`` so the caller can release it after its final
+    write.
     """
     spark = df.sparkSession
     staged = df
@@ -55,6 +58,8 @@ def with_surrogate_key(
     )
     path = scratch_path(spark, label or key)
     staged.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     fixed = spark.read.schema(staged.schema).parquet(path)
 
     # One row per partition: small by construction, safe to broadcast.
@@ -78,6 +83,7 @@ def with_running_sum(
     order_by: Sequence[str | Column],
     out: str,
     label: str = "running-sum",
+    scratch: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order_by`` order.
 
@@ -97,6 +103,8 @@ def with_running_sum(
     )
     path = scratch_path(spark, label)
     staged.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     fixed = spark.read.schema(staged.schema).parquet(path)
     totals = fixed.groupBy(_PID).agg(F.sum(value).alias("_total"))
     offsets = totals.select(

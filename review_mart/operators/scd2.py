@@ -51,7 +51,9 @@ def max_key(dim: DataFrame, key: str = "client_key") -> int:
     return int(value or 0)
 
 
-def _open_versions(rows: DataFrame, as_of: dt.date, start: int, order: tuple[str, ...]) -> DataFrame:
+def _open_versions(
+    rows: DataFrame, as_of: dt.date, start: int, order: tuple[str, ...], scratch: list[str] | None = None
+) -> DataFrame:
     opened = rows.select(*RECORD_COLUMNS).withColumns(
         {
             "date_debut": F.lit(as_of).cast("date"),
@@ -59,7 +61,7 @@ def _open_versions(rows: DataFrame, as_of: dt.date, start: int, order: tuple[str
             "is_current": F.lit(True),
         }
     )
-    return with_surrogate_key(opened, "client_key", order, start, label="d_client_versions")
+    return with_surrogate_key(opened, "client_key", order, start, label="d_client_versions", scratch=scratch)
 
 
 def scd2_pick_current(dim: DataFrame, n: int = 1) -> DataFrame:
@@ -169,7 +171,9 @@ class HistoryError(ValueError):
     """A change batch cannot be applied (it would end a version before it starts)."""
 
 
-def scd2_apply(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+def scd2_apply(
+    dim: DataFrame, changes: DataFrame, as_of: dt.date, scratch: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Apply one cleaned batch: close changed versions, open new ones, insert new ids.
 
     Returns ``(new_dimension, conflicts)``; conflicting ids (two different
@@ -178,12 +182,16 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> tuple[Data
     the start of a version it would close.
 
     The per-id classification is batch-sized; it is written once to the
-    shared checkpoint folder and every later step reads it from there.
+    shared checkpoint folder and every later step reads it from there.  Its
+    folder (and the new keys' layout) are appended to ``scratch`` for the
+    caller to release after writing the result.
     """
     spark = dim.sparkSession
     classified = _classify_frame(dim, changes)
     path = scratch_path(spark, "change-kinds")
     classified.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     kinds = spark.read.schema(classified.schema).parquet(path)
 
     to_close = kinds.where(F.col("change_kind") == CHANGED).select("customer_id")
@@ -205,7 +213,7 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, as_of: dt.date) -> tuple[Data
         raise HistoryError(f"batch dated {as_of} precedes the start of a version it would close")
     closed = scd2_close(dim, to_close, "customer_id", as_of)
     appended_rows = kinds.where(F.col("change_kind").isin(CHANGED, NEW)).select("_change.*")
-    opened = _open_versions(appended_rows, as_of, int(known["max_key"]) + 1, ("customer_id",))
+    opened = _open_versions(appended_rows, as_of, int(known["max_key"]) + 1, ("customer_id",), scratch)
     if known["conflicts"]:
         conflicts = changes.join(kinds.where(F.col("change_kind") == CONFLICT).select("customer_id"), "customer_id", "left_semi")
     else:

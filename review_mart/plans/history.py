@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from review_mart.operators import scd2
 from review_mart.schemas import D_CLIENT
+from review_mart.session import release_scratch
 from review_mart.sources.staging import conform
 
 
@@ -33,7 +34,8 @@ def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFra
     Fails (``scd2.HistoryError``) without writing anything when the batch
     would end a version before it starts.  Returns the written dimension.
     """
-    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of)
+    scratch: list[str] = []
+    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
     path = _snapshot(root, as_of)
     conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(path)
     quarantine = conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")})
@@ -42,6 +44,7 @@ def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFra
     spark.createDataFrame([(as_of, path)], "batch_date date, path string").coalesce(1).write.mode("append").parquet(
         _log(root)
     )
+    release_scratch(spark, scratch)
     return spark.read.schema(D_CLIENT).parquet(path)
 
 
@@ -99,7 +102,8 @@ def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame,
 
     paths = mart_store.table_paths(spark, mart_root)
     dim = mart_store.read_table(spark, paths["d_client"], "d_client")
-    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of)
+    scratch: list[str] = []
+    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
     sid = mart_store.new_snapshot_id()
     target = f"{mart_store.snapshot_path(mart_root, sid)}/d_client"
     conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(target)
@@ -108,4 +112,5 @@ def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame,
             "overwrite"
         ).parquet(f"{mart_store.snapshot_path(mart_root, sid)}/_quarantine")
     mart_store.publish(spark, mart_root, sid, {"d_client": target}, "customer_history", as_of)
+    release_scratch(spark, scratch)
     return mart_store.read_table(spark, target, "d_client")

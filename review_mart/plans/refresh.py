@@ -31,6 +31,7 @@ from review_mart.sources.mart_store import (
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
+from review_mart.session import release_scratch
 
 
 class LoadRejected(RuntimeError):
@@ -46,18 +47,21 @@ def build_snapshot(spark: SparkSession, st: Staging, root: str, as_of: dt.date)
     """
     sid = new_snapshot_id()
     path = snapshot_path(root, sid)
+    scratch: list[str] = []
     builders = {
-        "d_client": lambda: dims.dim_customer(st.stg_customers, as_of),
-        "d_produit": lambda: dims.dim_product_final(st.stg_products, st.stg_category_translation),
-        "d_vendeur": lambda: dims.dim_seller(st.stg_sellers),
-        "d_commande": lambda: dims.dim_order(st.stg_orders),
-        "d_temps": lambda: dims.dim_date(st.stg_orders),
+        "d_client": lambda: dims.dim_customer(st.stg_customers, as_of, scratch),
+        "d_produit": lambda: dims.dim_product_final(st.stg_products, st.stg_category_translation, scratch),
+        "d_vendeur": lambda: dims.dim_seller(st.stg_sellers, scratch),
+        "d_commande": lambda: dims.dim_order(st.stg_orders, scratch=scratch),
+        "d_temps": lambda: dims.dim_date(st.stg_orders, scratch),
     }
     run_concurrently({name: (lambda n=name, b=build: write_table(b(), path, n)) for name, build in builders.items()})
     paths = {name: f"{path}/{name}" for name in builders}
     dim_mart = read_tables(spark, paths)
-    write_table(fact_reviews(st, dim_mart), path, "f_avis")
+    write_table(fact_reviews(st, dim_mart, scratch=scratch), path, "f_avis")
     paths["f_avis"] = f"{path}/f_avis"
+    # The keyed layouts were only needed to write the tables.
+    release_scratch(spark, scratch)
     return sid, paths
 
 
@@ -116,13 +120,17 @@ def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: Dat
         mart = read_tables(spark, paths, keep_batch=True)
         others = mart.f_avis.where(F.col(BATCH_COLUMN) != batch_id)
         start = int(others.agg(F.max("avis_key")).first()[0] or 0) + 1
-        rows = fact_reviews(st, mart, start=start, reviews=reviews).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        scratch: list[str] = []
+        rows = fact_reviews(st, mart, start=start, reviews=reviews, scratch=scratch).withColumn(
+            BATCH_COLUMN, F.lit(batch_id)
+        )
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(paths["f_avis"])
         )
+        release_scratch(spark, scratch)
         spark.createDataFrame(
             [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "batch_id string, applied_at timestamp_ntz",

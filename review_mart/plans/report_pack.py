@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_mart.operators import quality, reports
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import scratch_path
+from review_mart.session import release_scratch, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
 
 REPORTS = {
@@ -41,8 +41,8 @@ WIDE_ATTRIBUTES = dict(
 )
 
 
-def denormalized(spark: SparkSession, mart: Mart) -> Mart:
-    """The mart with a fact that already carries the report attributes."""
+def denormalized(spark: SparkSession, mart: Mart, scratch: list[str]) -> Mart:
+    """The mart with a fact that already carries the report attributes (its folder goes to ``scratch``)."""
     wide = reports.with_dimensions(
         mart,
         fact_columns=tuple(mart.f_avis.columns),
@@ -50,13 +50,15 @@ def denormalized(spark: SparkSession, mart: Mart) -> Mart:
     )
     path = scratch_path(spark, "wide-fact")
     wide.write.mode("overwrite").parquet(path)
+    scratch.append(path)
     return mart.replace(f_avis=spark.read.schema(wide.schema).parquet(path))
 
 
 def run_report_pack(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write every report of the pack under ``out``; one row per report with its row count."""
     mart = read_mart(spark, root)
-    wide = denormalized(spark, mart)
+    scratch: list[str] = []
+    wide = denormalized(spark, mart, scratch)
     counts_source = {"mart_row_counts": mart}
 
     def job(name, build):
@@ -69,4 +71,5 @@ def run_report_pack(spark: SparkSession, root: str, out: str) -> DataFrame:
         return run
 
     counts = run_concurrently({name: job(name, build) for name, build in REPORTS.items()})
+    release_scratch(spark, scratch)
     return spark.createDataFrame(sorted(counts.items()), "report_name string, nb_lignes bigint")

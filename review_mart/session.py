@@ -65,3 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one intermediate table."""
     return f"{checkpoint_root(spark)}/review_mart/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession, paths: list[str]) -> None:
+    """Empty intermediate tables this run wrote, once nothing reads them any more.
+
+    Each folder is overwritten with an empty table, which drops its data files
+    through the normal write path.  Only folders created by ``scratch_path``
+    in the same run are ever passed here.
+    """
+    root = f"{checkpoint_root(spark)}/review_mart/"
+    for path in paths:
+        if not path.startswith(root):
+            raise ValueError(f"refusing to release {path}: not a scratch folder of this library")
+        spark.createDataFrame([], "released boolean").write.mode("overwrite").parquet(path)
+    paths.clear()

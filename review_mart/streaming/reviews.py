@@ -27,7 +27,7 @@ from review_mart.functions import rounded_ratio
 from review_mart.operators.fact import FACT_COLUMNS, FACT_KEY_ORDER, order_side, item_side, review_measures, REVIEW_ITEM_COLUMNS, KEY_COLUMNS
 from review_mart.operators.keys import with_surrogate_key
 from review_mart.schemas import STAGING_SCHEMAS
-from review_mart.session import scratch_path
+from review_mart.session import release_scratch, scratch_path
 from review_mart.sources.mart_store import Mart
 from review_mart.sources.staging import Staging
 
@@ -79,10 +79,12 @@ def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: Data
             start = int(log.agg(F.max("max_key")).first()[0] or 0) + 1
         except Exception:  # first epoch: no key log yet
             start = 1
-        keyed = with_surrogate_key(batch, "avis_key", FACT_KEY_ORDER, start, label="stream-fact")
+        scratch: list[str] = []
+        keyed = with_surrogate_key(batch, "avis_key", FACT_KEY_ORDER, start, label="stream-fact", scratch=scratch)
         keyed.withColumn(EPOCH_COLUMN, F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(EPOCH_COLUMN).parquet(out)
+        release_scratch(session, scratch)
         written = session.read.parquet(out).where(F.col(EPOCH_COLUMN) == epoch)
         top = written.agg(F.max("avis_key")).first()[0]
         session.createDataFrame([(epoch, int(top or start - 1))], "epoch long, max_key long").coalesce(1).write.mode(

@@ -129,3 +129,17 @@ def test_fact_key_numbering_ignores_partitioning(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert base == one
     assert unkeyed_fact(st, dims_only).count() == 7
+
+
+def test_refresh_releases_its_intermediate_tables(spark, tmp_path):
+    from pathlib import Path
+
+    from review_mart.session import checkpoint_root
+
+    scratch = Path(checkpoint_root(spark).replace("file:", "")) / "review_mart"
+    before = set(scratch.glob("*")) if scratch.exists() else set()
+    load(spark, tmp_path)
+    made = [p for p in scratch.glob("*") if p not in before and p.name.split("-")[0] in {"f_avis", "d_client", "d_produit", "d_vendeur", "d_commande", "d_temps"}]
+    assert len(made) == 6
+    for folder in made:
+        assert spark.read.parquet(str(folder)).count() == 0
