@@ -26,7 +26,7 @@ def available_jobs() -> dict:
         and fn.__module__ == jobs.__name__
         and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
-        and name not in {"mart_root", "stored_mart"}
+        and name not in {"mart_root", "stored_mart", "staging"}
     }
 
 

@@ -27,7 +27,7 @@ from review_mart.sources.staging import read_customer_updates, read_staging
 LOAD_DATE = dt.date(2018, 10, 20)
 FIRST_BATCH = dt.date(2018, 11, 1)
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _marts: dict[tuple[str, str], str] = {}
 
 
@@ -39,12 +39,25 @@ def mart_root(spark: SparkSession, folder: str) -> str:
         if key not in _marts:
             digest = hashlib.sha1(f"{app}:{folder}".encode()).hexdigest()[:16]
             root = f"{checkpoint_root(spark)}/review_mart/marts/{digest}"
-            refresh.mart_full_refresh(spark, read_staging(spark, folder), root, LOAD_DATE)
+            refresh.mart_full_refresh(spark, staging(spark, folder), root, LOAD_DATE)
             _marts[key] = root
         return _marts[key]
 
 
 _stored: dict[tuple[str, str], Mart] = {}
+_staged: dict[tuple[str, str], object] = {}
+
+
+def staging(spark: SparkSession, folder: str):
+    """Typed staging tables of ``folder`` (lazy DataFrames; schemas read once per session).
+
+    Extracts are treated as immutable for the life of a session.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    with _lock:
+        if key not in _staged:
+            _staged[key] = read_staging(spark, folder)
+        return _staged[key]
 
 
 def stored_mart(spark: SparkSession, folder: str) -> Mart:
@@ -69,70 +82,70 @@ def staging_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Product staging rows shaped to the d_produit schema: names, order and types, absent columns NULL."""
-    return dims.mart_conform(read_staging(spark, folder).stg_products)
+    return dims.mart_conform(staging(spark, folder).stg_products)
 
 
 def mart_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild, check and publish all six mart tables as one snapshot; row count per table."""
     root = scratch_path(spark, "mart")
-    return refresh.mart_full_refresh(spark, read_staging(spark, folder), root, LOAD_DATE)
+    return refresh.mart_full_refresh(spark, staging(spark, folder), root, LOAD_DATE)
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct order records numbered densely from 1 by order id, then the other columns."""
-    return dims.surrogate_keys(read_staging(spark, folder).stg_orders, start=1)
+    return dims.surrogate_keys(staging(spark, folder).stg_orders, start=1)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: cleaned cities, whole-record deduplication, one open version each."""
-    return dims.dim_customer(read_staging(spark, folder).stg_customers, LOAD_DATE)
+    return dims.dim_customer(staging(spark, folder).stg_customers, LOAD_DATE)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension before translation: missing categories become 'Unknown', records deduplicated."""
-    return dims.dim_product(read_staging(spark, folder).stg_products)
+    return dims.dim_product(staging(spark, folder).stg_products)
 
 
 def category_translate(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension with the English category from an exact name match (one per name)."""
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     return dims.category_translate(dims.dim_product(st.stg_products), st.stg_category_translation)
 
 
 def category_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Final product dimension: English name, else original name, else 'Unknown'."""
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     return dims.dim_product_final(st.stg_products, st.stg_category_translation)
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Seller dimension: cleaned cities, whole-record deduplication."""
-    return dims.dim_seller(read_staging(spark, folder).stg_sellers)
+    return dims.dim_seller(staging(spark, folder).stg_sellers)
 
 
 def dim_order(spark: SparkSession, folder: str) -> DataFrame:
     """Order dimension: id, status and three timestamps, every status kept."""
-    return dims.dim_order(read_staging(spark, folder).stg_orders)
+    return dims.dim_order(staging(spark, folder).stg_orders)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension: one row per purchase date with year, quarter, month, day and weekday."""
-    return dims.dim_date(read_staging(spark, folder).stg_orders)
+    return dims.dim_date(staging(spark, folder).stg_orders)
 
 
 def review_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each review joined to its order, the order's items and their product, seller and customer."""
-    return fact_ops.review_items(read_staging(spark, folder))
+    return fact_ops.review_items(staging(spark, folder))
 
 
 def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Joined review rows with the five dimension keys (current customer version, purchase date)."""
-    return fact_ops.fact_key_lookup(read_staging(spark, folder), stored_mart(spark, folder))
+    return fact_ops.fact_key_lookup(staging(spark, folder), stored_mart(spark, folder))
 
 
 def review_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The eight review measures of every joined review row."""
-    return fact_ops.review_measure_rows(read_staging(spark, folder))
+    return fact_ops.review_measure_rows(staging(spark, folder))
 
 
 def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +155,7 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
     """Load reviews before 2018-07-01, then append the later ones to the stored fact; the whole fact."""
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     before = st.stg_reviews.where(F.col("review_creation_date") < F.lit(cutoff))
     after = st.stg_reviews.where(F.col("review_creation_date") >= F.lit(cutoff))
     root = scratch_path(spark, "mart-append")
@@ -152,7 +165,7 @@ def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = d
 
 def fact_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows that never reach the fact, by the first reason they drop out."""
-    return quality.fact_drop_audit(read_staging(spark, folder))
+    return quality.fact_drop_audit(staging(spark, folder))
 
 
 # ------------------------------------------------------------------ checks
@@ -189,7 +202,7 @@ def length_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     tables = {name: st.table(name) for name in st.__dataclass_fields__}
     tables["stg_customer_updates"] = read_customer_updates(spark, folder)
     return tables
@@ -323,7 +336,7 @@ def satisfaction_report_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     dim = dims.dim_customer(st.stg_customers, LOAD_DATE)
     batch = scd2.change_batch(read_customer_updates(spark, folder), FIRST_BATCH)
     return st.stg_customers, dim, batch
@@ -384,7 +397,7 @@ def scd2_demo_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, folder: str) -> DataFrame:
     """The replayed history of ``folder``; later calls in the session resume from its log."""
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     dim = dims.dim_customer(st.stg_customers, LOAD_DATE)
     digest = hashlib.sha1(f"{spark.sparkContext.applicationId}:{folder}".encode()).hexdigest()[:16]
     root = f"{checkpoint_root(spark)}/review_mart/history/{digest}"
@@ -412,7 +425,7 @@ def scd2_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_inputs(spark: SparkSession, folder: str):
     from review_mart.streaming import reviews as streams
 
-    st = read_staging(spark, folder)
+    st = staging(spark, folder)
     mart = stored_mart(spark, folder)
     source = streams.review_stream(spark, f"{folder.rstrip('/')}/{{stg_reviews.parquet}}", base_path=folder)
     return streams, st, mart, source

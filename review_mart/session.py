@@ -74,9 +74,14 @@ def release_scratch(spark: SparkSession, paths: list[str]) -> None:
     through the normal write path.  Only folders created by ``scratch_path``
     in the same run are ever passed here.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = f"{checkpoint_root(spark)}/review_mart/"
     for path in paths:
         if not path.startswith(root):
             raise ValueError(f"refusing to release {path}: not a scratch folder of this library")
-        spark.createDataFrame([], "released boolean").write.mode("overwrite").parquet(path)
+    empty = spark.createDataFrame([], "released boolean")
+    if paths:
+        with ThreadPoolExecutor(max_workers=min(8, len(paths))) as pool:
+            list(pool.map(lambda p: empty.write.mode("overwrite").parquet(p), paths))
     paths.clear()
