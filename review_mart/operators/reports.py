@@ -58,6 +58,11 @@ def with_dimensions(
     return df
 
 
+def _grand_total(mart: Mart) -> DataFrame:
+    """The two measures over every fact row: one row, also for an empty fact."""
+    return mart.f_avis.select("review_id", "review_score").agg(*satisfaction())
+
+
 def global_kpis(fact: DataFrame) -> DataFrame:
     """One row of overall figures, also when the fact is empty."""
     n = F.count(F.lit(1))
@@ -106,12 +111,13 @@ def satisfaction_by_category(mart: Mart, min_reviews: int = 20) -> DataFrame:
 def category_rollup(mart: Mart) -> DataFrame:
     """Per category plus a TOTAL_GENERAL row computed from fact rows.
 
-    ``rollup`` expands each row to its category and the grand total; the total
-    row always exists because an ungrouped aggregate returns one row.
+    The total is an ungrouped aggregate of the fact itself (no join needed),
+    so it exists even for an empty fact, and a review counts once in it
+    however many categories it spans.
     """
     df = with_dimensions(mart, produit=("product_category_name_english",))
     cats = df.groupBy(F.col("product_category_name_english").alias("categorie_produit")).agg(*satisfaction())
-    total = df.agg(*satisfaction()).select(F.lit(TOTAL_LABEL).alias("categorie_produit"), "*")
+    total = _grand_total(mart).select(F.lit(TOTAL_LABEL).alias("categorie_produit"), "*")
     return cats.unionByName(total).orderBy(*_asc("categorie_produit"))
 
 
@@ -232,7 +238,7 @@ def time_rollup(mart: Mart) -> DataFrame:
     )
     niveau = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "quarter").otherwise("year")
     levels = levels.select(niveau.alias("niveau"), "year", "quarter", "month", "note_moyenne", "nombre_avis")
-    total = df.agg(*satisfaction()).select(
+    total = _grand_total(mart).select(
         F.lit("total").alias("niveau"),
         F.lit(None).cast("int").alias("year"),
         F.lit(None).cast("int").alias("quarter"),
@@ -260,7 +266,7 @@ def region_category_cube(mart: Mart) -> DataFrame:
         "note_moyenne",
         "nombre_avis",
     )
-    total = df.agg(*satisfaction()).select(
+    total = _grand_total(mart).select(
         F.lit(None).cast("string").alias("region_client"),
         F.lit(None).cast("string").alias("categorie_produit"),
         F.lit(True).alias("all_regions"),
