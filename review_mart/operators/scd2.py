@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_mart.functions import clean_city
@@ -221,6 +221,109 @@ def scd2_apply(
     return closed.unionByName(opened), conflicts
 
 
+def scd2_apply_batches(
+    dim: DataFrame, updates: DataFrame, batch_dates: list[dt.date], scratch: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Apply several change batches, in date order, in one set-based pass.
+
+    Equal to applying them one after another with ``scd2_apply``, but the
+    dimension is read and rewritten once instead of once per batch.  For each
+    customer id only its own records matter: the first applied batch is the
+    first non-conflicting record that matches none of the id's current
+    versions, and after it a record applies exactly when it differs from the
+    id's previous record.  The windows run over one id's batch records, a
+    count bounded by the number of batches.  Returns ``(new_dimension,
+    conflicts)``; raises ``HistoryError`` when a batch would end a version
+    before it starts.
+    """
+    if not batch_dates:
+        return dim.select(*CLIENT_COLUMNS), updates.limit(0)
+    dates = sorted(batch_dates)
+    spark = dim.sparkSession
+    order = spark.createDataFrame([(d, i) for i, d in enumerate(dates)], "batch_date date, _k int")
+    changes = (
+        updates.join(F.broadcast(order), "batch_date")
+        .select(
+            "_k",
+            "batch_date",
+            "customer_unique_id",
+            "customer_id",
+            clean_city("customer_city").alias("customer_city"),
+            "customer_state",
+        )
+        .where(F.col("customer_id").isNotNull())
+        .distinct()
+    )
+    per_id = changes.groupBy("_k", "batch_date", "customer_id").agg(
+        F.count(F.lit(1)).alias("_versions"), F.min(F.struct(*RECORD_COLUMNS)).alias("_change")
+    )
+    conflicts = changes.join(per_id.where(F.col("_versions") > 1).select("_k", "customer_id"), ["_k", "customer_id"], "left_semi")
+    records = per_id.where(F.col("_versions") == 1).select("_k", "batch_date", "customer_id", "_change")
+
+    current = dim.where(F.col("is_current")).select(
+        "customer_id", F.col("customer_city").alias("_cur_city"), F.col("customer_state").alias("_cur_state")
+    )
+    same = F.col("_cur_city").eqNullSafe(F.col("_change.customer_city")) & F.col("_cur_state").eqNullSafe(
+        F.col("_change.customer_state")
+    )
+    matched = (
+        records.join(current, "customer_id", "left")
+        .groupBy("_k", "batch_date", "customer_id")
+        .agg(F.first("_change").alias("_change"), F.max(F.coalesce(same, F.lit(False))).alias("_matches_current"))
+    )
+    by_id = Window.partitionBy("customer_id").orderBy("_k")
+    previous = F.lag("_change").over(by_id)
+    flagged = matched.withColumn(
+        "_differs_prev",
+        ~(F.col("_change.customer_city").eqNullSafe(previous.customer_city) & F.col("_change.customer_state").eqNullSafe(previous.customer_state)),
+    )
+    first = flagged.where(~F.col("_matches_current")).groupBy("customer_id").agg(F.min("_k").alias("_k0"))
+    applied = flagged.join(first, "customer_id").where(
+        (F.col("_k") == F.col("_k0")) | ((F.col("_k") > F.col("_k0")) & F.col("_differs_prev"))
+    )
+    path = scratch_path(spark, "applied-changes")
+    applied.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
+    applied = spark.read.schema(applied.schema).parquet(path)
+
+    closing = applied.where(F.col("_k") == F.col("_k0")).select("customer_id", F.col("batch_date").alias("_closed_on"))
+    known = (
+        dim.join(closing, "customer_id", "left")
+        .agg(
+            F.coalesce(F.max("client_key"), F.lit(0)).cast("long").alias("_max"),
+            F.count_if(F.col("is_current") & (F.col("date_debut") > F.col("_closed_on"))).alias("_early"),
+        )
+        .first()
+    )
+    if known["_early"]:
+        raise HistoryError("a change batch precedes the start of a version it would close")
+    closed = (
+        dim.join(closing, "customer_id", "left")
+        .withColumns(
+            {
+                "date_fin": F.when(F.col("is_current") & F.col("_closed_on").isNotNull(), F.col("_closed_on")).otherwise(
+                    F.col("date_fin")
+                ),
+                "is_current": F.when(F.col("_closed_on").isNotNull(), F.lit(False)).otherwise(F.col("is_current")),
+            }
+        )
+        .select(*CLIENT_COLUMNS)
+    )
+    next_start = F.lead("batch_date").over(Window.partitionBy("customer_id").orderBy("_k"))
+    versions = applied.select(
+        "_k",
+        "_change.*",
+        F.col("batch_date").alias("date_debut"),
+        next_start.alias("date_fin"),
+        next_start.isNull().alias("is_current"),
+    )
+    opened = with_surrogate_key(
+        versions, "client_key", ("_k", "customer_id"), int(known["_max"]) + 1, label="d_client_versions", scratch=scratch
+    ).select(*CLIENT_COLUMNS)
+    return closed.unionByName(opened), conflicts.drop("_k")
+
+
 def scd2_as_of(dim: DataFrame, at: dt.date) -> DataFrame:
     """The versions valid on ``at`` (half-open validity)."""
     at_col = F.lit(at).cast("date")

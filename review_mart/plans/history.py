@@ -60,17 +60,32 @@ def applied(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
 def replay(spark: SparkSession, root: str, initial: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply every batch of the change feed in date order; resume after the last applied one.
 
-    Only the distinct batch dates (one per monthly batch) reach the driver.
+    All pending batches are applied in one set-based pass (equal to applying
+    them one by one), so catching up K batches rewrites the dimension once.
+    The new snapshot is written first and the applied batch dates are logged
+    after it; a run that stops in between is redone from the previous
+    snapshot.  Only the distinct batch dates (one per batch) reach the driver.
     """
     dates = [r["batch_date"] for r in updates.select("batch_date").distinct().orderBy("batch_date").collect()]
     done = applied(spark, root)
     current = spark.read.schema(D_CLIENT).parquet(done[-1][1]) if done else initial
     last = done[-1][0] if done else None
-    for batch_date in dates:
-        if last is not None and batch_date <= last:
-            continue
-        current = apply_batch(spark, root, current, scd2.change_batch(updates, batch_date), batch_date)
-    return conform(current, D_CLIENT, "d_client")
+    pending = [d for d in dates if last is None or d > last]
+    if not pending:
+        return conform(current, D_CLIENT, "d_client")
+    scratch: list[str] = []
+    new_dim, conflicts = scd2.scd2_apply_batches(current, updates, pending, scratch)
+    path = _snapshot(root, pending[-1])
+    conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(path)
+    if not conflicts.isEmpty():
+        conflicts.withColumn("reason", F.lit("conflicting records")).write.mode("overwrite").parquet(
+            f"{root.rstrip('/')}/quarantine/through={pending[-1].isoformat()}"
+        )
+    spark.createDataFrame([(d, path) for d in pending], "batch_date date, path string").coalesce(1).write.mode(
+        "append"
+    ).parquet(_log(root))
+    release_scratch(spark, scratch)
+    return conform(spark.read.schema(D_CLIENT).parquet(path), D_CLIENT, "d_client")
 
 
 def demo_change(spark: SparkSession, root: str, dim: DataFrame, as_of: dt.date, city: str) -> DataFrame:

@@ -229,3 +229,35 @@ def test_history_change_publishes_new_snapshot_without_touching_the_fact(spark,
     assert all(n == 0 for _, n in quality.foreign_key_check(after).collect())
     # Facts keep the version they were loaded with, so the region report does not move.
     assert sorted(map(tuple, satisfaction_by_region(after).collect())) == regions_before
+
+
+def test_all_batches_at_once_equal_one_by_one(spark, dim):
+    # Made-up change feed: moves back and forth, a no-op before a real move,
+    # a conflict then a move, an unknown id that later moves.
+    d1, d2, d3, d4 = dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 1)
+    feed = spark.createDataFrame(
+        [
+            ("c3", "u3", None, "Rio", "RJ", d1),
+            ("c3", "u3", None, "Niterói", "RJ", d2),
+            ("c3", "u3", None, " niterói ", "RJ", d3),
+            ("c1", "u1", None, "Sao Paulo", "SP", d1),
+            ("c1", "u1", None, "Santos", "SP", d2),
+            ("c4", "u4", None, "Belém", "PA", d1),
+            ("c4", "u4", None, "Manaus", "AM", d1),
+            ("c4", "u4", None, "Belém", "PA", d3),
+            ("c9", "u9", None, "Recife", "PE", d2),
+            ("c9", "u9", None, "Recife", "PE", d3),
+            ("c9", "u9", None, "Olinda", "PE", d4),
+            ("c9", "u9", None, "Olinda", "PE", d4),
+        ],
+        STAGING_SCHEMAS["stg_customer_updates"],
+    )
+    dates = [d1, d2, d3, d4]
+    together, conflicts = scd2.scd2_apply_batches(dim, feed, dates)
+    step = dim
+    for day in dates:
+        step, _ = scd2.scd2_apply(step, scd2.change_batch(feed, day), day)
+    assert by_key(together) == by_key(step)
+    assert {(r["customer_id"], r["batch_date"]) for r in conflicts.collect()} == {("c4", d1)}
+    c3 = [(r[3], r[6], r[7]) for r in by_key(together) if r[2] == "c3"]
+    assert c3 == [("niterói", d1, False), ("rio", d2, False), ("niterói", None, True)]
