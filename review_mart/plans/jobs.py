@@ -156,8 +156,10 @@ def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
     """Load reviews before 2018-07-01, then append the later ones to the stored fact; the whole fact."""
     st = staging(spark, folder)
-    before = st.stg_reviews.where(F.col("review_creation_date") < F.lit(cutoff))
-    after = st.stg_reviews.where(F.col("review_creation_date") >= F.lit(cutoff))
+    # A zone-free literal: the comparison must not depend on the session time zone.
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    before = st.stg_reviews.where(F.col("review_creation_date") < limit)
+    after = st.stg_reviews.where(F.col("review_creation_date") >= limit)
     root = scratch_path(spark, "mart-append")
     refresh.mart_full_refresh(spark, st.with_reviews(before), root, LOAD_DATE)
     return refresh.review_fact_append(spark, st, root, after, f"reviews-from-{cutoff:%Y%m%d%H%M%S}")
