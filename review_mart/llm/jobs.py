@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from review_mart.llm.mixing import mixing_report
+from review_mart.llm.near_duplicates import near_duplicates
 from review_mart.llm.quality import select_quality
 from review_mart.llm.token_counts import count_tokens
 from review_mart.llm.toxicity import score_toxicity
@@ -49,3 +51,9 @@ def quality_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn because they resemble good text, without their texts."""
     drawn = select_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return drawn.select("doc_id", "log_weight", "score")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, four differing bits."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
