@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from review_mart.llm.mixing import mixing_report
 from review_mart.llm.near_duplicates import near_duplicates
 from review_mart.llm.quality import select_quality
+from review_mart.llm.repeated_passages import remove_repeated_passages
 from review_mart.llm.token_counts import count_tokens
 from review_mart.llm.toxicity import score_toxicity
 from review_mart.llm.url_rules import judge_urls
@@ -57,3 +58,10 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, four differing bits."""
     found = near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones, as a digest of its words."""
+    left = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
