@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from review_mart.llm.decontamination import find_leaks
 from review_mart.llm.mixing import mixing_report
 from review_mart.llm.near_duplicates import near_duplicates
 from review_mart.llm.quality import select_quality
@@ -65,3 +66,8 @@ def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
     left = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, edited copies included."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
