@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_mart.llm.decontamination import find_leaks
+from review_mart.llm.language_model import score_texts
 from review_mart.llm.mixing import mixing_report
 from review_mart.llm.near_duplicates import near_duplicates
+from review_mart.llm.neighbours import nearest_neighbours
 from review_mart.llm.quality import select_quality
 from review_mart.llm.repeated_passages import remove_repeated_passages
 from review_mart.llm.token_counts import count_tokens
@@ -71,3 +73,13 @@ def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, edited copies included."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model of the corpus."""
+    return score_texts(table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
