@@ -131,6 +131,8 @@ def _leaks(column: pa.Array, items: Items, seeds: Lookup, least: float) -> tuple
     at, seed = seeds.find(runs_of(words.code, SEED_WORDS))
     inner = words.row[at] == words.row[np.minimum(at + SEED_WORDS - 1, len(words.code) - 1)] if len(at) else np.zeros(0, bool)
     at, seed = at[inner], seed[inner]
+    if not len(at):
+        return at, at, np.zeros(0)
     many = np.searchsorted(items.code, items.code[seed], "right") - seed
     at, seed = np.repeat(at, many), np.repeat(seed, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     row, item, start = words.row[at], items.item[seed], at - items.place[seed]
@@ -138,7 +140,7 @@ def _leaks(column: pa.Array, items: Items, seeds: Lookup, least: float) -> tuple
     row, item, start = row[order], item[order], start[order]
     length = np.diff(items.words.first)
     slack = length[item] // 3 + 3
-    new = np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > slack[1:])])[: len(row)]
+    new = np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > slack[1:])])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(row)) - 1
     row, item, slack = row[first], item[first], slack[first]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_mart.llm.labels import with_labels
@@ -30,6 +30,8 @@ LOOK_ALIKES = {
 INVISIBLE = (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)
 #: Phrases in which a lexicon word does no harm.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
+#: Standard errors between a word's log-odds and its weight, and the least weight of a lexicon word.
+CERTAINTY, LEAST_WEIGHT = 1.64, 2.0
 
 _FOLD = str.maketrans(
     {chr(c): " " for c in range(128) if not chr(c).isalnum()}
@@ -80,13 +82,16 @@ class Lexicon:
         return 1 / (1 + np.exp(-(self.base + self.slope * self.evidence(texts))))
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every word of a document once, with the word before its first use."""
     for batch in batches:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch.text, batch.label, strict=True):
-            (toxic if label else clean).update(set(fold(text).split()))
-        words = list(toxic.keys() | clean.keys())
-        yield pd.DataFrame({"word": words, "toxic": [toxic[w] for w in words], "clean": [clean[w] for w in words]})
+            words = fold(text).split()
+            first = dict(zip(reversed(words), reversed(["", *words[:-1]]), strict=True))
+            (toxic if label else clean).update(first.items())
+        uses = list(toxic.keys() | clean.keys())
+        yield pd.DataFrame({"word": [w for w, _ in uses], "before": [b for _, b in uses], "toxic": [toxic[u] for u in uses], "clean": [clean[u] for u in uses]})
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -102,9 +107,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def learn_lexicon(labelled: DataFrame, words: int = 5_000, least: int = 3, exceptions: Sequence[str] = EXCEPTIONS) -> Lexicon:
     """Learn from (doc_id, text, label) rows the words that mark toxic documents.
 
-    A word's weight is its log-odds between toxic and clean documents.  Copies of one
-    toxic text would make all its words look toxic, so a word also has to be among
-    the two most frequent such words of at least two toxic documents.
+    A word's weight is the lower bound of its log-odds between toxic and clean documents,
+    so that chance finds in a small sample weigh nothing.  Copies of one text would
+    make all its words look toxic; therefore documents in which a word first follows the
+    same word count once.
     """
     labelled = labelled.cache()
     try:
@@ -112,21 +118,13 @@ def learn_lexicon(labelled: DataFrame, words: int = 5_000, least: int = 3, excep
         toxic, clean = totals[0], totals[1] - totals[0]
         if not toxic:
             return Lexicon({}, (), 0.0, -10.0)
-        counts = labelled.mapInPandas(_word_counts, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-        marked = counts.where(F.col("toxic") >= least).withColumn("weight", odds).where(F.col("weight") > 2)
-        marked = marked.orderBy(F.desc("toxic"), "word").limit(words)
-
-        def of_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = [(i, w) for i, text in zip(batch.doc_id, batch.text, strict=True) for w in set(fold(text).split())]
-                yield pd.DataFrame(found, columns=["doc_id", "word"])
-
-        kind = labelled.schema["doc_id"].dataType.simpleString()
-        pairs = labelled.where("label = 1").select("doc_id", "text").mapInPandas(of_toxic, f"doc_id {kind}, word string")
-        first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("toxic"), F.desc("weight"), "word"))
-        top = pairs.join(F.broadcast(marked), "word").withColumn("place", first).where("place <= 2")
-        chosen = top.groupBy("word").agg(F.count("*").alias("n"), F.first("weight").alias("weight")).where("n > 1").collect()
+        uses = labelled.mapInPandas(_first_uses, "word string, before string, toxic long, clean long").groupBy("word", "before")
+        uses = uses.agg((F.sum("toxic") > 0).cast("int").alias("toxic"), (F.sum("clean") > 0).cast("int").alias("clean"))
+        counts = uses.groupBy("word").agg((F.sum("toxic") + 0.5).alias("toxic"), (F.sum("clean") + 0.5).alias("clean"))
+        odds = F.log(F.col("toxic") / (toxic + 1)) - F.log(F.col("clean") / (clean + 1))
+        bound = odds - CERTAINTY * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
+        marked = counts.where(F.col("toxic") > least).withColumn("weight", bound).where(F.col("weight") > LEAST_WEIGHT)
+        chosen = marked.orderBy(F.desc("weight"), "word").limit(words).collect()
         lexicon = Lexicon({r.word: r.weight for r in chosen}, exceptions)
 
         def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
