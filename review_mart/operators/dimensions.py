@@ -95,7 +95,7 @@ def translation_lookup(stg_category_translation: DataFrame) -> DataFrame:
 def category_translate(products: DataFrame, stg_category_translation: DataFrame) -> DataFrame:
     """Set the English category by exact name match; products never multiply or vanish."""
     base = products.drop("product_category_name_english") if "product_category_name_english" in products.columns else products
-    lookup = F.broadcast(translation_lookup(stg_category_translation))
+    lookup = translation_lookup(stg_category_translation)
     joined = base.join(lookup, "product_category_name", "left")
     return joined.select(*[c for c in column_names(D_PRODUIT) if c in joined.columns])
 

@@ -344,15 +344,13 @@ def score_by_delay_days(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- added reports
 
 
-def seller_monthly_trend(mart: Mart, min_reviews: int = 5) -> DataFrame:
+def seller_monthly_trend(mart: Mart) -> DataFrame:
     """Per seller and purchase month: mean score, reviews and the change from the seller's previous month.
 
-    Months with fewer than ``min_reviews`` reviews are left out before the
-    change is computed.  The window runs over one seller's months, a count
-    bounded by the calendar.
+    The window runs over one seller's months, a count bounded by the calendar.
     """
     df = with_dimensions(mart, time=("year", "month"), vendeur=SELLER)
-    monthly = df.groupBy(*SELLER, "year", "month").agg(*satisfaction()).where(F.col("nombre_avis") >= min_reviews)
+    monthly = df.groupBy(*SELLER, "year", "month").agg(*satisfaction())
     w = Window.partitionBy(*SELLER).orderBy("year", "month")
     previous = F.lag("note_moyenne").over(w)
     return monthly.select(

@@ -261,9 +261,9 @@ def scd2_apply_batches(
     records = per_id.where(F.col("_versions") == 1).select("_k", "batch_date", "customer_id", "_change")
 
     current = dim.where(F.col("is_current")).select(
-        "customer_id", F.col("customer_city").alias("_cur_city"), F.col("customer_state").alias("_cur_state")
+        "customer_id", F.col("customer_city").alias("_cur_city"), F.col("customer_state").alias("_cur_state"), F.lit(True).alias("_known")
     )
-    same = F.col("_cur_city").eqNullSafe(F.col("_change.customer_city")) & F.col("_cur_state").eqNullSafe(
+    same = F.col("_known") & F.col("_cur_city").eqNullSafe(F.col("_change.customer_city")) & F.col("_cur_state").eqNullSafe(
         F.col("_change.customer_state")
     )
     matched = (

@@ -10,24 +10,34 @@ resumes after the last batch the log records.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from review_mart.operators import scd2
 from review_mart.schemas import D_CLIENT
-from review_mart.session import release_scratch
+from review_mart.session import read_if_written, release_scratch
 from review_mart.sources.staging import conform
 
 
+LOG = "batch_date date, path string, n_rows long, applied_at timestamp_ntz"
+
+
 def _snapshot(root: str, batch: dt.date) -> str:
-    return f"{root.rstrip('/')}/d_client/batch={batch.isoformat()}"
+    """A new folder for every run: a batch applied again may read what its first run wrote."""
+    return f"{root.rstrip('/')}/d_client/batch={batch.isoformat()}/run={uuid.uuid4().hex}"
 
 
 def _log(root: str) -> str:
     return f"{root.rstrip('/')}/_applied_batches"
 
 
+def _record(spark: SparkSession, root: str, batches: dict[dt.date, int | None], path: str) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(d, path, n, now) for d, n in batches.items()], LOG).coalesce(1).write.mode("append").parquet(_log(root))
+
+
 def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """Apply one cleaned change batch and write the new dimension snapshot.
 
@@ -41,20 +51,18 @@ def apply_batch(spark: SparkSession, root: str, dim: DataFrame, changes: DataFra
     quarantine = conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")})
     if not conflicts.isEmpty():
         quarantine.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/batch={as_of.isoformat()}")
-    spark.createDataFrame([(as_of, path)], "batch_date date, path string").coalesce(1).write.mode("append").parquet(
-        _log(root)
-    )
+    _record(spark, root, {as_of: None}, path)
     release_scratch(spark, scratch)
     return spark.read.schema(D_CLIENT).parquet(path)
 
 
 def applied(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
-    """Batches already applied under ``root``, in date order (one row per batch)."""
-    try:
-        rows = spark.read.parquet(_log(root)).orderBy("batch_date").collect()
-    except Exception:  # nothing applied yet: the log does not exist
-        return []
-    return [(r["batch_date"], r["path"]) for r in rows]
+    """Batches applied under ``root`` and the dimension each run left, the latest run last."""
+    return [(r["batch_date"], r["path"]) for r in _applied_rows(spark, root)]
+
+
+def _applied_rows(spark: SparkSession, root: str) -> list[Row]:
+    return read_if_written(spark, _log(root), LOG).orderBy("applied_at", "batch_date").collect()
 
 
 def replay(spark: SparkSession, root: str, initial: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,13 +72,19 @@ def replay(spark: SparkSession, root: str, initial: DataFrame, updates: DataFram
     them one by one), so catching up K batches rewrites the dimension once.
     The new snapshot is written first and the applied batch dates are logged
     after it; a run that stops in between is redone from the previous
-    snapshot.  Only the distinct batch dates (one per batch) reach the driver.
+    snapshot.  Only one row per batch reaches the driver.
+
+    History can't be changed in the middle: a batch older than the last applied one,
+    or more rows for an applied batch, raise ``scd2.HistoryError``.
     """
-    dates = [r["batch_date"] for r in updates.select("batch_date").distinct().orderBy("batch_date").collect()]
-    done = applied(spark, root)
-    current = spark.read.schema(D_CLIENT).parquet(done[-1][1]) if done else initial
-    last = done[-1][0] if done else None
-    pending = [d for d in dates if last is None or d > last]
+    sizes = {r["batch_date"]: r["count"] for r in updates.where("batch_date is not null").groupBy("batch_date").count().collect()}
+    done = _applied_rows(spark, root)
+    current = spark.read.schema(D_CLIENT).parquet(done[-1]["path"]) if done else initial
+    seen = {r["batch_date"]: r["n_rows"] for r in done}
+    pending = sorted(d for d in sizes if d not in seen)
+    late = [d for d in pending if seen and d < max(seen)] + [d for d, n in seen.items() if n is not None and sizes.get(d, n) > n]
+    if late:
+        raise scd2.HistoryError(f"change rows came after later batches were applied: {sorted(map(str, late))}")
     if not pending:
         return conform(current, D_CLIENT, "d_client")
     scratch: list[str] = []
@@ -81,9 +95,7 @@ def replay(spark: SparkSession, root: str, initial: DataFrame, updates: DataFram
         conflicts.withColumn("reason", F.lit("conflicting records")).write.mode("overwrite").parquet(
             f"{root.rstrip('/')}/quarantine/through={pending[-1].isoformat()}"
         )
-    spark.createDataFrame([(d, path) for d in pending], "batch_date date, path string").coalesce(1).write.mode(
-        "append"
-    ).parquet(_log(root))
+    _record(spark, root, {d: sizes[d] for d in pending}, path)
     release_scratch(spark, scratch)
     return conform(spark.read.schema(D_CLIENT).parquet(path), D_CLIENT, "d_client")
 
@@ -115,7 +127,8 @@ def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame,
     """
     from review_mart.sources import mart_store
 
-    paths = mart_store.table_paths(spark, mart_root)
+    base = mart_store.current_snapshot(spark, mart_root)
+    paths = mart_store.table_paths(spark, mart_root, base)
     dim = mart_store.read_table(spark, paths["d_client"], "d_client")
     scratch: list[str] = []
     new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
@@ -126,6 +139,6 @@ def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame,
         conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")}).write.mode(
             "overwrite"
         ).parquet(f"{mart_store.snapshot_path(mart_root, sid)}/_quarantine")
-    mart_store.publish(spark, mart_root, sid, {"d_client": target}, "customer_history", as_of)
+    mart_store.publish(spark, mart_root, sid, {"d_client": target}, "customer_history", as_of, base)
     release_scratch(spark, scratch)
     return mart_store.read_table(spark, target, "d_client")

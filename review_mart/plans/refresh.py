@@ -31,7 +31,7 @@ from review_mart.sources.mart_store import (
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import release_scratch
+from review_mart.session import read_if_written, release_scratch
 
 
 class LoadRejected(RuntimeError):
@@ -98,12 +98,13 @@ def _batch_log(root: str) -> str:
     return f"{root.rstrip('/')}/_fact_batches"
 
 
-def applied_batches(spark: SparkSession, root: str) -> set[str]:
-    try:
-        rows = spark.read.parquet(_batch_log(root)).select("batch_id").distinct().collect()
-    except Exception:  # no batch applied yet: the log folder does not exist
-        return set()
-    return {r["batch_id"] for r in rows}
+BATCH_LOG = "batch_id string, fact string, applied_at timestamp_ntz"
+
+
+def is_applied(spark: SparkSession, root: str, batch_id: str, fact: str) -> bool:
+    """Whether the batch is in the fact table stored at ``fact``; a full refresh starts a new one."""
+    log = read_if_written(spark, _batch_log(root), BATCH_LOG)
+    return not log.where((F.col("batch_id") == batch_id) & (F.col("fact") == fact)).isEmpty()
 
 
 def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: DataFrame, batch_id: str) -> DataFrame:
@@ -116,7 +117,7 @@ def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: Dat
     above the largest key of every other batch.
     """
     paths = table_paths(spark, root)
-    if batch_id not in applied_batches(spark, root):
+    if not is_applied(spark, root, batch_id, paths["f_avis"]):
         mart = read_tables(spark, paths, keep_batch=True)
         others = mart.f_avis.where(F.col(BATCH_COLUMN) != batch_id)
         start = int(others.agg(F.max("avis_key")).first()[0] or 0) + 1
@@ -132,7 +133,7 @@ def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: Dat
         )
         release_scratch(spark, scratch)
         spark.createDataFrame(
-            [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "batch_id string, applied_at timestamp_ntz",
+            [(batch_id, paths["f_avis"], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            BATCH_LOG,
         ).coalesce(1).write.mode("append").parquet(_batch_log(root))
     return read_mart(spark, root).f_avis

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins from
 # runtime sizes (a broadcast only when the measured side is small), coalesces
@@ -72,6 +74,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/review_mart/{label}-{uuid.uuid4().hex}"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table under ``path``, or an empty one if nothing has been written there yet.
+
+    Any other error passes: an unreadable log must not look like an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def release_scratch(spark: SparkSession, paths: list[str]) -> None:
     """Empty intermediate tables this run wrote, once nothing reads them any more.
 

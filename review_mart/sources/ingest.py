@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from review_mart.schemas import STAGING_SCHEMAS
 
@@ -60,6 +60,12 @@ def tag_rows(raw: DataFrame, schema: StructType) -> DataFrame:
         F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"unreadable {f.name}"))
         for f in schema.fields
     ]
+    # A cast to a whole number cuts decimals off, which would load another value.
+    bad_type += [
+        F.when(F.col(f.name).try_cast("double") != typed[f.name].cast("double"), F.lit(f"fractional {f.name}"))
+        for f in schema.fields
+        if isinstance(f.dataType, IntegralType)
+    ]
     reason = F.when(F.col(first).isNull(), F.lit(f"NULL {first}")).otherwise(F.coalesce(*bad_type))
     return raw.select(
         *[typed[f.name].alias(f.name) for f in schema.fields],
@@ -75,10 +81,9 @@ def ingest_table(spark: SparkSession, path: str, table: str, out: str, fmt: str)
     schema = STAGING_SCHEMAS[table]
     tagged = tag_rows(read_extract(spark, path, schema, fmt, table), schema)
     target = f"{out.rstrip('/')}/_ingest/{table}"
-    tagged.withColumn("_status", F.when(F.col("_reason").isNull(), LOADED).otherwise(QUARANTINED)).write.mode(
-        "overwrite"
-    ).partitionBy("_status").parquet(target)
-    written = spark.read.parquet(target)
+    tagged = tagged.withColumn("_status", F.when(F.col("_reason").isNull(), LOADED).otherwise(QUARANTINED))
+    tagged.write.mode("overwrite").partitionBy("_status").parquet(target)
+    written = spark.read.schema(tagged.schema).parquet(target)
     loaded = written.where(F.col("_status") == LOADED).select(*[f.name for f in schema.fields])
     loaded.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{table}")
     written.where(F.col("_status") == QUARANTINED).select(

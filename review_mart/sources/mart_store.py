@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,6 +29,10 @@ BATCH_COLUMN = "load_batch"
 FULL_LOAD_BATCH = "full"
 
 
+class StaleSnapshot(RuntimeError):
+    """The mart has changed since the tables to publish were derived from it."""
+
+
 @dataclass(frozen=True)
 class Mart:
     """The five dimensions and the review fact of one snapshot."""
@@ -90,18 +94,22 @@ def publish(
     tables: dict[str, str],
     kind: str,
     as_of: dt.date | None = None,
+    base: str | None = None,
 ) -> None:
     """Make a fully written snapshot the one readers see.
 
     The manifest gets one row per mart table pointing at its folder; tables
     not in ``tables`` keep pointing where the previous snapshot pointed (a
     history change rewrites only d_client).  The rows are appended in one
-    write, committed as a whole.
+    write, committed as a whole.  ``base`` names the snapshot that the new tables were
+    derived from; if another one has been published since, nothing is published.
     """
+    if base and current_snapshot(spark, root) != base:
+        raise StaleSnapshot(f"{base} is no longer the current mart; run the change again")
     paths = dict(tables)
     missing = [t for t in REPORT_ORDER if t not in paths]
     if missing:
-        previous = table_paths(spark, root)
+        previous = table_paths(spark, root, base)
         paths.update({t: previous[t] for t in missing})
     published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(snapshot_id, t, paths[t], kind, as_of, published) for t in REPORT_ORDER]
@@ -111,9 +119,14 @@ def publish(
     ).coalesce(1).write.mode("append").parquet(_manifest(root))
 
 
+def _newest() -> Column:
+    """The snapshot published last, whenever its build began."""
+    return F.max_by("snapshot_id", F.struct("published_at", "snapshot_id"))
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str:
     """Id of the newest published snapshot (a one-value aggregate)."""
-    row = spark.read.parquet(_manifest(root)).agg(F.max("snapshot_id")).first()
+    row = spark.read.parquet(_manifest(root)).agg(_newest()).first()
     if row is None or row[0] is None:
         raise FileNotFoundError(f"no published mart under {root}")
     return row[0]
@@ -122,7 +135,7 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
 def table_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
     """table -> folder of a published snapshot (the newest by default); one small job."""
     manifest = spark.read.parquet(_manifest(root))
-    sid = F.lit(snapshot_id) if snapshot_id else manifest.agg(F.max("snapshot_id")).scalar()
+    sid = F.lit(snapshot_id) if snapshot_id else manifest.agg(_newest()).scalar()
     rows = manifest.where(F.col("snapshot_id") == sid).select("table_name", "path").collect()
     if not rows:
         raise FileNotFoundError(f"no published mart under {root}")

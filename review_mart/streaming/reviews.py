@@ -22,16 +22,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from review_mart.functions import rounded_ratio
 from review_mart.operators.fact import FACT_COLUMNS, FACT_KEY_ORDER, order_side, item_side, review_measures, REVIEW_ITEM_COLUMNS, KEY_COLUMNS
 from review_mart.operators.keys import with_surrogate_key
 from review_mart.schemas import STAGING_SCHEMAS
-from review_mart.session import release_scratch, scratch_path
+from review_mart.session import read_if_written, release_scratch, scratch_path
 from review_mart.sources.mart_store import Mart
 from review_mart.sources.staging import Staging
 
 EPOCH_COLUMN = "stream_batch"
+KEY_LOG = "epoch long, max_key long"
 
 
 def review_stream(spark: SparkSession, path: str, base_path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -71,23 +73,21 @@ def _key_log(out: str) -> str:
 def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append the fact rows of every micro-batch to ``out``; returns the fact table."""
     fact_stream = stream_fact_rows(reviews, lookup)
+    stored = StructType([StructField("avis_key", LongType()), *fact_stream.schema.fields, StructField(EPOCH_COLUMN, LongType())])
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        try:
-            log = session.read.parquet(_key_log(out)).where(F.col("epoch") < epoch)
-            start = int(log.agg(F.max("max_key")).first()[0] or 0) + 1
-        except Exception:  # first epoch: no key log yet
-            start = 1
+        log = read_if_written(session, _key_log(out), KEY_LOG).where(F.col("epoch") < epoch)
+        start = int(log.agg(F.max("max_key")).first()[0] or 0) + 1
         scratch: list[str] = []
         keyed = with_surrogate_key(batch, "avis_key", FACT_KEY_ORDER, start, label="stream-fact", scratch=scratch)
         keyed.withColumn(EPOCH_COLUMN, F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(EPOCH_COLUMN).parquet(out)
         release_scratch(session, scratch)
-        written = session.read.parquet(out).where(F.col(EPOCH_COLUMN) == epoch)
+        written = read_if_written(session, out, stored).where(F.col(EPOCH_COLUMN) == epoch)
         top = written.agg(F.max("avis_key")).first()[0]
-        session.createDataFrame([(epoch, int(top or start - 1))], "epoch long, max_key long").coalesce(1).write.mode(
+        session.createDataFrame([(epoch, int(top or start - 1))], KEY_LOG).coalesce(1).write.mode(
             "append"
         ).parquet(_key_log(out))
 
@@ -98,7 +98,7 @@ def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: Data
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out).select(*FACT_COLUMNS)
+    return read_if_written(spark, out, stored).select(*FACT_COLUMNS)
 
 
 def _with_first_seen(fact_stream: DataFrame, group: tuple[str, ...]) -> DataFrame:
@@ -134,8 +134,8 @@ def running_global_kpis(fact_stream: DataFrame) -> DataFrame:
     """Streaming aggregate with the global_kpis columns."""
     rows = F.sum("_row")
     return _with_first_seen(fact_stream, ()).agg(
-        rows.alias("nb_lignes_faits"),
-        F.sum("_first").alias("nb_avis_distincts"),
+        F.coalesce(rows, F.lit(0)).alias("nb_lignes_faits"),
+        F.coalesce(F.sum("_first"), F.lit(0)).alias("nb_avis_distincts"),
         rounded_ratio(F.sum("review_score"), F.count("review_score")).alias("note_moyenne"),
         rounded_ratio(F.sum("is_positive_review") * 100, rows).alias("taux_avis_positifs"),
         rounded_ratio(F.sum("is_negative_review") * 100, rows).alias("taux_avis_negatifs"),
