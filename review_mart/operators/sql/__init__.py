@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-``mart_tables.sql`` builds the star schema from the staging tables as common
-table expressions; each ``<job>.sql`` is the query over it.  Tests run these
-against the same Parquet extracts and compare with the Spark jobs.
+``mart_tables.sql`` builds the dimensions from the staging tables as common
+table expressions; each ``<job>.sql`` is the query over them.  Reports also read the
+review fact, ``f_avis``, which has to be a table or view of the loaded mart.  Tests
+compare the results with those of the Spark jobs.
 """
 
 from __future__ import annotations
@@ -30,5 +31,10 @@ def reference_sql(name: str) -> str:
     return (folder / "mart_tables.sql").read_text() + body
 
 
+def reads_fact(name: str) -> bool:
+    return "f_avis" in reference_sql(name)
+
+
 def reference_sql_all() -> dict[str, str]:
-    return {name: reference_sql(name) for name in available()}
+    """The statements that need the staging tables only."""
+    return {name: reference_sql(name) for name in available() if not reads_fact(name)}
