@@ -95,3 +95,5 @@ def test_append_equals_full_load(spark, data_dir, loaded, tmp_path):
     assert set(old_rows) <= {tuple(r) for r in fact.collect()}
     again = review_fact_append(spark, st, root, after, "b1")
     assert again.count() == fact.count()
+    mart_full_refresh(spark, st.with_reviews(before), root, dt.date(2018, 10, 20))
+    assert without_keys(review_fact_append(spark, st, root, after, "b1")) == without_keys(mart.f_avis)
