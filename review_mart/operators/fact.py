@@ -25,6 +25,8 @@ skewed sort-merge partition is split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +64,19 @@ FACT_COLUMNS = ("avis_key", *KEY_COLUMNS, "review_id", "order_id", *MEASURE_COLU
 FACT_KEY_ORDER = tuple(c for c in FACT_COLUMNS if c != "avis_key")
 
 
-def order_side(st: Staging, mart: Mart | None = None) -> DataFrame:
+def _also(df: DataFrame, extra: Sequence[str]) -> list[str]:
+    return [c for c in extra if c in df.columns]
+
+
+def order_side(st: Staging, mart: Mart | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Orders that have a known customer, at order grain.
 
+    ``extra`` names further order or customer columns to carry along.
+
     With ``mart``: also the current customer version's key and the purchase
     date's key; orders without a purchase time drop out.
     """
-    customers = st.stg_customers.select("customer_id")
+    customers = st.stg_customers.select("customer_id", *_also(st.stg_customers, extra))
     if mart is not None:
         current = mart.d_client.where(F.col("is_current")).select("customer_id", "client_key")
         customers = customers.join(current, "customer_id")
@@ -78,6 +86,7 @@ def order_side(st: Staging, mart: Mart | None = None) -> DataFrame:
         "order_purchase_timestamp",
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
+        *_also(st.stg_orders, extra),
     )
     side = orders.join(customers, "customer_id")
     if mart is not None:
@@ -87,14 +96,17 @@ def order_side(st: Staging, mart: Mart | None = None) -> DataFrame:
     return side
 
 
-def item_side(st: Staging, mart: Mart | None = None) -> DataFrame:
-    """Items whose product and seller are known, at item grain (with their keys)."""
+def item_side(st: Staging, mart: Mart | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Items whose product and seller are known, at item grain (with their keys).
+
+    ``extra`` names further item or seller columns to carry along.
+    """
     products = st.stg_products.select("product_id")
-    sellers = st.stg_sellers.select("seller_id")
+    sellers = st.stg_sellers.select("seller_id", *_also(st.stg_sellers, extra))
     if mart is not None:
         products = products.join(mart.d_produit.select("product_id", "produit_key"), "product_id")
         sellers = sellers.join(mart.d_vendeur.select("seller_id", "vendeur_key"), "seller_id")
-    items = st.stg_order_items.select("order_id", "product_id", "seller_id")
+    items = st.stg_order_items.select("order_id", "product_id", "seller_id", *_also(st.stg_order_items, extra))
     return items.join(products, "product_id").join(sellers, "seller_id")
 
 
@@ -115,19 +127,20 @@ def review_items(st: Staging) -> DataFrame:
     return attach_reviews(st.stg_reviews, order_side(st), item_side(st)).select(*REVIEW_ITEM_COLUMNS)
 
 
-def fact_key_lookup(st: Staging, mart: Mart, reviews: DataFrame | None = None) -> DataFrame:
+def fact_key_lookup(st: Staging, mart: Mart, reviews: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Joined review rows with the five dimension keys.
 
     The customer is its current version and the date is the purchase date.
-    ``reviews`` replaces the staging reviews (for appends and streams).
+    ``reviews`` replaces the staging reviews (for appends and streams), and ``extra``
+    names further columns of the row's order, customer, item or seller.
     """
     rows = attach_reviews(
         st.stg_reviews if reviews is None else reviews,
-        order_side(st, mart),
-        item_side(st, mart),
+        order_side(st, mart, extra),
+        item_side(st, mart, extra),
         mart.d_commande,
     )
-    return rows.select(*REVIEW_ITEM_COLUMNS, *KEY_COLUMNS)
+    return rows.select(*REVIEW_ITEM_COLUMNS, *KEY_COLUMNS, *extra)
 
 
 def review_measures(rows: DataFrame, positive_min: int = 4, negative_max: int = 2) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from review_mart.operators import dimensions as dims
 from review_mart.operators import fact as fact_ops
-from review_mart.operators import quality, reports, scd2
+from review_mart.operators import cause_reports, quality, reports, scd2
 from review_mart.plans import history, refresh, report_pack
 from review_mart.session import checkpoint_root, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
-from review_mart.sources.staging import read_customer_updates, read_staging
+from review_mart.sources.staging import read_customer_updates, read_staging, read_table
 
 LOAD_DATE = dt.date(2018, 10, 20)
 FIRST_BATCH = dt.date(2018, 11, 1)
@@ -507,3 +507,34 @@ def repeat_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
 def category_delay_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: mean score of late and of early deliveries and the gap."""
     return reports.category_delay_gap(stored_mart(spark, folder))
+
+
+def review_answer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: mean hours until the seller answers a review, and the share left unanswered."""
+    return cause_reports.review_answer_delay(stored_mart(spark, folder), staging(spark, folder).stg_reviews)
+
+
+def satisfaction_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and reviews per way of paying, with the mean amount and instalments."""
+    return cause_reports.satisfaction_by_payment_type(stored_mart(spark, folder), read_table(spark, folder, "stg_order_payments"))
+
+
+def satisfaction_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score, reviews and delay per 100 km between seller and customer."""
+    places = read_table(spark, folder, "stg_geolocation")
+    return cause_reports.satisfaction_by_distance(staging(spark, folder), stored_mart(spark, folder), places)
+
+
+def late_delivery_cause_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Late deliveries per seller: handed over too late, or delayed in transport."""
+    return cause_reports.late_delivery_cause_by_seller(staging(spark, folder), stored_mart(spark, folder))
+
+
+def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of negative comments per category, with their frequency in negative and positive reviews."""
+    return cause_reports.complaint_words_by_category(stored_mart(spark, folder), staging(spark, folder).stg_reviews)
+
+
+def customer_history_changes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change batch and state: customers who moved in, moved out or changed city."""
+    return cause_reports.customer_history_changes_by_state(_replayed(spark, folder))

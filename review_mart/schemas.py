@@ -104,6 +104,22 @@ STAGING_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Further extracts that single reports read; neither the load nor the staging checks do.
+SUPPLEMENT_SCHEMAS: dict[str, StructType] = {
+    "stg_order_payments": _schema(
+        ("order_id", S),
+        ("payment_sequential", L),
+        ("payment_type", S),
+        ("payment_installments", I),
+        ("payment_value", D),
+    ),
+    "stg_geolocation": _schema(
+        ("geolocation_zip_code_prefix", S),
+        ("geolocation_lat", D),
+        ("geolocation_lng", D),
+    ),
+}
+
 # The seven tables a mart load reads; the change feed only feeds history.
 LOAD_TABLES = (
     "stg_customers",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from review_mart.schemas import STAGING_SCHEMAS
+from review_mart.schemas import STAGING_SCHEMAS, SUPPLEMENT_SCHEMAS
 
 
 def conform(df: DataFrame, schema: StructType, table: str = "input") -> DataFrame:
@@ -35,7 +35,7 @@ def conform(df: DataFrame, schema: StructType, table: str = "input") -> DataFram
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of files), typed."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return conform(df, STAGING_SCHEMAS[name], name)
+    return conform(df, (STAGING_SCHEMAS | SUPPLEMENT_SCHEMAS)[name], name)
 
 
 @dataclass(frozen=True)
