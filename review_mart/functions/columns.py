@@ -57,8 +57,7 @@ def rounded_ratio(num: Column | str, den: Column | str, places: int = 2) -> Colu
     den = _col(den).cast("long")
     scale = 10**places
     top = F.abs(num) * (2 * scale) + den
-    bottom = den * 2
-    units = ((top - F.pmod(top, bottom)) / bottom).cast("long")
+    units = F.call_function("div", top, F.nullif(den * 2, F.lit(0)))
     signed = F.when(num < 0, -units).otherwise(units)
     return F.when(den > 0, signed / F.lit(scale))
 

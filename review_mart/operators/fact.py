@@ -26,6 +26,7 @@ skewed sort-merge partition is split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,7 @@ MEASURE_COLUMNS = (
     "is_negative_review",
 )
 FACT_COLUMNS = ("avis_key", *KEY_COLUMNS, "review_id", "order_id", *MEASURE_COLUMNS)
-# Order that fixes avis_key numbering: time first, so the stored fact is
-# clustered by purchase date and a date-range filter skips row groups.
-FACT_KEY_ORDER = tuple(c for c in FACT_COLUMNS if c != "avis_key")
+UNKEYED_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "avis_key")
 
 
 def _also(df: DataFrame, extra: Sequence[str]) -> list[str]:
@@ -171,7 +170,7 @@ def review_measure_rows(st: Staging, positive_min: int = 4, negative_max: int =
 
 def unkeyed_fact(st: Staging, mart: Mart, reviews: DataFrame | None = None) -> DataFrame:
     """Fact rows with their dimension keys and measures, before ``avis_key``."""
-    return review_measures(fact_key_lookup(st, mart, reviews)).select(*FACT_KEY_ORDER)
+    return review_measures(fact_key_lookup(st, mart, reviews)).select(*UNKEYED_COLUMNS)
 
 
 def fact_reviews(
@@ -181,7 +180,23 @@ def fact_reviews(
     reviews: DataFrame | None = None,
     scratch: list[str] | None = None,
 ) -> DataFrame:
-    """f_avis rows numbered ``start``.. in time order (no deduplication)."""
-    return with_surrogate_key(
-        unkeyed_fact(st, mart, reviews), "avis_key", FACT_KEY_ORDER, start, label="f_avis", scratch=scratch
-    )
+    """f_avis rows numbered ``start``.. in no particular order (no deduplication).
+
+    The joined rows are written once and numbered as they lie, so the joins run once.
+    """
+    return with_surrogate_key(unkeyed_fact(st, mart, reviews), "avis_key", start=start, label="f_avis", scratch=scratch)
+
+
+def for_reviews(st: Staging, mart: Mart, reviews: DataFrame) -> tuple[Staging, Mart]:
+    """Staging and mart without the orders and items that ``reviews`` don't name.
+
+    Where the reviews are stored, Spark knows their size and broadcasts the ids of a
+    small batch, so orders and items are filtered as they are scanned.
+    """
+    ids = reviews.select("order_id")
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.join(ids, "order_id", "left_semi")
+
+    st = replace(st, stg_orders=named(st.stg_orders), stg_order_items=named(st.stg_order_items), stg_reviews=reviews)
+    return st, mart.replace(d_commande=named(mart.d_commande))

@@ -223,18 +223,28 @@ def monthly_satisfaction_by_region(mart: Mart) -> DataFrame:
     return out.orderBy(*_asc("year", "month", "region_client"))
 
 
+def _per_review(df: DataFrame, *group: str) -> DataFrame:
+    """One row per group and review: the sum and number of its scores."""
+    return df.groupBy(*group, "review_id").agg(F.sum("review_score").alias("_sum"), F.count("review_score").alias("_n"))
+
+
+def _summed_satisfaction() -> list[Column]:
+    """The measures of ``satisfaction`` from ``_per_review`` rows."""
+    return [rounded_ratio(F.sum("_sum"), F.sum("_n")).alias("note_moyenne"), F.count_distinct("review_id").alias("nombre_avis")]
+
+
 def time_rollup(mart: Mart) -> DataFrame:
     """Month, quarter, year and grand-total rows, each computed from fact rows.
 
-    ``rollup`` expands every row once per level inside one aggregate; the
-    grand total is added as an ungrouped aggregate so it exists even for an
-    empty fact.
+    Rows are summed per month and review before they are expanded to the levels; the
+    grand total is an ungrouped aggregate so it exists even for an empty fact.
     """
-    df = with_dimensions(mart, time=("year", "quarter", "month"))
+    periods = ["year", "quarter", "month"]
+    df = with_dimensions(mart, time=periods)
     levels = (
-        df.rollup("year", "quarter", "month")
-        .agg(*satisfaction(), F.grouping_id().alias("_gid"))
-        .where(F.col("_gid") < 7)
+        _per_review(df, *periods)
+        .groupingSets([periods[:n] for n in (1, 2, 3)], *periods)
+        .agg(*_summed_satisfaction(), F.grouping_id().alias("_gid"))
     )
     niveau = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "quarter").otherwise("year")
     levels = levels.select(niveau.alias("niveau"), "year", "quarter", "month", "note_moyenne", "nombre_avis")
@@ -252,11 +262,12 @@ def time_rollup(mart: Mart) -> DataFrame:
 def region_category_cube(mart: Mart) -> DataFrame:
     """Every (state, category) combination with all subtotals, from fact rows."""
     df = with_dimensions(mart, client=("customer_state",), produit=("product_category_name_english",))
+    df = df.withColumnsRenamed({"customer_state": "region_client", "product_category_name_english": "categorie_produit"})
+    both = ["region_client", "categorie_produit"]
     cube = (
-        df.withColumnsRenamed({"customer_state": "region_client", "product_category_name_english": "categorie_produit"})
-        .cube("region_client", "categorie_produit")
-        .agg(*satisfaction(), F.grouping("region_client").alias("_r"), F.grouping("categorie_produit").alias("_c"))
-        .where((F.col("_r") + F.col("_c")) < 2)
+        _per_review(df, *both)
+        .groupingSets([both, both[:1], both[1:]], *both)
+        .agg(*_summed_satisfaction(), F.grouping("region_client").alias("_r"), F.grouping("categorie_produit").alias("_c"))
     )
     cube = cube.select(
         "region_client",
@@ -388,15 +399,17 @@ def category_delay_gap(mart: Mart, min_reviews: int = 20) -> DataFrame:
     sides are kept; largest gap first.
     """
     df = with_dimensions(mart, produit=("product_category_name_english",), fact_columns=("review_id", "review_score", "delivery_delay_days"))
-    delay = F.col("delivery_delay_days")
-    late, early = delay > 0, delay < 0
-    score = F.col("review_score")
-    out = df.groupBy(F.col("product_category_name_english").alias("categorie_produit")).agg(
-        rounded_ratio(F.sum(F.when(late, score)), F.count(F.when(late, score))).alias("note_retard"),
-        F.count_distinct(F.when(late, F.col("review_id"))).alias("nombre_avis_retard"),
-        rounded_ratio(F.sum(F.when(early, score)), F.count(F.when(early, score))).alias("note_en_avance"),
-        F.count_distinct(F.when(early, F.col("review_id"))).alias("nombre_avis_en_avance"),
-    )
+    sides = df.withColumn("side", F.signum("delivery_delay_days")).withColumnRenamed("product_category_name_english", "categorie_produit")
+
+    def measures(side: int, name: str) -> list[Column]:
+        on = F.col("side") == side
+        return [
+            rounded_ratio(F.sum(F.when(on, F.col("_sum"))), F.sum(F.when(on, F.col("_n")))).alias(f"note_{name}"),
+            F.count(F.when(on, F.col("review_id"))).alias(f"nombre_avis_{name}"),
+        ]
+
+    # One row per category, side and review, so counting rows counts distinct reviews.
+    out = _per_review(sides, "categorie_produit", "side").groupBy("categorie_produit").agg(*measures(1, "retard"), *measures(-1, "en_avance"))
     kept = out.where((F.col("nombre_avis_retard") >= min_reviews) & (F.col("nombre_avis_en_avance") >= min_reviews))
     return kept.select(
         "categorie_produit",

@@ -26,6 +26,8 @@ from review_mart.sources.staging import read_customer_updates, read_staging, rea
 
 LOAD_DATE = dt.date(2018, 10, 20)
 FIRST_BATCH = dt.date(2018, 11, 1)
+# Files a stream takes at once, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
 
 _lock = threading.RLock()
 _marts: dict[tuple[str, str], str] = {}
@@ -429,7 +431,7 @@ def _stream_inputs(spark: SparkSession, folder: str):
 
     st = staging(spark, folder)
     mart = stored_mart(spark, folder)
-    source = streams.review_stream(spark, f"{folder.rstrip('/')}/{{stg_reviews.parquet}}", base_path=folder)
+    source = streams.review_stream(spark, f"{folder.rstrip('/')}/{{stg_reviews.parquet}}", base_path=folder, files_per_trigger=FILES_PER_BATCH)
     return streams, st, mart, source
 
 

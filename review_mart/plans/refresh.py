@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_mart.operators import dimensions as dims
-from review_mart.operators.fact import fact_reviews
+from review_mart.operators.fact import fact_reviews, for_reviews
 from review_mart.operators.quality import foreign_key_check, key_profile, length_check, load_problems
 from review_mart.schemas import REPORT_ORDER
 from review_mart.sources.mart_store import (
     BATCH_COLUMN,
     Mart,
+    clustered,
     new_snapshot_id,
     publish,
     read_mart,
@@ -31,7 +32,7 @@ from review_mart.sources.mart_store import (
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import read_if_written, release_scratch
+from review_mart.session import read_if_written, release_scratch, scratch_path
 
 
 class LoadRejected(RuntimeError):
@@ -121,12 +122,12 @@ def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: Dat
         mart = read_tables(spark, paths, keep_batch=True)
         others = mart.f_avis.where(F.col(BATCH_COLUMN) != batch_id)
         start = int(others.agg(F.max("avis_key")).first()[0] or 0) + 1
-        scratch: list[str] = []
-        rows = fact_reviews(st, mart, start=start, reviews=reviews, scratch=scratch).withColumn(
-            BATCH_COLUMN, F.lit(batch_id)
-        )
+        scratch = [scratch_path(spark, "append-reviews")]
+        reviews.write.parquet(scratch[0])
+        st, mart = for_reviews(st, mart, spark.read.schema(reviews.schema).parquet(scratch[0]))
+        rows = fact_reviews(st, mart, start=start, scratch=scratch).withColumn(BATCH_COLUMN, F.lit(batch_id))
         (
-            rows.write.mode("overwrite")
+            clustered(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(paths["f_avis"])

@@ -33,6 +33,15 @@ REPORTS = {
     "satisfaction_by_comment": reports.satisfaction_by_comment,
 }
 
+MEASURES = (
+    "review_id",
+    "review_score",
+    "is_positive_review",
+    "is_negative_review",
+    "has_comment",
+    "comment_length",
+    "delivery_delay_days",
+)
 WIDE_ATTRIBUTES = dict(
     time=("year", "quarter", "month"),
     client=("customer_state",),
@@ -45,7 +54,7 @@ def denormalized(spark: SparkSession, mart: Mart, scratch: list[str]) -> Mart:
     """The mart with a fact that already carries the report attributes (its folder goes to ``scratch``)."""
     wide = reports.with_dimensions(
         mart,
-        fact_columns=tuple(mart.f_avis.columns),
+        fact_columns=MEASURES,
         **WIDE_ATTRIBUTES,
     )
     path = scratch_path(spark, "wide-fact")

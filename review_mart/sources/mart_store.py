@@ -63,12 +63,17 @@ def snapshot_path(root: str, snapshot_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{snapshot_id}"
 
 
+def clustered(fact: DataFrame) -> DataFrame:
+    """Fact rows by purchase date within their load batch, so a filter on dates skips row groups."""
+    return fact.repartitionByRange("time_key", "review_id").sortWithinPartitions(BATCH_COLUMN, "time_key", "review_id")
+
+
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one mart table with its declared schema (the schema is enforced)."""
     typed = conform(df, MART_SCHEMAS[name], name)
     if name == "f_avis":
         batch = df[BATCH_COLUMN] if BATCH_COLUMN in df.columns else F.lit(FULL_LOAD_BATCH)
-        typed.withColumn(BATCH_COLUMN, batch).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(
+        clustered(typed.withColumn(BATCH_COLUMN, batch)).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(
             f"{path}/{name}"
         )
     else:

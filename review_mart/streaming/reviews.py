@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from review_mart.functions import rounded_ratio
-from review_mart.operators.fact import FACT_COLUMNS, FACT_KEY_ORDER, order_side, item_side, review_measures, REVIEW_ITEM_COLUMNS, KEY_COLUMNS
+from review_mart.operators.fact import FACT_COLUMNS, UNKEYED_COLUMNS, order_side, item_side, review_measures, REVIEW_ITEM_COLUMNS, KEY_COLUMNS
 from review_mart.operators.keys import with_surrogate_key
 from review_mart.schemas import STAGING_SCHEMAS
 from review_mart.session import read_if_written, release_scratch, scratch_path
@@ -63,7 +63,7 @@ def stream_fact_rows(reviews: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = reviews.select(
         "review_id", "order_id", "review_score", "review_comment_message", "review_creation_date"
     ).join(lookup, "order_id")
-    return review_measures(rows.select(*REVIEW_ITEM_COLUMNS, *KEY_COLUMNS)).select(*FACT_KEY_ORDER)
+    return review_measures(rows.select(*REVIEW_ITEM_COLUMNS, *KEY_COLUMNS)).select(*UNKEYED_COLUMNS)
 
 
 def _key_log(out: str) -> str:
@@ -72,15 +72,17 @@ def _key_log(out: str) -> str:
 
 def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Append the fact rows of every micro-batch to ``out``; returns the fact table."""
-    fact_stream = stream_fact_rows(reviews, lookup)
-    stored = StructType([StructField("avis_key", LongType()), *fact_stream.schema.fields, StructField(EPOCH_COLUMN, LongType())])
+    stored = StructType([StructField("avis_key", LongType()), *stream_fact_rows(reviews, lookup).schema.fields, StructField(EPOCH_COLUMN, LongType())])
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         log = read_if_written(session, _key_log(out), KEY_LOG).where(F.col("epoch") < epoch)
         start = int(log.agg(F.max("max_key")).first()[0] or 0) + 1
-        scratch: list[str] = []
-        keyed = with_surrogate_key(batch, "avis_key", FACT_KEY_ORDER, start, label="stream-fact", scratch=scratch)
+        # Once written, the batch has a known size: Spark broadcasts a small one and scans the lookup once.
+        scratch = [scratch_path(session, "stream-reviews")]
+        batch.write.parquet(scratch[0])
+        rows = stream_fact_rows(session.read.schema(batch.schema).parquet(scratch[0]), lookup)
+        keyed = with_surrogate_key(rows, "avis_key", start=start, label="stream-fact", scratch=scratch)
         keyed.withColumn(EPOCH_COLUMN, F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(EPOCH_COLUMN).parquet(out)
@@ -92,7 +94,7 @@ def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: Data
         ).parquet(_key_log(out))
 
     query = (
-        fact_stream.writeStream.foreachBatch(write_batch)
+        reviews.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_mart.operators import reports
-from review_mart.operators.fact import FACT_KEY_ORDER
+from review_mart.operators.fact import UNKEYED_COLUMNS
 from review_mart.plans.refresh import mart_full_refresh, review_fact_append
 from review_mart.sources.mart_store import read_mart
 from review_mart.sources.staging import read_staging
@@ -14,7 +14,7 @@ from review_mart.streaming import reviews as streams
 
 
 def without_keys(df):
-    return sorted(tuple(r) for r in df.select(*FACT_KEY_ORDER).collect())
+    return sorted(tuple(r) for r in df.select(*UNKEYED_COLUMNS).collect())
 
 
 @pytest.fixture(scope="module")
