@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_mart.operators.reports import with_dimensions
+from review_mart.session import release_scratch, scratch_path
 from review_mart.sources.mart_store import Mart
 
 NUMERIC = ("delivery_delay_days", "days_to_review")
@@ -65,24 +66,22 @@ def pipeline() -> Pipeline:
 
 def negative_review_model(mart: Mart) -> DataFrame:
     """Train on 80% of reviews and report held-out quality in one row."""
+    spark = mart.f_avis.sparkSession
     rows = model_rows(mart)
+    # Indexing, fitting and scoring each read the rows several times.
+    scratch = [scratch_path(spark, "model-rows")]
+    rows.write.parquet(scratch[0])
+    rows = spark.read.schema(rows.schema).parquet(scratch[0])
     train = rows.where(~F.col("held_out"))
-    test = rows.where(F.col("held_out"))
     fitted = pipeline().fit(train)
-    scored = fitted.transform(test)
+    scored = fitted.transform(rows.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(scored)
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    n_test, accuracy, negative_rate = scored.agg(F.count(F.lit(1)), F.avg(right), F.avg("label")).first()
+    n_train = train.count()
+    release_scratch(spark, scratch)
     lr = fitted.stages[-1]
-    quality = scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("negative_rate"),
-    )
-    return quality.select(
-        F.lit(train.count()).cast("long").alias("n_train"),
-        "n_test",
-        F.lit(float(auc)).alias("auc"),
-        "accuracy",
-        "negative_rate",
-        F.lit(float(lr.intercept)).alias("intercept"),
-        F.lit(len(lr.coefficients)).alias("n_features"),
+    return spark.createDataFrame(
+        [(n_train, n_test, float(auc), accuracy, negative_rate, float(lr.intercept), len(lr.coefficients))],
+        "n_train long, n_test long, auc double, accuracy double, negative_rate double, intercept double, n_features int",
     )
