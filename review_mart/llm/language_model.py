@@ -1,16 +1,18 @@
-"""Scoring texts with a log-bilinear language model.
-
-Words fall into classes by their endings.  The model predicts a word's class from the
-classes of the two words before it, as a bilinear form of learned vectors, and the word
-within its class from its count.  It is trained by noise-contrastive estimation on the
-class triples of the whole training corpus.  One batched matrix product then gives the
-normalised probabilities of all classes after every context.
+"""Scoring texts with a log-bilinear language model over words.
+
+Every word that tasks can hold has vectors of its own: two for the places before the word
+to predict, and the words are the leaves of a binary tree whose inner nodes have one each.
+The probability of a word after two others is the product of the turns on its way down the
+tree, each a bilinear form of the vectors, so it is normalised without a sum over all words.
+A word too rare for the tree is predicted as one of its class, the rare words with such an
+ending, and within the class from its count.  Tasks train copies of the vectors on their
+share of the texts, and the copies are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,22 @@ from pyspark.sql import functions as F
 from review_mart.llm.stored import stored
 from review_mart.llm.words import Words, sliced, words_of
 
-#: Class 0 is the end of a text, which also stands before its first word.
+#: Classes of rare words.
 CLASSES = 128
 ENDING_BYTES = 3
 #: Added to every count, and once for words never seen.
 EXTRA = 0.1
-#: Words whose counts every task holds; those of rarer words are joined.
+#: Words with vectors and counts that every task holds; the counts of rarer words are joined.
 COMMON_WORDS = 500_000
 COUNTED_WORDS = 4_000_000
+#: Numbers in a vector, and the most tokens that change the vectors together.
+SIZE, STEP_TOKENS = 16, 8_192
+#: Levels of the tree that all tokens pass at once, and the size of a training step.
+UPPER_LEVELS, RATE = 6, 0.2
+#: Tokens that a task shuffles and learns from at once, those that a small corpus is repeated to, and how often at most.
+HELD_TOKENS, LEAST_TOKENS, MOST_SWEEPS = 1_000_000, 2_000_000, 20
+#: Vectors sent as one row when copies are averaged.
+BLOCK = 8_192
 
 
 def _classes(words: Words) -> np.ndarray:
@@ -38,26 +48,18 @@ def _classes(words: Words) -> np.ndarray:
     return ending * 2654435761 % (1 << 32) * (CLASSES - 1) // (1 << 32) + 1
 
 
-def _with_ends(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes with a 0 after each text, and two in front of all; and the row of each token."""
+def _triples(words: Words, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves (before last, last, this) of every token, ends of texts included, and its row."""
     sizes = np.diff(words.first)
     row = np.repeat(np.arange(len(sizes)), sizes + 1)
-    out = np.zeros(len(row) + 2, np.int64)
-    out[2 + np.arange(len(classes)) + words.row] = classes
-    return out, row
-
-
-def _triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
-    """The (before last, last, this) classes of every token as one number, its row, the words and their classes."""
-    words = words_of(column, lower=True)
-    classes = _classes(words)
-    token, row = _with_ends(words, classes)
+    token = np.zeros(len(row) + 2, np.int32)
+    token[2 + np.arange(len(leaf)) + words.row] = leaf
     # At a text's second token, the one before last belongs to the text before.
-    first = words.first[:-1] + np.arange(len(words.first) - 1)
     early = token[:-2].copy()
-    early[first] = 0
-    early[np.minimum(first + 1, len(early) - 1)] = 0
-    return (early * CLASSES + token[1:-1]) * CLASSES + token[2:], row, words, classes
+    second = words.first[:-1] + np.arange(len(sizes)) + 1
+    early[second[sizes > 0]] = 0
+    early[second - 1] = 0
+    return np.stack([early, token[1:-1], token[2:]]), row
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -83,74 +85,225 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "code long, class int, n long").groupBy("code", "class").agg(F.sum("n").alias("n"))
 
 
-def count_triples(docs: DataFrame) -> np.ndarray:
-    """How often each triple of classes occurs in all texts."""
+@dataclass
+class Vocabulary:
+    """The leaves of the tree: 0 is the end of a text, which also stands before its first word.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in sliced(batches, "text"):
-            total += np.bincount(_triples(batch.column("text"))[0], minlength=len(total))
-        if total.any():
-            parts = [x.astype(np.uint32).tobytes() for x in total.reshape(CLASSES, -1)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+    ``code`` are the common words in order, ``leaf`` theirs, ``rest`` the leaf of each class
+    of rarer words, and ``weight`` says how often each leaf occurs.
+    """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                total.setdefault(part, np.zeros(CLASSES**2, np.int64))
-                total[part] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
+    code: np.ndarray
+    leaf: np.ndarray
+    rest: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, code: np.ndarray, kind: np.ndarray, n: np.ndarray, rest: np.ndarray, ends: int) -> Vocabulary:
+        """From the common words' codes, classes and counts, and how often each class has rarer ones.
 
-    counts = np.zeros((CLASSES, CLASSES**2), np.int64)
-    schema = "part int, counts binary"
-    for row in docs.select("text").mapInArrow(run, schema).repartition("part").mapInArrow(merge, schema).toLocalIterator():
-        counts[row.part] = np.frombuffer(row.counts, np.int64)
-    return counts.reshape(CLASSES, CLASSES, CLASSES)
+        Words of one class lie side by side, so the upper turns of the tree choose a class.
+        """
+        kinds = np.concatenate([np.arange(CLASSES), kind])
+        order = np.lexsort((-np.concatenate([np.full(CLASSES, np.inf), n]), kinds))
+        leaf = np.empty(len(order), np.int32)
+        leaf[order] = np.arange(len(order))
+        by_code = np.argsort(code)
+        weight = np.concatenate([[ends + EXTRA], rest[1:], n + EXTRA])[order]
+        return cls(np.append(code[by_code], ~np.uint64(0)), np.append(leaf[CLASSES:][by_code], 0), leaf[:CLASSES], weight)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's leaf, and whether it is the word's own."""
+        at = np.searchsorted(self.code, words.code)
+        own = self.code[at] == words.code
+        return np.where(own, self.leaf[at], self.rest[_classes(words)]), own
+
+
+def _sums(rows: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``size`` rows, adding neighbours until one row of each run is left."""
+    rows, size = np.concatenate([rows, np.zeros((1, rows.shape[1]), rows.dtype)]), np.append(size, 1)
+    while size.max() > 1:
+        half = (size + 1) // 2
+        first = np.repeat(np.cumsum(size) - size - 2 * (np.cumsum(half) - half), half) + 2 * np.arange(half.sum())
+        second = first + 1
+        second[(np.cumsum(half) - 1)[size % 2 == 1]] = len(rows) - 1
+        rows = rows.take(first, 0) + rows.take(second, 0)
+        size = half
+    return rows[:-1]
 
 
 @dataclass
 class LogBilinear:
-    """``seen`` are the vectors of context classes by place, ``said`` those of predicted classes."""
+    """Inner node ``k`` of the tree parts the leaves before ``k`` from ``k`` on.
 
-    seen: np.ndarray
-    said: np.ndarray
+    ``child`` are the nodes left and right below each node, 0 for a leaf, and ``bias`` makes
+    the turns follow the leaves' weights where the vectors say nothing.  ``vectors`` are those
+    of the leaf before last, of the last leaf and of the nodes.  All tokens pass the ``upper``
+    nodes at once: ``way`` has the turns (-1 left, 1 right, 0 not passed) to each node or leaf
+    below them, ``part`` says which of those a leaf is under, and ``below`` the node there.
+    """
+
+    child: np.ndarray
     bias: np.ndarray
+    vectors: np.ndarray
+    upper: np.ndarray
+    way: np.ndarray
+    part: np.ndarray
+    below: np.ndarray
 
     @classmethod
-    def trained(cls, counts: np.ndarray, size: int = 48, steps: int = 80, noise: float = 25.0, seed: int = 3) -> LogBilinear:
-        """Noise-contrastive estimation: tell the class that follows from noise drawn by frequency alone.
+    def untrained(cls, weight: np.ndarray, size: int = SIZE, seed: int = 3) -> LogBilinear:
+        n, total = len(weight), np.concatenate([[0], np.cumsum(weight, dtype=float)])
+        child, bias = np.zeros((2, n), np.int32), np.zeros(n, np.float32)
+        low, high, level, upper = np.array([0]), np.array([n]), 0, []
+        above = np.zeros((2, 1), np.int64)
+        while len(low):
+            inner = high - low > 1
+            low, high, above = low[inner], high[inner], above[:, inner]
+            half = (total[low] + total[high]) / 2
+            node = np.searchsorted(total, half)
+            node = np.clip(node - (total[node] - half > half - total[node - 1]), low + 1, high - 1)
+            bias[node] = np.log((total[high] - total[node]) / (total[node] - total[low]))
+            # Node 0 does not exist; its right child is the root.
+            child[above[0], above[1]] = node
+            if level < UPPER_LEVELS:
+                upper.append(np.stack([low, node, high]))
+            low, high, level = np.append(low, node), np.append(node, high), level + 1
+            above = np.stack([np.repeat([0, 1], len(node)), np.tile(node, 2)])
+        low, node, high = np.concatenate(upper, 1)
+        edge = np.append(0, np.sort(node))
+        way = np.where(edge[:, None] >= node, 1, -1) * ((edge[:, None] >= low) & (edge[:, None] < high))
+        part = np.searchsorted(edge, np.arange(n), "right") - 1
+        below = np.full(n, child[0, 0])
+        for _ in range(UPPER_LEVELS):
+            below = np.where(below > 0, child[(np.arange(n) >= below).astype(np.int8), below], 0)
+        vectors = np.zeros((3, n, size), np.float32)
+        vectors[:2] = np.random.default_rng(seed).normal(0, 0.1, (2, n, size))
+        return cls(child, bias, vectors, node, way.astype(np.float32), part, below)
+
+    def _context(self, triples: np.ndarray) -> np.ndarray:
+        return self.vectors[0].take(triples[0], 0) + self.vectors[1].take(triples[1], 0)
+
+    def _upper_turns(self, leaf: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The upper nodes' vectors, the tokens' turns there, and how strongly the contexts speak for them."""
+        vector, turn = self.vectors[2][self.upper], self.way.take(self.part[leaf], 0)
+        return vector, turn, np.clip((context @ vector.T + self.bias[self.upper]) * turn, -80, 80)
+
+    def _lower_turns(self, leaf: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The same for the nodes below, level by level, with the tokens that pass one, their contexts and nodes."""
+        at, node = np.arange(len(context)), self.below[leaf]
+        while True:
+            on = np.flatnonzero(node)
+            if not len(on):
+                return
+            if len(on) < len(at):
+                at, leaf, node, context = at[on], leaf[on], node[on], context.take(on, 0)
+            right, vector = leaf >= node, self.vectors[2].take(node, 0)
+            turn = np.where(right, np.float32(1), np.float32(-1))
+            yield at, context, node, vector, turn, np.clip((np.einsum("ij,ij->i", context, vector) + self.bias[node]) * turn, -80, 80)
+            node = self.child[right.astype(np.int8), node]
+
+    def log10_probabilities(self, triples: np.ndarray) -> np.ndarray:
+        """Of the last leaf of each triple after the two before it."""
+        out = np.zeros(triples.shape[1])
+        for start in range(0, len(out), STEP_TOKENS):
+            some = triples[:, start : start + STEP_TOKENS]
+            context = self._context(some)
+            _, turn, score = self._upper_turns(some[2], context)
+            out[start : start + STEP_TOKENS] = -(np.log(1 + np.exp(-score)) * np.abs(turn)).sum(1)
+            for at, _, _, _, _, score in self._lower_turns(some[2], context):
+                out[start + at] -= np.log(1 + np.exp(-score))
+        return out / np.log(10)
+
+    def learn(self, triples: np.ndarray, squares: np.ndarray, times: np.ndarray, rate: float = RATE) -> None:
+        """One step of gradient ascent; ``squares`` and ``times`` sum up each vector's changes."""
+
+        def change(kind: int, which: np.ndarray, slope: np.ndarray, n: np.ndarray | int) -> None:
+            square = squares[kind][which] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            squares[kind][which] = square
+            times[kind][which] += n
+            slope *= (rate / np.sqrt(square + 1e-8))[:, None]
+            self.vectors[kind][which] = self.vectors[kind].take(which, 0) + slope
+
+        def change_sorted(kind: int, which: np.ndarray, slopes: np.ndarray) -> None:
+            start = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
+            size = np.diff(np.append(start, len(which)))
+            change(kind, which[start], _sums(slopes, size), size)
+
+        # In the order of leaves, tokens that pass a node lie side by side.
+        triples = triples[:, np.argsort(triples[2])]
+        context = self._context(triples)
+        vector, turn, score = self._upper_turns(triples[2], context)
+        error = turn / (1 + np.exp(score))
+        slopes = error @ vector
+        change(2, self.upper, error.T @ context, len(context))
+        for at, seen, node, vector, turn, score in self._lower_turns(triples[2], context):
+            error = (turn / (1 + np.exp(score)))[:, None]
+            slopes[at] += error * vector
+            change_sorted(2, node, error * seen)
+        for place in (0, 1):
+            order = np.argsort(triples[place])
+            change_sorted(place, triples[place][order], slopes.take(order, 0))
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
+    """Every task trains a copy on its share of all texts; a vector counts as often as a copy has changed it."""
+    context, tokens = docs.sparkSession.sparkContext, int(vocabulary.weight.sum())
+    shared = context.broadcast(vocabulary)
+    sweeps = min(MOST_SWEEPS, max(1, LEAST_TOKENS // tokens))
+    step = min(STEP_TOKENS, max(256, tokens // 64))
 
-        ``counts`` sum up the corpus, so every step weighs all tokens at once against
-        ``noise`` draws each, in expectation rather than by sampling.
-        """
-        random, n = np.random.default_rng(seed), len(counts)
-        share = ((counts.sum((0, 1)) + 1.0) / (counts.sum() + n)).astype(np.float32)
-        seen, said = (random.normal(0, 0.1, shape).astype(np.float32) for shape in ((2, n, size), (n, size)))
-        weights = [seen, said, np.log(share)]
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-        real = (counts / max(1, counts.sum())).reshape(-1, n).astype(np.float32)
-        false = real.sum(1, keepdims=True) * share * np.float32(noise)
-        for step in range(1, steps + 1):
-            context = (seen[0][:, None] + seen[1]).reshape(-1, size)
-            chance = 1 / (1 + np.exp(np.log(noise * share) - context @ said.T - weights[2]))
-            error = real - (real + false) * chance
-            change = (error @ said).reshape(n, n, size)
-            slopes = [np.stack([change.sum(1), change.sum(0)]), error.T @ context, error.sum(0)]
-            rate = np.float32(0.1 * (1 - step / (steps + 1)))
-            for weight, (mean, square), slope in zip(weights, moments, slopes, strict=True):
-                mean += (slope - mean) * np.float32(0.1)
-                square += (slope**2 - square) * np.float32(0.01)
-                weight += rate * (mean / np.float32(1 - 0.9**step)) / (np.sqrt(square / np.float32(1 - 0.99**step)) + np.float32(1e-8))
-        return cls(*weights)
-
-    def log10_probabilities(self) -> np.ndarray:
-        """Of every class after every pair of classes, flat, by one matrix product."""
-        context = (self.seen[0][:, None] + self.seen[1]).reshape(-1, self.said.shape[1]).astype(float)
-        score = context @ self.said.T + self.bias
-        score -= score.max(1, keepdims=True)
-        score -= np.log(np.exp(score).sum(1, keepdims=True))
-        return (score / np.log(10)).ravel()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, random = shared.value, np.random.default_rng(1)
+        model = LogBilinear.untrained(known.weight)
+        squares, times = (np.zeros(model.vectors.shape[:2], np.float32) for _ in range(2))
+        held: list[np.ndarray] = []
+
+        def learn() -> None:
+            triples = np.concatenate(held, 1)
+            held.clear()
+            for _ in range(sweeps):
+                order = random.permutation(triples.shape[1])
+                for start in range(0, len(order), step):
+                    model.learn(triples.take(order[start : start + step], 1), squares, times)
+
+        for batch in sliced(batches, "text"):
+            words = words_of(batch.column("text"), lower=True)
+            held.append(_triples(words, known.find(words)[0])[0])
+            if sum(x.shape[1] for x in held) >= HELD_TOKENS:
+                learn()
+        if held:
+            learn()
+        flat, weight = model.vectors.reshape(-1, SIZE), times.reshape(-1, 1)
+        for start in range(0, len(flat), BLOCK):
+            n = weight[start : start + BLOCK]
+            if n.any():
+                yield _block(start, flat[start : start + BLOCK], n)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for start, *sums in zip(batch.column("start").to_pylist(), batch.column("vectors"), batch.column("times"), strict=True):
+                n = np.frombuffer(sums[1].as_buffer(), np.float32)[:, None]
+                sums = [np.frombuffer(sums[0].as_buffer(), np.float16).reshape(-1, SIZE) * n, n]
+                total[start] = [a + b for a, b in zip(total[start], sums, strict=True)] if start in total else sums
+        for start, (vectors, times) in total.items():
+            yield _block(start, vectors / np.maximum(times, 1), times)
+
+    model = LogBilinear.untrained(vocabulary.weight)
+    flat, schema = model.vectors.reshape(-1, SIZE), "start long, vectors binary, times binary"
+    tasks = max(1, min(context.defaultParallelism, tokens // HELD_TOKENS))
+    copies = docs.select("text").coalesce(tasks).mapInArrow(run, schema)
+    for row in copies.repartition("start").mapInArrow(merge, schema).toLocalIterator():
+        changed = np.flatnonzero(np.frombuffer(row.times, np.float32))
+        flat[row.start + changed] = np.frombuffer(row.vectors, np.float16).reshape(-1, SIZE)[changed]
+    return model
+
+
+def _block(start: int, vectors: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """Vectors travel in half precision, and those never changed as zeros."""
+    parts = [pa.array([x.tobytes()], pa.binary()) for x in ((vectors * (times > 0)).astype(np.float16), times)]
+    return pa.RecordBatch.from_arrays([pa.array([start]), *parts], ["start", "vectors", "times"])
 
 
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -163,16 +316,11 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     Repeated rows each give a row.
     """
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(1))
-    train = docs.where(fold != 0)
-    counts = stored(count_words(train), "word-counts")
+    learned = docs.where(fold != 0)
+    counts = stored(count_words(learned), "word-counts")
     by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    ends = train.count()
+    ends = learned.count()
     total, distinct = int(by_class.n.sum()) + ends, int(by_class.distinct.sum()) + (ends > 0)
-    share = np.zeros(CLASSES)
-    share[by_class["class"]] = np.log10(by_class.n + EXTRA * (by_class.distinct + 1))
-    share[share == 0] = np.log10(EXTRA)
-    after = LogBilinear.trained(count_triples(train)).log10_probabilities()
-
     # The least count from which on words are few enough for every task to hold.
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
     known, least = 0, None
@@ -181,18 +329,24 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         if known > COMMON_WORDS:
             break
         least = row.n
-    common = counts.where(F.col("n") >= (least or 1 << 62)).select("code", "n").toArrow()
-    code = common.column("code").to_numpy().view(np.uint64)
-    order = np.argsort(code)
-    code, value = np.append(code[order], ~np.uint64(0)), np.log10(np.append(common.column("n").to_numpy()[order], 0) + EXTRA)
+    common = counts.where(F.col("n") >= (least or 1 << 62)).select("code", "class", "n").toArrow()
+    code, kind, n = (common.column(c).to_numpy() for c in ("code", "class", "n"))
+    rest = np.full(CLASSES, EXTRA)
+    rest[by_class["class"]] += by_class.n + EXTRA * by_class.distinct
+    rest -= np.bincount(kind, n + EXTRA, CLASSES)
+    vocabulary = Vocabulary.of(code.view(np.uint64), kind, n, np.maximum(rest, EXTRA), ends)
+    model = train(learned, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, replace(model, vectors=model.vectors.astype(np.float16))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, after = shared.value
+        after, weight = replace(after, vectors=after.vectors.astype(np.float32)), np.log10(known.weight)
         for batch in sliced(batches, "text"):
-            triple, row, words, classes = _triples(batch.column("text"))
-            model = np.bincount(row, after[triple], batch.num_rows) - np.bincount(words.row, share[classes], batch.num_rows)
-            at = np.searchsorted(code, words.code)
-            found = code[at] == words.code
+            words = words_of(batch.column("text"), lower=True)
+            leaf, found = known.find(words)
+            triples, row = _triples(words, leaf)
             rare, of = words.code[~found], words.row[~found]
+            model = np.bincount(row, after.log10_probabilities(triples), batch.num_rows) - np.bincount(of, weight[leaf[~found]], batch.num_rows)
             nothing = np.zeros(len(rare))
             line, id_ = batch.column("line"), batch.column("doc_id")
             # One row sums up each text; its code is no word's, and it counts no token to look up.
@@ -204,7 +358,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                     pa.array(np.concatenate([np.zeros(batch.num_rows, np.int64), np.ones(len(rare), np.int64)])),
                     pa.array(np.concatenate([np.diff(words.first) + 1, nothing.astype(np.int64)])),
                     pa.array(np.concatenate([np.bincount(words.row[found], minlength=batch.num_rows), nothing.astype(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(words.row[found], value[at[found]], batch.num_rows), nothing])),
+                    pa.array(np.concatenate([np.bincount(words.row[found], weight[leaf[found]], batch.num_rows), nothing])),
                     pa.array(np.concatenate([model, nothing])),
                 ],
                 ["line", "doc_id", "code", "rare", "n_tokens", "n_known", "counted", "model"],
@@ -218,7 +372,8 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     sums = parts.groupBy("line", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(times > 0, F.col("rare")).otherwise(0)).alias("words_known"),
-        F.sum(F.col("counted") + F.col("rare") * F.log10(times + EXTRA)).alias("counted"),
+        F.sum("counted").alias("counted"),
+        F.sum(F.col("rare") * F.log10(times + EXTRA)).alias("rarely"),
         F.sum("model").alias("model"),
     )
     return sums.select(
@@ -227,6 +382,6 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         "n_tokens",
         (F.col("words_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("counted") + float(np.log10(ends + EXTRA)) - F.col("n_tokens") * float(np.log10(total + EXTRA * (distinct + 1)))).alias("base_score"),
-        (F.col("counted") + F.col("model")).alias("score"),
+        (F.col("counted") + F.col("rarely") + float(np.log10(ends + EXTRA)) - F.col("n_tokens") * float(np.log10(total + EXTRA * (distinct + 1)))).alias("base_score"),
+        (F.col("rarely") + F.col("model")).alias("score"),
     )

@@ -159,9 +159,20 @@ def test_model_beats_word_counts_on_unseen_texts(spark, data_dir):
 
 
 def test_model_probabilities_sum_to_one():
-    counts = np.random.default_rng(2).integers(0, 50, (8, 8, 8))
-    after = LogBilinear.trained(counts, size=4, steps=20).log10_probabilities().reshape(-1, 8)
-    assert np.allclose((10**after).sum(1), 1)
+    draw = np.random.default_rng(2)
+    model = LogBilinear.untrained(draw.integers(1, 50, 300) ** 2, size=4)
+    squares, times = np.zeros((3, 300), np.float32), np.zeros((3, 300), np.float32)
+    for _ in range(20):
+        model.learn(draw.integers(0, 300, (3, 500)), squares, times)
+    for before, last in draw.integers(0, 300, (8, 2)):
+        after = model.log10_probabilities(np.stack([np.full(300, before), np.full(300, last), np.arange(300)]))
+        assert np.allclose((10**after).sum(), 1)
+
+
+def test_context_tells_words_with_one_ending_apart(spark):
+    texts = ["left makings", "right takings"] * 1_000 + ["left takings", "right makings"]
+    score = {r.doc_id: r.score for r in score_texts(documents(spark, texts)).collect()}
+    assert min(score[0], score[1]) > max(score[2_000], score[2_001]) + 0.5
 
 
 @pytest.mark.parametrize("operator", [mixing_report, mix_sources, remove_repeated_passages, count_tokens, score_texts, lambda d: near_duplicates(d, 4, 4)])
