@@ -3,7 +3,9 @@
 Any two equal windows of words share their anchor: the smallest hash among the window's
 short runs of words.  Passages are dealt to shards by anchor, so equal windows always
 meet, and each shard finds the repeats among its passages with an FM-index.  Data
-moved and indexed grow in proportion to the text.
+moved and indexed grow in proportion to the text.  Windows around a phrase that very many
+passages share are compared by a hash of the whole window instead, so no shard has to
+hold all surroundings of one phrase.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_mart.llm.fm_index import FmIndex
+from review_mart.llm.stored import stored
 from review_mart.llm.words import Words, inside, runs_of, sliced, text_bytes, words_of
 
 #: Words of the runs that anchors are chosen from.
@@ -25,6 +28,8 @@ RUN = 5
 PARTS, PART_BITS = 256, 20
 #: Words that a shard indexes at once.
 BLOCK_WORDS = 1_000_000
+#: The most passages with one anchor that go to a shard.
+MOST_PASSAGES = 5_000
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,10 +52,10 @@ def _place(anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (anchor >> np.uint64(56)).astype(np.int64) % PARTS, (anchor >> np.uint64(20) & np.uint64((1 << PART_BITS) - 1)).astype(np.int64)
 
 
-def _shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
-    """A filter with a set bit for every anchor that several documents have, and few others.
+def _shared_anchors(docs: DataFrame, window: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Filters with a set bit for every anchor that several documents and that over ``most`` passages have, and few others.
 
-    It only spares shards the passages that cannot repeat.  In a corpus so large that
+    The first only spares shards the passages that cannot repeat.  In a corpus so large that
     most bits are set, more passages are checked and the result stays the same.
     """
 
@@ -59,28 +64,36 @@ def _shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
             words = words_of(batch.column("text"))
             anchor, first, _ = _anchors(words, window)
             part, bit = _place(anchor)
-            once = np.unique((part << PART_BITS | bit) * batch.num_rows + words.row[first]) // max(1, batch.num_rows)
-            parts, start = np.unique(once >> PART_BITS, return_index=True)
-            packed = [x.astype(np.uint32).tobytes() for x in np.split(once & (1 << PART_BITS) - 1, start[1:])] if len(once) else []
+            every = np.sort((part << PART_BITS | bit) * batch.num_rows + words.row[first])
+            again = np.concatenate([[False], every[1:] == every[:-1]])[: len(every)]
+            every //= max(1, batch.num_rows)
+            # The highest bit marks a further passage of the same document.
+            parts, start = np.unique(every >> PART_BITS, return_index=True)
+            marked = (every & (1 << PART_BITS) - 1 | again.astype(np.int64) << 31).astype(np.uint32)
+            packed = [x.tobytes() for x in np.split(marked, start[1:])] if len(every) else []
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packed, pa.binary())], ["part", "bits"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for part, bits in zip(batch.column("part").to_pylist(), batch.column("bits"), strict=True):
-                once, twice = seen.setdefault(part, (np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)))
+                owners, passages = seen.setdefault(part, (np.zeros(1 << PART_BITS, np.int32), np.zeros(1 << PART_BITS, np.int32)))
                 new = np.frombuffer(bits.as_buffer(), np.uint32)
-                twice[new[1:][new[1:] == new[:-1]]] = True
-                twice[new[once[new]]] = True
-                once[new] = True
-        packed = [np.packbits(twice).tobytes() for _, twice in seen.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(packed, pa.binary())], ["part", "bits"])
+                np.add.at(owners, new[new >> 31 == 0], 1)
+                np.add.at(passages, new & (1 << PART_BITS) - 1, 1)
+        packed = [[np.packbits(x).tobytes() for x in found] for found in ((n > 1 for n, _ in seen.values()), (n > most for _, n in seen.values()))]
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), *(pa.array(x, pa.binary()) for x in packed)], ["part", "shared", "crowded"])
 
-    schema = "part long, bits binary"
-    shared = np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8)
-    for row in docs.select("text").mapInArrow(gather, schema).repartition("part").mapInArrow(merge, schema).toLocalIterator():
-        shared[row.part] = np.frombuffer(row.bits, np.uint8)
-    return shared
+    shared, crowded = (np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8) for _ in range(2))
+    found = docs.select("text").mapInArrow(gather, "part long, bits binary").repartition("part")
+    for row in found.mapInArrow(merge, "part long, shared binary, crowded binary").toLocalIterator():
+        shared[row.part], crowded[row.part] = np.frombuffer(row.shared, np.uint8), np.frombuffer(row.crowded, np.uint8)
+    return shared, shared & crowded
+
+
+def _has(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    part, bit = _place(anchor)
+    return (bits[part, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -91,16 +104,14 @@ def _cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[source])])
 
 
-def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc_id, at, passage): the stretches of text that may repeat, with their first word's place."""
-    shared = _shared_anchors(docs, window)
+def _passages(docs: DataFrame, window: int, wanted: np.ndarray) -> DataFrame:
+    """(anchor, doc_id, at, passage): the stretches of text with wanted anchors, with their first word's place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             words = words_of(batch.column("text"))
             anchor, first, count = _anchors(words, window)
-            part, bit = _place(anchor)
-            hit = np.flatnonzero(shared[part, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+            hit = np.flatnonzero(_has(wanted, anchor))
             anchor, first, last, row = anchor[hit], first[hit], first[hit] + count[hit] + window - 2, words.row[first[hit]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first - words.first[row]), _cut(words.data, words.start[first], words.end[last])],
@@ -110,6 +121,27 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, doc_id long, at long, passage binary")
 
 
+def _crowded_repeats(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """Windows (doc_id, at, until) with crowded anchors that also start in a document with a smaller id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            words = words_of(batch.column("text"))
+            anchor, first, count = _anchors(words, window)
+            hit = np.flatnonzero(_has(crowded, anchor))
+            anchor, first, count = anchor[hit], first[hit], count[hit]
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            row = words.row[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(anchor, count).view(np.int64)), pa.array(runs_of(words.code, window)[at].view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(at - words.first[row])],
+                ["anchor", "window", "doc_id", "at"],
+            )
+
+    windows = stored(docs.mapInArrow(run, "anchor long, window long, doc_id long, at long"), "crowded-windows")
+    firsts = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return windows.join(firsts, ["anchor", "window"]).where("doc_id > first").select("doc_id", "at", (F.col("at") + window).alias("until"))
+
+
 def _find_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Stretches (doc_id, at, until) whose windows also start in a document with a smaller id.
 
@@ -173,17 +205,21 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, most: int = MOST_PASSAGES) -> DataFrame:
     """Remove every word covered by ``window`` words in a row that also start in a document with a smaller id.
 
     Windows are judged on the input, not on what is left.  All columns stay, with ``text``
     cut, and ``n_words`` and ``n_removed`` are added (columns of these names are replaced).
     doc_id is an integer that names one text.  A null text stays null and a shorter one
     stays whole.  A row without an id is left as it is, and repeated rows are cut alike.
+    ``most`` bounds the passages around one phrase that a shard holds, and changes no result.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sorted_ = _passages(texts, window).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
+    shared, crowded = _shared_anchors(texts, window, most)
+    sorted_ = _passages(texts, window, shared & ~crowded).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
     found = sorted_.mapInArrow(lambda rows: _find_repeats(rows, window), "doc_id long, at long, until long")
+    if crowded.any():
+        found = found.unionByName(_crowded_repeats(texts, window, crowded))
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "until")).alias("spans")).withColumnRenamed("doc_id", "of")
     doc = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
     rows = docs.select(doc, "text", F.col("doc_id").cast("long").alias("id")).join(spans, F.col("id") == F.col("of"), "left").select("doc", "text", "spans")

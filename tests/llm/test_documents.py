@@ -15,7 +15,7 @@ from review_mart.llm.jobs import document_copies, passage_copies
 from review_mart.llm.language_model import LogBilinear, score_texts
 from review_mart.llm.mixing import mix_sources, mixing_report
 from review_mart.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from review_mart.llm.repeated_passages import remove_repeated_passages
+from review_mart.llm.repeated_passages import _passages, _shared_anchors, remove_repeated_passages
 from review_mart.llm.token_counts import count_tokens, default_vocabulary
 
 from .rows import cluttered, documents, odd_texts
@@ -82,6 +82,25 @@ def test_repeated_windows_are_cut(spark):
     assert found[0].text is None
 
 
+def test_no_shard_holds_all_surroundings_of_a_phrase(spark):
+    draw = np.random.default_rng(4)
+    phrase = "all rights to this text are reserved by its owner"
+    texts = [" ".join([*(f"w{x}" for x in draw.integers(0, 900, 20)), phrase, *(f"w{x}" for x in draw.integers(0, 900, 20))]) for _ in range(80)]
+    texts += ["start " + t for t in texts[:30]] + [" ".join(texts[:40])]
+    docs = documents(spark, texts).select("doc_id", "text")
+    shared, crowded = _shared_anchors(docs, 13, 20)
+    sizes = _passages(docs, 13, shared & ~crowded).groupBy("anchor").count()
+    assert crowded.any() and sizes.agg(F.max("count")).first()[0] <= 20
+    first = {}
+    for i, t in enumerate(texts):
+        for k in range(len(words(t)) - 12):
+            first.setdefault(tuple(words(t)[k : k + 13]), i)
+    found = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs, most=20).collect()}
+    for i, t in enumerate(texts):
+        w = words(t)
+        assert found[i] == len({k + j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for j in range(13)})
+
+
 def test_digest_of_kept_words(spark, tmp_path):
     texts = ["a  b\tc", None, "\x0b x\r\ny "]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
