@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_mart.llm.decontamination import find_leaks
+from review_mart.llm.fill_in_middle import fill_in_middle, restored
 from review_mart.llm.language_model import score_texts
+from review_mart.llm.lexical_search import search
 from review_mart.llm.mixing import mixing_report
 from review_mart.llm.near_duplicates import near_duplicates
 from review_mart.llm.neighbours import nearest_neighbours
+from review_mart.llm.packing import pack_documents
 from review_mart.llm.quality import select_quality
 from review_mart.llm.repeated_passages import remove_repeated_passages
 from review_mart.llm.token_counts import count_tokens
@@ -83,3 +86,20 @@ def document_probability(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example of lines, as digests of the example and of the text rebuilt from it."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored("output", "form"), 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each part of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    return pack_documents(table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

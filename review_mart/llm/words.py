@@ -22,6 +22,8 @@ _WORD = np.ones(256, np.uint8)
 _WORD[list(SPACES)] = 0
 _PIECE = _WORD.copy()
 _PIECE[[b for b in range(33, 127) if not chr(b).isalnum()]] = 2
+#: For ``words_of``: letters and digits of ASCII and all other characters are words, nothing else is.
+TERMS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _ODD_1 = np.uint64(0x9E3779B97F4A7C15)
@@ -76,16 +78,17 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = to
 
 
-def words_of(column: pa.Array, lower: bool = False, pieces: bool = False) -> Words:
+def words_of(column: pa.Array, lower: bool = False, pieces: bool = False, kinds: np.ndarray | None = None) -> Words:
     """Split every text of a column.
 
     ``lower`` folds A-Z.  ``pieces`` also splits between ASCII punctuation and
-    the rest, so ``end.`` gives two words.
+    the rest, so ``end.`` gives two words.  ``kinds`` gives each byte a kind instead:
+    a word is a run of one kind, and kind 0 lies between words.
     """
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
-    kind = (_PIECE if pieces else _WORD)[data]
+    kind = (kinds if kinds is not None else _PIECE if pieces else _WORD)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = kind[1:] != kind[:-1]
     edge[offsets] = True
