@@ -21,8 +21,6 @@ from review_mart.llm.words import Words, inside, runs_of, sliced, words_of
 SEED_WORDS = 3
 #: A seed's chance of turning up at a given place, if words came independently.
 RARE = 1e-8
-#: An item's rarest seeds are used in any case, so that plain wording is found too.
-RAREST = 6
 #: Words of test items held at once; a larger benchmark is searched in several passes.
 ITEM_WORDS = 2_000_000
 #: Passages aligned at once.
@@ -88,16 +86,24 @@ class Items:
     place: np.ndarray
 
 
-def _with_seeds(items: pa.Table, docs: DataFrame) -> Items:
+def _with_seeds(items: pa.Table, docs: DataFrame, least: float) -> Items:
+    """Rare seeds are enough for an item if changed words cannot spoil all of them in a copy that scores ``least``.
+
+    A changed word costs two points and one of the seeds that share no word.  A plainly
+    worded item has too few of those, so all its seeds are used, common ones included.
+    """
     words = _plain(items.column("text").combine_chunks())
     vocabulary, number = np.unique(words.code, return_inverse=True)
     share = np.log(_word_shares(docs, vocabulary))[number]
     at = inside(words, SEED_WORDS)
     chance = sum(share[at + k] for k in range(SEED_WORDS)) if len(at) else np.zeros(0)
-    order = np.lexsort((chance, words.row[at]))
-    item = words.row[at[order]]
-    nth = np.arange(len(order)) - np.searchsorted(item, item)
-    at = at[order[(chance[order] < np.log(RARE)) | (nth < RAREST)]]
+    rare, item = chance < np.log(RARE), words.row[at]
+    apart, end = np.zeros(items.num_rows), 0
+    for start, of in zip(at[rare].tolist(), item[rare].tolist(), strict=True):
+        if start >= end:
+            apart[of] += 1
+            end = start + SEED_WORDS
+    at = at[rare | (apart <= np.diff(words.first) * (1 - least) / 2)[item]]
     code = runs_of(words.code, SEED_WORDS)[at]
     order = np.argsort(code, kind="stable")
     at = at[order]
@@ -162,7 +168,7 @@ def _leaks(column: pa.Array, items: Items, seeds: Lookup, least: float) -> tuple
     return pair // len(length), pair % len(length), top
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Items, Lookup]]:
+def _blocks(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[tuple[Items, Lookup]]:
     """The test items with their seeds, in blocks that fit in memory."""
     texts = benchmark.where("text is not null").select("item_id", "text")
     words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -170,7 +176,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Items, Look
     for k in range(blocks):
         items = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).toArrow()
         if items.num_rows:
-            found = _with_seeds(items, docs)
+            found = _with_seeds(items, docs, least)
             yield found, Lookup(found.code)
 
 
@@ -184,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
     """
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double"
     result = docs.sparkSession.createDataFrame([], kinds)
-    for items, seeds in _blocks(docs, benchmark):
+    for items, seeds in _blocks(docs, benchmark, least):
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items, seeds: Lookup = seeds) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text"):
@@ -197,7 +203,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that contain no test item, as ``find_leaks`` defines it; all columns stay."""
-    for items, seeds in _blocks(docs, benchmark):
+    for items, seeds in _blocks(docs, benchmark, least):
 
         def run(batches: Iterator[pa.RecordBatch], items: Items = items, seeds: Lookup = seeds) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, "text"):

@@ -3,11 +3,13 @@
 Texts are folded first: look-alike letters and digits that stand for letters become
 plain ones.  An Aho-Corasick automaton finds every lexicon word of a folded text in
 one pass.  The weights found, less those inside exception phrases, are set against
-the text's length and turned into a probability.
+the text's length and turned into a probability.  Words and exception phrases are both
+learned from labelled texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,8 +30,6 @@ LOOK_ALIKES = {
 }
 #: Characters without width, which hide a word from a plain search.
 INVISIBLE = (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)
-#: Phrases in which a lexicon word does no harm.
-EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 #: Standard errors between a word's log-odds and its weight, and the least weight of a lexicon word.
 CERTAINTY, LEAST_WEIGHT = 1.64, 2.0
 
@@ -42,8 +42,12 @@ _FOLD = str.maketrans(
 
 
 def fold(text: str | None) -> str:
-    """Lower-cased words with plain letters, each between single or repeated blanks."""
-    return f" {(text or '').replace('$$', ' ').lower().translate(_FOLD)} "
+    """Lower-cased words with plain letters, each between single blanks.
+
+    Up to two dollar signs stand for letters, longer runs for nothing.
+    """
+    words = re.sub(r"\${3,}", " ", text or "").lower().translate(_FOLD).split()
+    return f" {' '.join(words)} " if words else " "
 
 
 @dataclass
@@ -75,7 +79,7 @@ class Lexicon:
             if hits:
                 excused = [(a, b) for a, b, weight in hits if not weight]
                 total = sum(w for a, b, w in hits if w and not any(x <= a and b <= y for x, y in excused))
-                out[k] = total / np.log(len(folded.split()) + np.e)
+                out[k] = total / np.log(folded.count(" ") - 1 + np.e)
         return out
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
@@ -88,12 +92,34 @@ def _first_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch.text, batch.label, strict=True):
             words = fold(text).split()
-            first = dict(zip(reversed(words), reversed(["", *words[:-1]]), strict=True))
+            first = dict(zip(reversed(words), reversed(["", *words][: len(words)]), strict=True))
             (toxic if label else clean).update(first.items())
         uses = list(toxic.keys() | clean.keys())
         yield pd.DataFrame({"word": [w for w, _ in uses], "before": [b for _, b in uses], "toxic": [toxic[u] for u in uses], "clean": [clean[u] for u in uses]})
 
 
+def _exceptions(labelled: DataFrame, lexicon: Lexicon, least: int) -> list[str]:
+    """Phrases of a lexicon word and a neighbour that clean documents use and toxic ones don't.
+
+    The word on the other side must differ between ``least`` uses, so copies of one text
+    don't make an exception.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set()
+            for text, label in zip(batch.text, batch.label, strict=True):
+                words = ["", *fold(text).split(), ""]
+                for k, word in enumerate(words):
+                    if word in lexicon.weights:
+                        found |= {(f"{words[k - 1]} {word}", words[k + 1], label), (f"{word} {words[k + 1]}", words[k - 1], label)}
+            yield pd.DataFrame(found, columns=["phrase", "beside", "label"])
+
+    uses = labelled.select("text", "label").mapInPandas(run, "phrase string, beside string, label int").where("phrase = trim(phrase)")
+    counts = uses.groupBy("phrase").agg(F.max("label").alias("toxic"), F.count_distinct("beside").alias("uses"))
+    return [r.phrase for r in counts.where((F.col("toxic") == 0) & (F.col("uses") >= least)).orderBy("phrase").collect()]
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and base by Newton's method, held back slightly so that separable data converge."""
     rows, at = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
@@ -104,13 +130,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def learn_lexicon(labelled: DataFrame, words: int = 5_000, least: int = 3, exceptions: Sequence[str] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, words: int = 5_000, least: int = 3) -> Lexicon:
     """Learn from (doc_id, text, label) rows the words that mark toxic documents.
 
     A word's weight is the lower bound of its log-odds between toxic and clean documents,
     so that chance finds in a small sample weigh nothing.  Copies of one text would
     make all its words look toxic; therefore documents in which a word first follows the
-    same word count once.
+    same word count once.  The ``words`` heaviest ones are kept.  Labelled texts without a
+    word teach nothing but the share of toxic ones.
     """
     labelled = labelled.cache()
     try:
@@ -125,7 +152,8 @@ def learn_lexicon(labelled: DataFrame, words: int = 5_000, least: int = 3, excep
         bound = odds - CERTAINTY * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
         marked = counts.where(F.col("toxic") > least).withColumn("weight", bound).where(F.col("weight") > LEAST_WEIGHT)
         chosen = marked.orderBy(F.desc("weight"), "word").limit(words).collect()
-        lexicon = Lexicon({r.word: r.weight for r in chosen}, exceptions)
+        lexicon = Lexicon({r.word: r.weight for r in chosen}, ())
+        lexicon.exceptions = _exceptions(labelled, lexicon, least)
 
         def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

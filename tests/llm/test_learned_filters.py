@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from review_mart.llm.decontamination import align, drop_leaks, find_leaks
 from review_mart.llm.quality import select_quality
-from review_mart.llm.toxicity import Lexicon, score_toxicity
+from review_mart.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 from .rows import cluttered, documents, odd_texts, sentence
 
@@ -47,11 +47,31 @@ def test_toxic_texts_of_the_held_out_fold(spark, data_dir):
 
 def test_folded_words_and_exceptions():
     lexicon = Lexicon({"trash": 5.0, "idiot": 5.0}, ("trash can",), slope=2.0, base=-4.0)
-    toxic = ["you TRASH", "tr4sh, you", "іdiot", "id​iot!", "a trash can, you trash"]
-    clean = ["the trash can", "trashy", "", None]
+    lexicon.weights["worthless"] = 5.0
+    toxic = ["you TRASH", "tr4sh, you", "іdiot", "id​iot!", "a trash can, you trash", "worthle$$", "trash$$$"]
+    clean = ["the trash  can", "trashy", "", None, "$$$"]
     assert (lexicon.evidence(toxic) > 0).all() and not lexicon.evidence(clean).any()
 
 
+def test_exception_phrases_are_learned(spark):
+    """Made-up texts in which "scum" marks toxic ones unless a pond stands before it."""
+    r = random.Random(4)
+    toxic = [f"{sentence(r, 12)} scum {sentence(r, 12)}" for _ in range(90)]
+    clean = [f"{sentence(r, 12)} pond scum {sentence(r, 12)}" for _ in range(5)] + [sentence(r, 25) for _ in range(400)]
+    copies = ["one big scum here"] * 5
+    texts = toxic + clean + copies
+    rows = [(i, t, int(i < 90)) for i, t in enumerate(texts)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert set(lexicon.weights) == {"scum"} and lexicon.exceptions == ["pond scum"]
+
+
+def test_labelled_texts_without_words(spark):
+    texts = [None, "", " \t", "...", "$$$", *["vile words"] * 3, *odd_texts()]
+    marks = labels(spark, [(i, 1, i % 2) for i in range(len(texts))])
+    rows = score_toxicity(documents(spark, texts), marks).collect()
+    assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = documents(spark, odd_texts())
     assert score_toxicity(cluttered(docs), labels(spark, [])).where("score < 0.5 and predicted = 0").count() == docs.count()
@@ -86,6 +106,27 @@ def aligned(a, b):
     return score.max()
 
 
+def test_leaks_equal_aligning_every_pair(spark):
+    """Plainly worded items too: the corpus repeats their words, and copies lose their two rarest ones."""
+    r = random.Random(6)
+    items = [sentence(r, 24, 30 if i % 2 else 3_000) for i in range(20)]
+    texts = [sentence(r, 300, 30) for _ in range(30)] + odd_texts()[:7]
+    for i, item in enumerate(items):
+        w = item.split()
+        rarest = sorted(range(24), key=lambda k: (item.count(w[k]), k))[:2]
+        for k in [*rarest, *r.sample(range(24), i % 5)]:
+            w[k] = "other"
+        texts.append(f"{sentence(r, 40, 3_000)} {' '.join(w)} {sentence(r, 40, 3_000)}")
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            score = aligned(item.split(), (text or "").split()) / 24
+            if score >= 0.5:
+                expected[i, j] = score
+    assert len(expected) >= 20 and {(row.doc_id, row.item_id): row.score for row in found.collect()} == expected
+
+
 @pytest.mark.parametrize("letters", [2, 4, 9])
 def test_alignment_equals_the_plain_recurrence(letters):
     draw = np.random.default_rng(letters)
