@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from review_mart.operators import scd2
 from review_mart.schemas import D_CLIENT
 from review_mart.session import read_if_written, release_scratch
+from review_mart.sources import mart_store
 from review_mart.sources.staging import conform
 
 
@@ -116,29 +117,32 @@ def demo_change(spark: SparkSession, root: str, dim: DataFrame, as_of: dt.date,
     return scd2.scd2_history(spark.read.schema(D_CLIENT).parquet(path), picked, "customer_id")
 
 
+def write_changed_customers(spark: SparkSession, path: str, dim: DataFrame, changes: DataFrame, as_of: dt.date) -> str:
+    """Write the customer dimension after a cleaned change batch into a new snapshot folder; gives the table's path.
+
+    Conflicting change rows go to a quarantine folder beside it.
+    """
+    scratch: list[str] = []
+    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
+    conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(f"{path}/d_client")
+    if not conflicts.isEmpty():
+        quarantine = conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")})
+        quarantine.write.mode("overwrite").parquet(f"{path}/_quarantine")
+    release_scratch(spark, scratch)
+    return f"{path}/d_client"
+
+
 def apply_batch_to_mart(spark: SparkSession, mart_root: str, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """Apply one cleaned change batch to the published mart's customer dimension.
 
     The new d_client is written as its own folder and published as a new
     snapshot whose other five tables stay where they are, so the fact is not
     rewritten and existing fact rows keep their customer keys (closed
-    versions keep theirs).  Conflicting change rows go to a quarantine folder
-    beside the snapshot.  Returns the published dimension.
+    versions keep theirs).  Returns the published dimension.
     """
-    from review_mart.sources import mart_store
-
     base = mart_store.current_snapshot(spark, mart_root)
-    paths = mart_store.table_paths(spark, mart_root, base)
-    dim = mart_store.read_table(spark, paths["d_client"], "d_client")
-    scratch: list[str] = []
-    new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
+    dim = mart_store.read_table(spark, mart_store.table_paths(spark, mart_root, base)["d_client"], "d_client")
     sid = mart_store.new_snapshot_id()
-    target = f"{mart_store.snapshot_path(mart_root, sid)}/d_client"
-    conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(target)
-    if not conflicts.isEmpty():
-        conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")}).write.mode(
-            "overwrite"
-        ).parquet(f"{mart_store.snapshot_path(mart_root, sid)}/_quarantine")
+    target = write_changed_customers(spark, mart_store.snapshot_path(mart_root, sid), dim, changes, as_of)
     mart_store.publish(spark, mart_root, sid, {"d_client": target}, "customer_history", as_of, base)
-    release_scratch(spark, scratch)
     return mart_store.read_table(spark, target, "d_client")

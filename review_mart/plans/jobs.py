@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from review_mart.operators import dimensions as dims
 from review_mart.operators import fact as fact_ops
 from review_mart.operators import cause_reports, quality, reports, scd2
-from review_mart.plans import history, refresh, report_pack
+from review_mart.plans import history, monthly, refresh, report_pack
 from review_mart.session import checkpoint_root, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
 from review_mart.sources.staging import read_customer_updates, read_staging, read_table
@@ -167,6 +167,11 @@ def review_fact_append(spark: SparkSession, folder: str, cutoff: dt.datetime = d
     return refresh.review_fact_append(spark, st, root, after, f"reviews-from-{cutoff:%Y%m%d%H%M%S}")
 
 
+def monthly_mart_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load customer changes and reviews month by month; each fact row with the customer as of its load."""
+    return monthly.monthly_mart_load(spark, staging(spark, folder), read_customer_updates(spark, folder), scratch_path(spark, "monthly-mart"), LOAD_DATE)
+
+
 def fact_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Review rows that never reach the fact, by the first reason they drop out."""
     return quality.fact_drop_audit(staging(spark, folder))

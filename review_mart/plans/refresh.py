@@ -22,17 +22,18 @@ from review_mart.sources.mart_store import (
     BATCH_COLUMN,
     Mart,
     clustered,
+    current_snapshot,
+    listed,
     new_snapshot_id,
     publish,
     read_mart,
     read_tables,
     snapshot_path,
-    table_paths,
     write_table,
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import read_if_written, release_scratch, scratch_path
+from review_mart.session import release_scratch, scratch_path
 
 
 class LoadRejected(RuntimeError):
@@ -95,46 +96,32 @@ def mart_full_refresh(spark: SparkSession, st: Staging, root: str, as_of: dt.dat
     return spark.createDataFrame(rows, "table_name string, nb_lignes bigint")
 
 
-def _batch_log(root: str) -> str:
-    return f"{root.rstrip('/')}/_fact_batches"
+def write_fact_batch(spark: SparkSession, st: Staging, mart: Mart, reviews: DataFrame, fact: str, batch_id: str) -> None:
+    """Write the fact rows of ``reviews`` as a load batch of the fact stored at ``fact``, for a later ``publish``.
 
-
-BATCH_LOG = "batch_id string, fact string, applied_at timestamp_ntz"
-
-
-def is_applied(spark: SparkSession, root: str, batch_id: str, fact: str) -> bool:
-    """Whether the batch is in the fact table stored at ``fact``; a full refresh starts a new one."""
-    log = read_if_written(spark, _batch_log(root), BATCH_LOG)
-    return not log.where((F.col("batch_id") == batch_id) & (F.col("fact") == fact)).isEmpty()
+    A restarted batch replaces its own partial output.  New keys start above the largest
+    key of ``mart``'s fact, whose dimensions give the others.
+    """
+    start = int(mart.f_avis.agg(F.max("avis_key")).first()[0] or 0) + 1
+    scratch = [scratch_path(spark, "append-reviews")]
+    reviews.write.parquet(scratch[0])
+    st, mart = for_reviews(st, mart, spark.read.schema(reviews.schema).parquet(scratch[0]))
+    rows = fact_reviews(st, mart, start=start, scratch=scratch).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(fact)
+    release_scratch(spark, scratch)
 
 
 def review_fact_append(spark: SparkSession, st: Staging, root: str, reviews: DataFrame, batch_id: str) -> DataFrame:
-    """Append the fact rows of a batch of reviews to the published mart.
+    """Append the fact rows of a batch of reviews to the published mart; a batch that it has is skipped.
 
-    The dimensions are not rebuilt.  The batch is written as its own
-    ``load_batch`` partition of the fact with dynamic partition overwrite, so
-    a restarted batch replaces its own partial output instead of adding to
-    it, and a batch recorded in the batch log is skipped.  New keys start
-    above the largest key of every other batch.
+    The dimensions are not rebuilt.  The batch is written as its own ``load_batch``
+    partition of the fact and then published.
     """
-    paths = table_paths(spark, root)
-    if not is_applied(spark, root, batch_id, paths["f_avis"]):
-        mart = read_tables(spark, paths, keep_batch=True)
-        others = mart.f_avis.where(F.col(BATCH_COLUMN) != batch_id)
-        start = int(others.agg(F.max("avis_key")).first()[0] or 0) + 1
-        scratch = [scratch_path(spark, "append-reviews")]
-        reviews.write.parquet(scratch[0])
-        st, mart = for_reviews(st, mart, spark.read.schema(reviews.schema).parquet(scratch[0]))
-        rows = fact_reviews(st, mart, start=start, scratch=scratch).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        (
-            clustered(rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(paths["f_avis"])
-        )
-        release_scratch(spark, scratch)
-        spark.createDataFrame(
-            [(batch_id, paths["f_avis"], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            BATCH_LOG,
-        ).coalesce(1).write.mode("append").parquet(_batch_log(root))
+    base = current_snapshot(spark, root)
+    paths, batches = listed(spark, root, base)
+    if batches is None:
+        batches = [r[0] for r in read_mart(spark, root, keep_batch=True).f_avis.select(BATCH_COLUMN).distinct().collect()]
+    if batch_id not in batches:
+        write_fact_batch(spark, st, read_mart(spark, root, snapshot_id=base), reviews, paths["f_avis"], batch_id)
+        publish(spark, root, new_snapshot_id(), {}, "fact_append", base=base, batches=[*batches, batch_id])
     return read_mart(spark, root).f_avis

@@ -4,19 +4,19 @@ An extract is delimited text with a header (quoted fields may hold the
 separator and line breaks) or Parquet.  Every declared column must be
 present.  Values are kept exactly as read; a row goes to quarantine, with its
 table and reason, when its first column is NULL or a value cannot be read as
-the declared type.  Each extract is scanned once: rows are tagged and written
-partitioned by status, and the counts come from the written output.
+the declared type.  Every row is written once.  The counts are taken on the way, and an
+extract is read a second time only if some of its rows don't fit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from review_mart.schemas import STAGING_SCHEMAS
 
-LOADED, QUARANTINED = "loaded", "quarantined"
+COUNTS = "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
 NULL_MARK = "\u0000"
 
 
@@ -80,20 +80,15 @@ def ingest_table(spark: SparkSession, path: str, table: str, out: str, fmt: str)
     """Write one typed staging table and its quarantine; returns the per-table counts row."""
     schema = STAGING_SCHEMAS[table]
     tagged = tag_rows(read_extract(spark, path, schema, fmt, table), schema)
-    target = f"{out.rstrip('/')}/_ingest/{table}"
-    tagged = tagged.withColumn("_status", F.when(F.col("_reason").isNull(), LOADED).otherwise(QUARANTINED))
-    tagged.write.mode("overwrite").partitionBy("_status").parquet(target)
-    written = spark.read.schema(tagged.schema).parquet(target)
-    loaded = written.where(F.col("_status") == LOADED).select(*[f.name for f in schema.fields])
-    loaded.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{table}")
-    written.where(F.col("_status") == QUARANTINED).select(
-        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_row")
-    ).write.mode("overwrite").parquet(f"{out.rstrip('/')}/_quarantine/{table}")
-    return written.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_status") == LOADED).alias("rows_loaded"),
-        F.count_if(F.col("_status") == QUARANTINED).alias("rows_quarantined"),
-    ).select(F.lit(table).alias("table_name"), "*")
+    counts = Observation()
+    seen = tagged.observe(counts, F.count(F.lit(1)).alias("rows"), F.count("_reason").alias("bad"))
+    seen.where("_reason is null").select(*schema.names).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{table}")
+    rows, bad = counts.get["rows"], counts.get["bad"]
+    quarantine = tagged.where("_reason is not null") if bad else spark.createDataFrame([], tagged.schema)
+    quarantine.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_row")).write.mode(
+        "overwrite"
+    ).parquet(f"{out.rstrip('/')}/_quarantine/{table}")
+    return spark.createDataFrame([(table, rows, rows - bad, bad)], COUNTS)
 
 
 def ingest_folder(spark: SparkSession, folder: str, out: str, fmt: str = "parquet") -> DataFrame:
@@ -111,4 +106,4 @@ def ingest_folder(spark: SparkSession, folder: str, out: str, fmt: str = "parque
         }
     )
     rows = [tuple(counts[t]) for t in STAGING_SCHEMAS]
-    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
+    return spark.createDataFrame(rows, COUNTS)

@@ -9,7 +9,9 @@ manifest row is written leaves an unlisted folder that no reader ever opens;
 a rerun writes a fresh snapshot.
 
 The fact table is stored partitioned by ``load_batch`` so that an appended
-batch is one partition that can be rewritten idempotently.
+batch is one partition that can be rewritten idempotently.  The manifest lists the
+batches that readers see, so a batch appears together with the other tables published
+with it, and one that was only partly written never does.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from review_mart.sources.staging import conform
 
 BATCH_COLUMN = "load_batch"
 FULL_LOAD_BATCH = "full"
+MANIFEST = "snapshot_id string, table_name string, path string, kind string, as_of date, published_at timestamp_ntz, batches array<string>"
 
 
 class StaleSnapshot(RuntimeError):
@@ -100,6 +103,7 @@ def publish(
     kind: str,
     as_of: dt.date | None = None,
     base: str | None = None,
+    batches: list[str] | None = None,
 ) -> None:
     """Make a fully written snapshot the one readers see.
 
@@ -108,20 +112,23 @@ def publish(
     history change rewrites only d_client).  The rows are appended in one
     write, committed as a whole.  ``base`` names the snapshot that the new tables were
     derived from; if another one has been published since, nothing is published.
+    ``batches`` are the load batches of the fact that readers see from now on: by default
+    those they saw before, or the full load of a new fact.
     """
     if base and current_snapshot(spark, root) != base:
         raise StaleSnapshot(f"{base} is no longer the current mart; run the change again")
     paths = dict(tables)
     missing = [t for t in REPORT_ORDER if t not in paths]
     if missing:
-        previous = table_paths(spark, root, base)
+        previous, seen = listed(spark, root, base)
         paths.update({t: previous[t] for t in missing})
+        if "f_avis" in missing and batches is None:
+            batches = seen
+    elif batches is None:
+        batches = [FULL_LOAD_BATCH]
     published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(snapshot_id, t, paths[t], kind, as_of, published) for t in REPORT_ORDER]
-    spark.createDataFrame(
-        rows,
-        "snapshot_id string, table_name string, path string, kind string, as_of date, published_at timestamp_ntz",
-    ).coalesce(1).write.mode("append").parquet(_manifest(root))
+    rows = [(snapshot_id, t, paths[t], kind, as_of, published, batches if t == "f_avis" else None) for t in REPORT_ORDER]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(_manifest(root))
 
 
 def _newest() -> Column:
@@ -137,14 +144,22 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
     return row[0]
 
 
-def table_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
-    """table -> folder of a published snapshot (the newest by default); one small job."""
-    manifest = spark.read.parquet(_manifest(root))
+def listed(spark: SparkSession, root: str, snapshot_id: str | None = None) -> tuple[dict[str, str], list[str] | None]:
+    """table -> folder of a published snapshot (the newest by default), and the fact's load batches; one small job.
+
+    Without a list of batches, all of them count.
+    """
+    manifest = spark.read.schema(MANIFEST).parquet(_manifest(root))
     sid = F.lit(snapshot_id) if snapshot_id else manifest.agg(_newest()).scalar()
-    rows = manifest.where(F.col("snapshot_id") == sid).select("table_name", "path").collect()
+    rows = manifest.where(F.col("snapshot_id") == sid).select("table_name", "path", "batches").collect()
     if not rows:
         raise FileNotFoundError(f"no published mart under {root}")
-    return {r["table_name"]: r["path"] for r in rows}
+    return {r["table_name"]: r["path"] for r in rows}, next((r["batches"] for r in rows if r["table_name"] == "f_avis"), None)
+
+
+def table_paths(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, str]:
+    """table -> folder of a published snapshot (the newest by default)."""
+    return listed(spark, root, snapshot_id)[0]
 
 
 def stored_schema(name: str) -> StructType:
@@ -165,6 +180,9 @@ def read_tables(spark: SparkSession, paths: dict[str, str], keep_batch: bool = F
     return Mart(**{name: read_table(spark, paths[name], name, keep_batch) for name in REPORT_ORDER if name in paths})
 
 
-def read_mart(spark: SparkSession, root: str, keep_batch: bool = False) -> Mart:
-    """The newest published mart under ``root``."""
-    return read_tables(spark, table_paths(spark, root), keep_batch)
+def read_mart(spark: SparkSession, root: str, keep_batch: bool = False, snapshot_id: str | None = None) -> Mart:
+    """The newest published mart under ``root``, or the given snapshot of it."""
+    paths, batches = listed(spark, root, snapshot_id)
+    mart = read_tables(spark, paths, keep_batch=True)
+    fact = mart.f_avis if batches is None else mart.f_avis.where(F.col(BATCH_COLUMN).isin(batches))
+    return mart.replace(f_avis=fact if keep_batch else fact.drop(BATCH_COLUMN))
