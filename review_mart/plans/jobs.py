@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from review_mart.operators import dimensions as dims
 from review_mart.operators import fact as fact_ops
-from review_mart.operators import cause_reports, quality, reports, scd2
-from review_mart.plans import history, monthly, refresh, report_pack
+from review_mart.operators import baskets, cause_reports, delivery_times, quality, reports, scd2
+from review_mart.plans import history, monthly, period_summaries, refresh, report_pack
 from review_mart.session import checkpoint_root, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
 from review_mart.sources.staging import read_customer_updates, read_staging, read_table
@@ -545,3 +545,33 @@ def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def customer_history_changes_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per change batch and state: customers who moved in, moved out or changed city."""
     return cause_reports.customer_history_changes_by_state(_replayed(spark, folder))
+
+
+def delivery_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state: the share of orders still undelivered after each number of days."""
+    st = staging(spark, folder)
+    return delivery_times.delivery_time_curve(st.stg_orders, st.stg_customers)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that several orders hold together, how far beyond chance, and their scores."""
+    return baskets.products_bought_together(stored_mart(spark, folder))
+
+
+def seller_score_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady review scores per seller (10+ reviews), cut where the scores shifted."""
+    from review_mart.operators import score_shifts
+
+    return score_shifts.seller_score_shifts(stored_mart(spark, folder))
+
+
+def satisfaction_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score of every seller, category, region and delivery status, freed of the other three."""
+    from review_mart.operators import score_factors
+
+    return score_factors.satisfaction_factors(stored_mart(spark, folder))
+
+
+def satisfaction_for_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, mean score and distinct reviews of every span of months, from stored monthly summaries."""
+    return period_summaries.satisfaction_for_any_period(period_summaries.extend_summaries(spark, mart_root(spark, folder)))
