@@ -163,11 +163,13 @@ def customer_history_changes_by_state(d_client: DataFrame) -> DataFrame:
     """Per batch date and state: customers who moved in, moved out or changed city within the state.
 
     A batch closes a customer's old versions and opens the new one on the same date.
-    Customers seen for the first time have no old version and don't count.
+    Customers seen for the first time have no old version and don't count.  A version
+    that was closed on the day it began is never the new one.
     """
+    lasting = d_client.where("date_fin is null or date_fin > date_debut")
     versions = [
-        d_client.where(F.col(date).isNotNull()).select(F.col(date).alias("batch_date"), "customer_id", "customer_state", F.lit(old).alias("old"))
-        for date, old in (("date_fin", True), ("date_debut", False))
+        df.where(F.col(date).isNotNull()).select(F.col(date).alias("batch_date"), "customer_id", "customer_state", F.lit(old).alias("old"))
+        for df, date, old in ((d_client, "date_fin", True), (lasting, "date_debut", False))
     ]
     customer = Window.partitionBy("batch_date", "customer_id")
     changed = versions[0].unionByName(versions[1]).withColumn("both", F.bool_or("old").over(customer) & ~F.bool_and("old").over(customer))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from review_mart.operators import dimensions as dims
 from review_mart.operators import fact as fact_ops
-from review_mart.operators import baskets, cause_reports, delivery_times, quality, reports, scd2
-from review_mart.plans import history, monthly, period_summaries, refresh, report_pack
+from review_mart.operators import baskets, cause_reports, delivery_times, nearby_sellers, quality, reports, scd2
+from review_mart.plans import history, monthly, order_corrections, period_summaries, refresh, report_pack
 from review_mart.session import checkpoint_root, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
 from review_mart.sources.staging import read_customer_updates, read_staging, read_table
@@ -575,3 +575,29 @@ def satisfaction_factors(spark: SparkSession, folder: str) -> DataFrame:
 def satisfaction_for_any_period(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, mean score and distinct reviews of every span of months, from stored monthly summaries."""
     return period_summaries.satisfaction_for_any_period(period_summaries.extend_summaries(spark, mart_root(spark, folder)))
+
+
+def late_order_corrections(spark: SparkSession, folder: str, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
+    """Correct a mart loaded with the orders known at 2018-07-01 once the full order extract arrives."""
+    st, root = staging(spark, folder), scratch_path(spark, "mart-corrections")
+    refresh.mart_full_refresh(spark, order_corrections.orders_known_at(st, cutoff), root, LOAD_DATE)
+    fact = order_corrections.correct_orders(spark, root, st).select("review_id", "order_id", "review_score", "delivery_delay_days", "commande_key")
+    orders = read_mart(spark, root).d_commande.select("commande_key", "order_status", "delivered_date")
+    return fact.join(orders, "commande_key").drop("commande_key")
+
+
+def nearest_better_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer area and category: the three nearest sellers rated better than what the area gets."""
+    places = read_table(spark, folder, "stg_geolocation")
+    return nearby_sellers.nearest_better_sellers(staging(spark, folder), stored_mart(spark, folder), places)
+
+
+def overdue_review_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders without a review two weeks later, followed on the streams of orders and reviews."""
+    from review_mart.streaming import overdue, reviews as streams
+
+    orders, reviews = (
+        streams.review_stream(spark, f"{folder.rstrip('/')}/{{{table}.parquet}}", folder, FILES_PER_BATCH, table) for table in ("stg_orders", "stg_reviews")
+    )
+    out = scratch_path(spark, "overdue-reviews")
+    return overdue.follow_overdue_reviews(spark, orders, reviews, out, f"{out}_checkpoint")

@@ -73,14 +73,13 @@ def clustered(fact: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one mart table with its declared schema (the schema is enforced)."""
-    typed = conform(df, MART_SCHEMAS[name], name)
     if name == "f_avis":
-        batch = df[BATCH_COLUMN] if BATCH_COLUMN in df.columns else F.lit(FULL_LOAD_BATCH)
-        clustered(typed.withColumn(BATCH_COLUMN, batch)).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(
-            f"{path}/{name}"
-        )
+        if BATCH_COLUMN not in df.columns:
+            df = df.withColumn(BATCH_COLUMN, F.lit(FULL_LOAD_BATCH))
+        typed = conform(df, stored_schema(name), name)
+        clustered(typed).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{name}")
     else:
-        typed.write.mode("overwrite").parquet(f"{path}/{name}")
+        conform(df, MART_SCHEMAS[name], name).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
 def write_snapshot(mart: Mart, root: str, snapshot_id: str, tables=REPORT_ORDER) -> dict[str, str]:

@@ -36,9 +36,11 @@ EPOCH_COLUMN = "stream_batch"
 KEY_LOG = "epoch long, max_key long"
 
 
-def review_stream(spark: SparkSession, path: str, base_path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Staging reviews read as a stream of Parquet files, in file order."""
-    reader = spark.readStream.schema(STAGING_SCHEMAS["stg_reviews"])
+def review_stream(
+    spark: SparkSession, path: str, base_path: str | None = None, files_per_trigger: int | None = None, table: str = "stg_reviews"
+) -> DataFrame:
+    """Staging reviews, or another staging table, read as a stream of Parquet files in file order."""
+    reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if base_path:
         reader = reader.option("basePath", base_path)
     if files_per_trigger:
@@ -175,5 +177,7 @@ def run_running_aggregate(spark: SparkSession, aggregate: DataFrame, out: str, c
         .start()
     )
     query.awaitTermination()
-    latest = spark.read.parquet(f"{out.rstrip('/')}_epochs").agg(F.max("epoch")).first()[0]
+    latest = read_if_written(spark, f"{out.rstrip('/')}_epochs", "epoch long").agg(F.max("epoch")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], aggregate.schema)
     return spark.read.parquet(f"{out.rstrip('/')}/epoch={latest}").drop("_epoch")
