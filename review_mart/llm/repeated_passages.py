@@ -48,8 +48,11 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _place(anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Part and bit of an anchor in the filter."""
-    return (anchor >> np.uint64(56)).astype(np.int64) % PARTS, (anchor >> np.uint64(20) & np.uint64((1 << PART_BITS) - 1)).astype(np.int64)
+    """Part and bit of an anchor in the filter.
+
+    Anchors are minima, so their highest bits are mostly zeros; the lower ones are even.
+    """
+    return (anchor >> np.uint64(20 + PART_BITS)).astype(np.int64) % PARTS, (anchor >> np.uint64(20) & np.uint64((1 << PART_BITS) - 1)).astype(np.int64)
 
 
 def _shared_anchors(docs: DataFrame, window: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,18 +77,27 @@ def _shared_anchors(docs: DataFrame, window: int, most: int) -> tuple[np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packed, pa.binary())], ["part", "bits"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        """Count one part after the other; rows come sorted by part."""
+        part, owners, passages = None, np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+        def packed() -> pa.RecordBatch:
+            bits = [pa.array([np.packbits(x).tobytes()], pa.binary()) for x in (owners > 1, passages > most)]
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *bits], ["part", "shared", "crowded"])
+
         for batch in batches:
-            for part, bits in zip(batch.column("part").to_pylist(), batch.column("bits"), strict=True):
-                owners, passages = seen.setdefault(part, (np.zeros(1 << PART_BITS, np.int32), np.zeros(1 << PART_BITS, np.int32)))
+            for of, bits in zip(batch.column("part").to_pylist(), batch.column("bits"), strict=True):
+                if of != part:
+                    if part is not None:
+                        yield packed()
+                    part, owners, passages = of, np.zeros(1 << PART_BITS, np.int32), np.zeros(1 << PART_BITS, np.int32)
                 new = np.frombuffer(bits.as_buffer(), np.uint32)
                 np.add.at(owners, new[new >> 31 == 0], 1)
                 np.add.at(passages, new & (1 << PART_BITS) - 1, 1)
-        packed = [[np.packbits(x).tobytes() for x in found] for found in ((n > 1 for n, _ in seen.values()), (n > most for _, n in seen.values()))]
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), *(pa.array(x, pa.binary()) for x in packed)], ["part", "shared", "crowded"])
+        if part is not None:
+            yield packed()
 
     shared, crowded = (np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8) for _ in range(2))
-    found = docs.select("text").mapInArrow(gather, "part long, bits binary").repartition("part")
+    found = docs.select("text").mapInArrow(gather, "part long, bits binary").repartition("part").sortWithinPartitions("part")
     for row in found.mapInArrow(merge, "part long, shared binary, crowded binary").toLocalIterator():
         shared[row.part], crowded[row.part] = np.frombuffer(row.shared, np.uint8), np.frombuffer(row.crowded, np.uint8)
     return shared, shared & crowded
