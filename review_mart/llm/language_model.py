@@ -1,10 +1,14 @@
 """Scoring texts with a log-bilinear language model over words.
 
-Every word that tasks can hold has vectors of its own: two for the places before the word
-to predict, and the words are the leaves of a binary tree whose inner nodes have one each.
-The probability of a word after two others is the product of the turns on its way down the
-tree, each a bilinear form of the vectors, so it is normalised without a sum over all words.
-A word too rare for the tree is predicted as one of its class, the rare words with such an
+Every word that tasks can hold has three vectors: two for the places before the word to
+predict, and one as the word that follows.  Words lie in groups of groups, which have vectors too.
+Training is noise-contrastive: at each level, the vectors learn to tell the word or
+group that does follow from a few drawn by their counts.  All tokens of a step share that noise, so
+a step is a handful of matrix products.  The probability of a word is that of its upper
+group, of the group within it, and of the word within that, each normalised over its few
+neighbours, again by matrix products.
+
+A word too rare for vectors of its own is predicted as one of its class, the rare words with such an
 ending, and within the class from its count.  Tasks train copies of the vectors on their
 share of the texts, and the copies are averaged.
 """
@@ -31,11 +35,11 @@ EXTRA = 0.1
 COMMON_WORDS = 500_000
 COUNTED_WORDS = 4_000_000
 #: Numbers in a vector, and the most tokens that change the vectors together.
-SIZE, STEP_TOKENS = 16, 8_192
-#: Levels of the tree that all tokens pass at once, and the size of a training step.
-UPPER_LEVELS, RATE = 6, 0.2
-#: Tokens that a task shuffles and learns from at once, those that a small corpus is repeated to, and how often at most.
-HELD_TOKENS, LEAST_TOKENS, MOST_SWEEPS = 1_000_000, 2_000_000, 20
+SIZE, STEP_TOKENS = 16, 16_384
+#: Levels of words and groups, noise drawn for a level and step, and the size of a training step.
+LEVELS, NOISE, RATE = 3, 32, 0.1
+#: Tokens that a task shuffles and learns from at once, and the most that one task learns from.
+HELD_TOKENS, TASK_TOKENS = 1_000_000, 30_000_000
 #: Vectors sent as one row when copies are averaged.
 BLOCK = 8_192
 
@@ -87,7 +91,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The leaves of the tree: 0 is the end of a text, which also stands before its first word.
+    """What can be predicted, as leaves: 0 is the end of a text, which also stands before its first word.
 
     ``code`` are the common words in order, ``leaf`` theirs, ``rest`` the leaf of each class
     of rarer words, and ``weight`` says how often each leaf occurs.
@@ -102,7 +106,7 @@ class Vocabulary:
     def of(cls, code: np.ndarray, kind: np.ndarray, n: np.ndarray, rest: np.ndarray, ends: int) -> Vocabulary:
         """From the common words' codes, classes and counts, and how often each class has rarer ones.
 
-        Words of one class lie side by side, so the upper turns of the tree choose a class.
+        Words of one class lie side by side, so groups are mostly words with one ending.
         """
         kinds = np.concatenate([np.arange(CLASSES), kind])
         order = np.lexsort((-np.concatenate([np.full(CLASSES, np.inf), n]), kinds))
@@ -119,153 +123,121 @@ class Vocabulary:
         return np.where(own, self.leaf[at], self.rest[_classes(words)]), own
 
 
-def _sums(rows: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The sum of each run of ``size`` rows, adding neighbours until one row of each run is left."""
-    rows, size = np.concatenate([rows, np.zeros((1, rows.shape[1]), rows.dtype)]), np.append(size, 1)
-    while size.max() > 1:
-        half = (size + 1) // 2
-        first = np.repeat(np.cumsum(size) - size - 2 * (np.cumsum(half) - half), half) + 2 * np.arange(half.sum())
-        second = first + 1
-        second[(np.cumsum(half) - 1)[size % 2 == 1]] = len(rows) - 1
-        rows = rows.take(first, 0) + rows.take(second, 0)
-        size = half
-    return rows[:-1]
+def _sums(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows, from where the runs start."""
+    total = np.concatenate([np.zeros((1, rows.shape[1]), rows.dtype), np.cumsum(rows, 0)])
+    return np.diff(total.take(np.append(start, len(rows)), 0), axis=0)
 
 
 @dataclass
 class LogBilinear:
-    """Inner node ``k`` of the tree parts the leaves before ``k`` from ``k`` on.
+    """Vectors of the leaf before last, of the last leaf, and of the nodes of each level, in rows one after the other.
 
-    ``child`` are the nodes left and right below each node, 0 for a leaf, and ``bias`` makes
-    the turns follow the leaves' weights where the vectors say nothing.  ``vectors`` are those
-    of the leaf before last, of the last leaf and of the nodes.  All tokens pass the ``upper``
-    nodes at once: ``way`` has the turns (-1 left, 1 right, 0 not passed) to each node or leaf
-    below them, ``part`` says which of those a leaf is under, and ``below`` the node there.
+    ``fan`` neighbouring leaves are a group, and so are ``fan`` neighbouring groups.  ``share``
+    has each node's share of all tokens by level, from the leaves up, ``until`` the sums of
+    the shares, and ``first`` each level's first row.  With all vectors at zero, leaves follow their shares.
     """
 
-    child: np.ndarray
-    bias: np.ndarray
     vectors: np.ndarray
-    upper: np.ndarray
-    way: np.ndarray
-    part: np.ndarray
-    below: np.ndarray
+    share: list[np.ndarray]
+    until: list[np.ndarray]
+    first: list[int]
+    fan: int
 
     @classmethod
     def untrained(cls, weight: np.ndarray, size: int = SIZE, seed: int = 3) -> LogBilinear:
-        n, total = len(weight), np.concatenate([[0], np.cumsum(weight, dtype=float)])
-        child, bias = np.zeros((2, n), np.int32), np.zeros(n, np.float32)
-        low, high, level, upper = np.array([0]), np.array([n]), 0, []
-        above = np.zeros((2, 1), np.int64)
-        while len(low):
-            inner = high - low > 1
-            low, high, above = low[inner], high[inner], above[:, inner]
-            half = (total[low] + total[high]) / 2
-            node = np.searchsorted(total, half)
-            node = np.clip(node - (total[node] - half > half - total[node - 1]), low + 1, high - 1)
-            bias[node] = np.log((total[high] - total[node]) / (total[node] - total[low]))
-            # Node 0 does not exist; its right child is the root.
-            child[above[0], above[1]] = node
-            if level < UPPER_LEVELS:
-                upper.append(np.stack([low, node, high]))
-            low, high, level = np.append(low, node), np.append(node, high), level + 1
-            above = np.stack([np.repeat([0, 1], len(node)), np.tile(node, 2)])
-        low, node, high = np.concatenate(upper, 1)
-        edge = np.append(0, np.sort(node))
-        way = np.where(edge[:, None] >= node, 1, -1) * ((edge[:, None] >= low) & (edge[:, None] < high))
-        part = np.searchsorted(edge, np.arange(n), "right") - 1
-        below = np.full(n, child[0, 0])
-        for _ in range(UPPER_LEVELS):
-            below = np.where(below > 0, child[(np.arange(n) >= below).astype(np.int8), below], 0)
-        vectors = np.zeros((3, n, size), np.float32)
-        vectors[:2] = np.random.default_rng(seed).normal(0, 0.1, (2, n, size))
-        return cls(child, bias, vectors, node, way.astype(np.float32), part, below)
+        leaves = len(weight)
+        fan = max(2, int(np.ceil(leaves ** (1 / LEVELS))))
+        share = [weight / weight.sum()]
+        for _ in range(LEVELS - 1):
+            share.append(np.add.reduceat(share[-1], np.arange(0, len(share[-1]), fan)))
+        first = np.cumsum([2 * leaves, *(len(x) for x in share)])
+        vectors = np.zeros((first[-1], size), np.float32)
+        vectors[: 2 * leaves] = np.random.default_rng(seed).normal(0, 0.1, (2 * leaves, size))
+        return cls(vectors, [x.astype(np.float32) for x in share], [np.cumsum(x) for x in share], first[:-1].tolist(), fan)
 
     def _context(self, triples: np.ndarray) -> np.ndarray:
-        return self.vectors[0].take(triples[0], 0) + self.vectors[1].take(triples[1], 0)
-
-    def _upper_turns(self, leaf: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The upper nodes' vectors, the tokens' turns there, and how strongly the contexts speak for them."""
-        vector, turn = self.vectors[2][self.upper], self.way.take(self.part[leaf], 0)
-        return vector, turn, np.clip((context @ vector.T + self.bias[self.upper]) * turn, -80, 80)
-
-    def _lower_turns(self, leaf: np.ndarray, context: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The same for the nodes below, level by level, with the tokens that pass one, their contexts and nodes."""
-        at, node = np.arange(len(context)), self.below[leaf]
-        while True:
-            on = np.flatnonzero(node)
-            if not len(on):
-                return
-            if len(on) < len(at):
-                at, leaf, node, context = at[on], leaf[on], node[on], context.take(on, 0)
-            right, vector = leaf >= node, self.vectors[2].take(node, 0)
-            turn = np.where(right, np.float32(1), np.float32(-1))
-            yield at, context, node, vector, turn, np.clip((np.einsum("ij,ij->i", context, vector) + self.bias[node]) * turn, -80, 80)
-            node = self.child[right.astype(np.int8), node]
+        return self.vectors.take(triples[0], 0) + self.vectors.take(triples[1] + len(self.share[0]), 0)
 
     def log10_probabilities(self, triples: np.ndarray) -> np.ndarray:
         """Of the last leaf of each triple after the two before it."""
-        out = np.zeros(triples.shape[1])
-        for start in range(0, len(out), STEP_TOKENS):
-            some = triples[:, start : start + STEP_TOKENS]
-            context = self._context(some)
-            _, turn, score = self._upper_turns(some[2], context)
-            out[start : start + STEP_TOKENS] = -(np.log(1 + np.exp(-score)) * np.abs(turn)).sum(1)
-            for at, _, _, _, _, score in self._lower_turns(some[2], context):
-                out[start + at] -= np.log(1 + np.exp(-score))
-        return out / np.log(10)
-
-    def learn(self, triples: np.ndarray, squares: np.ndarray, times: np.ndarray, rate: float = RATE) -> None:
-        """One step of gradient ascent; ``squares`` and ``times`` sum up each vector's changes."""
-
-        def change(kind: int, which: np.ndarray, slope: np.ndarray, n: np.ndarray | int) -> None:
-            square = squares[kind][which] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-            squares[kind][which] = square
-            times[kind][which] += n
-            slope *= (rate / np.sqrt(square + 1e-8))[:, None]
-            self.vectors[kind][which] = self.vectors[kind].take(which, 0) + slope
-
-        def change_sorted(kind: int, which: np.ndarray, slopes: np.ndarray) -> None:
-            start = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
-            size = np.diff(np.append(start, len(which)))
-            change(kind, which[start], _sums(slopes, size), size)
-
-        # In the order of leaves, tokens that pass a node lie side by side.
-        triples = triples[:, np.argsort(triples[2])]
-        context = self._context(triples)
-        vector, turn, score = self._upper_turns(triples[2], context)
-        error = turn / (1 + np.exp(score))
-        slopes = error @ vector
-        change(2, self.upper, error.T @ context, len(context))
-        for at, seen, node, vector, turn, score in self._lower_turns(triples[2], context):
-            error = (turn / (1 + np.exp(score)))[:, None]
-            slopes[at] += error * vector
-            change_sorted(2, node, error * seen)
+        order = np.argsort(triples[2])
+        triples = triples.take(order, 1)
+        context, out = self._context(triples), np.zeros(len(order))
+        one = np.ones((self.fan, 1), np.float32)
+        for level, share in enumerate(self.share):
+            node = triples[2] // self.fan**level
+            group, place = np.divmod(node, self.fan)
+            # Tokens whose node is in one group are scored together, a bounded number at once.
+            edge = np.union1d(np.flatnonzero(np.diff(group)) + 1, np.append(np.arange(0, len(node), STEP_TOKENS), len(node))).tolist()
+            own, all_ = np.empty(len(node), np.float32), np.empty((len(node), 1), np.float32)
+            each = np.arange(STEP_TOKENS)
+            for start, end in zip(edge[:-1], edge[1:], strict=True):
+                low = int(group[start]) * self.fan
+                vector = self.vectors[self.first[level] + low : self.first[level] + min(low + self.fan, len(share))]
+                chance = context[start:end] @ vector.T
+                np.exp(np.clip(chance, -40, 40, out=chance), out=chance)
+                chance *= share[low : low + self.fan]
+                own[start:end] = chance[each[: end - start], place[start:end]]
+                np.matmul(chance, one[: len(vector)], out=all_[start:end])
+            out += np.log10(own / all_[:, 0])
+        result = np.empty(len(order))
+        result[order] = out
+        return result
+
+    def learn(self, triples: np.ndarray, squares: np.ndarray, times: np.ndarray, random: np.random.Generator, rate: float = RATE) -> None:
+        """One step of noise-contrastive estimation; ``squares`` and ``times`` sum up each vector's changes."""
+
+        def change(row: np.ndarray, slope: np.ndarray, n: np.ndarray | int) -> None:
+            square = squares[row] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            squares[row] = square
+            times[row] += n
+            self.vectors[row] = self.vectors.take(row, 0) + slope * (rate / np.sqrt(square + 1e-8))[:, None]
+
+        def change_sorted(row: np.ndarray, slopes: np.ndarray) -> None:
+            start = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+            size = np.diff(np.append(start, len(row)))
+            change(row[start], _sums(slopes, start), size)
+
+        # In the order of leaves, tokens with one node lie side by side at every level.
+        triples = triples.take(np.argsort(triples[2]), 1)
+        context, even = self._context(triples), np.float32(np.log(NOISE))
+        slopes = np.zeros_like(context)
+        with np.errstate(over="ignore"):  # an infinite exponential makes an error of zero
+            for level, until in enumerate(self.until):
+                node = triples[2] // self.fan**level + self.first[level]
+                noise, drawn = np.unique(np.searchsorted(until, random.random(NOISE) * until[-1]), return_counts=True)
+                noise += self.first[level]
+                vector, against = self.vectors.take(node, 0), self.vectors.take(noise, 0)
+                # Shares cancel out: nodes and noise are both expected at their share.
+                missed = (1 / (1 + np.exp(np.einsum("ij,ij->i", context, vector) - even)))[:, None]
+                taken = drawn.astype(np.float32) / (1 + np.exp(even - context @ against.T))
+                slopes += missed * vector - taken @ against
+                change_sorted(node, missed * context)
+                change(noise, -(taken.T @ context), drawn)
         for place in (0, 1):
             order = np.argsort(triples[place])
-            change_sorted(place, triples[place][order], slopes.take(order, 0))
+            change_sorted(triples[place][order] + place * len(self.share[0]), slopes.take(order, 0))
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """Every task trains a copy on its share of all texts; a vector counts as often as a copy has changed it."""
     context, tokens = docs.sparkSession.sparkContext, int(vocabulary.weight.sum())
     shared = context.broadcast(vocabulary)
-    sweeps = min(MOST_SWEEPS, max(1, LEAST_TOKENS // tokens))
     step = min(STEP_TOKENS, max(256, tokens // 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, random = shared.value, np.random.default_rng(1)
         model = LogBilinear.untrained(known.weight)
-        squares, times = (np.zeros(model.vectors.shape[:2], np.float32) for _ in range(2))
+        squares, times = (np.zeros(len(model.vectors), np.float32) for _ in range(2))
         held: list[np.ndarray] = []
 
         def learn() -> None:
             triples = np.concatenate(held, 1)
             held.clear()
-            for _ in range(sweeps):
-                order = random.permutation(triples.shape[1])
-                for start in range(0, len(order), step):
-                    model.learn(triples.take(order[start : start + step], 1), squares, times)
+            order = random.permutation(triples.shape[1])
+            for start in range(0, len(order), step):
+                model.learn(triples.take(order[start : start + step], 1), squares, times, random)
 
         for batch in sliced(batches, "text"):
             words = words_of(batch.column("text"), lower=True)
@@ -274,11 +246,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 learn()
         if held:
             learn()
-        flat, weight = model.vectors.reshape(-1, SIZE), times.reshape(-1, 1)
-        for start in range(0, len(flat), BLOCK):
-            n = weight[start : start + BLOCK]
+        for start in range(0, len(times), BLOCK):
+            n = times[start : start + BLOCK, None]
             if n.any():
-                yield _block(start, flat[start : start + BLOCK], n)
+                yield _block(start, model.vectors[start : start + BLOCK], n)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, list[np.ndarray]] = {}
@@ -291,12 +262,12 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
             yield _block(start, vectors / np.maximum(times, 1), times)
 
     model = LogBilinear.untrained(vocabulary.weight)
-    flat, schema = model.vectors.reshape(-1, SIZE), "start long, vectors binary, times binary"
-    tasks = max(1, min(context.defaultParallelism, tokens // HELD_TOKENS))
+    schema = "start long, vectors binary, times binary"
+    tasks = max(1, min(context.defaultParallelism, tokens // HELD_TOKENS), tokens // TASK_TOKENS)
     copies = docs.select("text").coalesce(tasks).mapInArrow(run, schema)
     for row in copies.repartition("start").mapInArrow(merge, schema).toLocalIterator():
         changed = np.flatnonzero(np.frombuffer(row.times, np.float32))
-        flat[row.start + changed] = np.frombuffer(row.vectors, np.float16).reshape(-1, SIZE)[changed]
+        model.vectors[row.start + changed] = np.frombuffer(row.vectors, np.float16).reshape(-1, SIZE)[changed]
     return model
 
 

@@ -171,8 +171,9 @@ def test_base_score_and_counts(spark):
         assert np.isfinite(r.score) and r.score < 0
 
 
-def test_model_beats_word_counts_on_unseen_texts(spark, data_dir):
-    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_model_beats_word_counts_on_unseen_texts(spark, data_dir, folder):
+    docs = spark.read.parquet(os.path.join(data_dir, folder, "documents.parquet"))
     held = score_texts(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
 
@@ -180,9 +181,9 @@ def test_model_beats_word_counts_on_unseen_texts(spark, data_dir):
 def test_model_probabilities_sum_to_one():
     draw = np.random.default_rng(2)
     model = LogBilinear.untrained(draw.integers(1, 50, 300) ** 2, size=4)
-    squares, times = np.zeros((3, 300), np.float32), np.zeros((3, 300), np.float32)
+    squares, times = (np.zeros(len(model.vectors), np.float32) for _ in range(2))
     for _ in range(20):
-        model.learn(draw.integers(0, 300, (3, 500)), squares, times)
+        model.learn(draw.integers(0, 300, (3, 500)), squares, times, draw)
     for before, last in draw.integers(0, 300, (8, 2)):
         after = model.log10_probabilities(np.stack([np.full(300, before), np.full(300, last), np.arange(300)]))
         assert np.allclose((10**after).sum(), 1)
