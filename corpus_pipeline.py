@@ -29,9 +29,11 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has; ``n_chars`` follows the text."""
+    """Cut passages that an earlier document has; ``n_chars``, where there is one, follows the text."""
     cut = remove_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
