@@ -60,7 +60,13 @@ def expected_alerts(orders, reviews, days=14):
 def test_alerts_follow_both_streams_in_any_order(spark, tmp_path):
     """Made-up orders and reviews arrive in random order; after every restart the alerts equal those of all rows so far."""
     r = random.Random(2)
-    day = lambda a, b: dt.date(2020, 1, 1) + dt.timedelta(r.randrange(a, b))
+
+    def day(a, b):
+        return dt.date(2020, 1, 1) + dt.timedelta(r.randrange(a, b))
+
+    def at(date):
+        return date and dt.datetime.combine(date, dt.time(13))
+
     orders = [(f"o{r.randrange(60)}", f"c{r.randrange(2)}", r.choice([None, day(0, 120), day(0, 120)])) for _ in range(120)]
     reviews = [(f"o{r.randrange(80)}", day(0, 150)) for _ in range(60)]
     r.shuffle(reviews)
@@ -68,7 +74,6 @@ def test_alerts_follow_both_streams_in_any_order(spark, tmp_path):
     seen = 0
     for part in range(3):
         now = (orders[part * 40 : part * 40 + 40], reviews[part * 20 : part * 20 + 20])
-        at = lambda d: d and dt.datetime.combine(d, dt.time(13))
         staging_frame(spark, "stg_orders", [(o, c, "delivered", None, None, None, at(d)) for o, c, d in now[0]]).repartition(2).write.mode("append").parquet(inbox["stg_orders"])
         staging_frame(spark, "stg_reviews", [("r", o, 3, None, None, at(d)) for o, d in now[1]]).repartition(2).write.mode("append").parquet(inbox["stg_reviews"])
         streams = [review_stream(spark, inbox[t], files_per_trigger=1, table=t) for t in inbox]
