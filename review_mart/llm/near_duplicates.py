@@ -11,6 +11,7 @@ and most pairs that meet fail the chain before their full distance is taken.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from review_mart.llm.words import sliced
 
 #: Shingles summed at once: their bit counts fit lanes of 16 bits.
 LANE = 1 << 15
+#: Fingerprints that meet and are still compared with each other; larger groups are split.
+CROWD = 5_000
 
 
 def _majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -88,23 +91,37 @@ def _meeting_places(distance: int) -> list[tuple[int, int]]:
     return out
 
 
-def _linked(place: np.ndarray, value: np.ndarray, print_: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between fingerprints that meet, enough to connect all that are close.
+def _further(mask: int, print_: np.ndarray, distance: int) -> np.ndarray:
+    """Masks that each add a share of the free bits to ``mask``, one share more than bits may differ.
 
-    Rows are sorted by (place, value).  ``root`` holds what is connected already, so
-    that a group of many close fingerprints gives about one link each.
+    Close fingerprints agree on a share.  Bits are dealt out in the order of how evenly
+    they divide the fingerprints, so that every share splits the group.
+    """
+    free = np.array([k for k in range(64) if not mask >> k & 1], np.uint64)
+    uneven = np.abs((print_[:, None] >> free & np.uint64(1)).mean(0) - 0.5)
+    free = free[np.argsort(uneven, kind="stable")]
+    shares = [sum(1 << int(k) for k in free[n :: distance + 1]) for n in range(distance + 1)]
+    return np.array([mask | share for share in shares], np.uint64)
+
+
+def _linked(group: np.ndarray, segment: np.ndarray, print_: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints of one group, enough to connect all that are close.
+
+    Rows are sorted by ``group``, which counts from 0.  ``root`` holds what is connected
+    already, so that many close fingerprints give about one link each, and a group that is
+    connected as a whole is left.
     """
     parts = _segments(distance)
     chains = np.zeros((len(parts), len(parts)), np.uint64)
     for k in range(len(parts)):
         for n in range(len(parts)):
             chains[k, n] = sum(_bits(*parts[(k + i) % len(parts)]) for i in range(n + 1))
-    segment = np.array([k for k, _ in _meeting_places(distance)])[place]
-    root, at, step, links = np.arange(len(place)), np.arange(len(place)), 0, []
+    first = np.flatnonzero(np.diff(group, prepend=-1))
+    root, at, step, links = np.arange(len(group)), np.arange(len(group)), 0, []
     while len(at):
         step += 1
-        at = at[at + step < len(place)]
-        at = at[(place[at] == place[at + step]) & (value[at] == value[at + step])]
+        at = at[at + step < len(group)]
+        at = at[group[at] == group[at + step]]
         pair = at[root[at] != root[at + step]]
         differ = print_[pair] ^ print_[pair + step]
         for n in range(1, len(parts)):
@@ -116,38 +133,66 @@ def _linked(place: np.ndarray, value: np.ndarray, print_: np.ndarray, distance:
             root[np.maximum(a, b)] = np.minimum(a, b)
             while (up := root[root]).tobytes() != root.tobytes():
                 root = up
+        if step & (step - 1) == 0 and len(at):
+            whole = np.minimum.reduceat(root, first) == np.maximum.reduceat(root, first)
+            at = at[~whole[group[at]]]
     none = np.zeros(0, np.uint64)
     return tuple(np.concatenate([x[k] for x in links]) if links else none for k in (0, 1))
 
 
-def link_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
-    """(node, other) links that connect all distinct fingerprints within ``distance`` bits of each other."""
-    places = _meeting_places(distance)
-    signed = [mask - (1 << 64) if mask >> 63 else mask for _, mask in places]
-    keys = F.explode(F.array(*(F.struct(F.lit(k).alias("place"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("value")) for k, m in enumerate(signed))))
+def link_fingerprints(distinct: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
+    """(node, other) links that connect all distinct fingerprints within ``distance`` bits of each other.
+
+    Where more than ``crowd`` fingerprints meet, they aren't compared but meet again where
+    further bits are equal, in groups of their own; no task holds more than ``crowd`` of a
+    group and one batch.
+    """
+    # With more fingerprints than this, enough bits vary to split a group by every share.
+    crowd = max(crowd, 2 << distance)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []
+        held = [np.zeros(0, np.int64)] * 4
+        splitting, masks = None, np.zeros(0, np.uint64)
+
+        def links(rows: list[np.ndarray]) -> pa.RecordBatch:
+            group = np.cumsum(np.any([np.diff(x, prepend=x[:1]) != 0 for x in rows[:3]], axis=0))
+            a, b = _linked(group, rows[0], rows[3].view(np.uint64), distance)
+            return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64())] * 2 + [pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names)
 
-        def links(upto: int | None) -> pa.RecordBatch:
-            rows = [np.concatenate(x) for x in zip(*held, strict=True)]
-            held[:] = [[x[upto:] for x in rows]] if upto is not None else []
-            a, b = _linked(rows[0][:upto], rows[1][:upto], rows[2][:upto].view(np.uint64), distance)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["node", "other"])
+        def split(rows: list[np.ndarray]) -> pa.RecordBatch:
+            columns = [np.repeat(rows[0], len(masks)), np.tile(masks.view(np.int64), len(rows[0])), np.repeat(rows[3], len(masks))]
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(columns[0]), pa.int64())], names)
 
+        names = ["segment", "mask", "node", "other"]
         for batch in batches:
-            if batch.num_rows:
-                held.append([batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "value", "fingerprint")])
-                place, value = held[-1][0], held[-1][1]
-                new = np.flatnonzero((place != place[-1]) | (value != value[-1]))
-                if len(new):  # all but the last key is complete
-                    yield links(sum(len(h[0]) for h in held[:-1]) + int(new[-1]) + 1)
-        if held:
-            yield links(None)
-
-    met = distinct.select("fingerprint", keys.alias("key")).select("key.*", "fingerprint")
-    met = met.repartition("place", "value").sortWithinPartitions("place", "value", "fingerprint")
-    return met.mapInArrow(run, "node long, other long")
+            if not batch.num_rows:
+                continue
+            rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("segment", "mask", "value", "fingerprint"), strict=True)]
+            last = len(rows[0]) - int(np.all([x == x[-1] for x in rows[:3]], axis=0).sum())
+            if splitting is not None:
+                old = int(np.all([x == key for x, key in zip(rows[:3], splitting, strict=True)], axis=0).sum())
+                yield split([x[:old] for x in rows])
+                rows, last = [x[old:] for x in rows], max(last - old, 0)
+            yield links([x[:last] for x in rows])  # all but the last key is complete
+            held = [x[last:] for x in rows]
+            if len(held[0]) > crowd:
+                splitting = [x[0] for x in held[:3]]
+                masks = _further(int(held[1][:1].view(np.uint64)[0]), held[3].view(np.uint64), distance)
+                yield split(held)
+                held = [x[:0] for x in held]
+        yield links(held)
+
+    places = [(k, mask - (1 << 64) if mask >> 63 else mask) for k, mask in _meeting_places(distance)]
+    places = F.explode(F.array(*(F.struct(F.lit(k).cast("long").alias("segment"), F.lit(m).cast("long").alias("mask")) for k, m in places)))
+    waiting, found = distinct.select(places.alias("place"), "fingerprint").select("place.*", "fingerprint"), []
+    while True:
+        key = ["segment", "mask", "value"]
+        met = waiting.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))).repartition(*key).sortWithinPartitions(*key, "fingerprint")
+        step = stored(met.mapInArrow(run, "segment long, mask long, node long, other long"), "fingerprint-links")
+        found.append(step.where("other is not null").select("node", "other"))
+        waiting = step.where("other is null").select("segment", "mask", F.col("node").alias("fingerprint"))
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found)
 
 
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:

@@ -146,6 +146,32 @@ def test_links_are_found_at_every_distance(spark):
         assert (roots.get(a, a) == roots.get(b, b)) == (i % 6 + 1 <= 4)
 
 
+def test_large_groups_are_split_without_losing_links(spark):
+    """Fingerprints of one template, few bits apart, against all pairs."""
+    from review_mart.llm.components import connected_components
+    from review_mart.llm.near_duplicates import link_fingerprints
+
+    random = np.random.default_rng(6)
+    varied = [1 << int(k) for k in random.choice(63, 24, replace=False)]
+    template = int(random.integers(0, 1 << 63))
+    prints = sorted({template ^ sum(b for b, on in zip(varied, row, strict=True) if on) for row in random.random((1_500, 24)) < 0.5})
+    values = np.array(prints, np.uint64)
+    root = np.arange(len(values))
+    while True:
+        least = np.array([root[np.bitwise_count(values ^ v) <= 4].min() for v in values])
+        if (least == root).all():
+            break
+        root = least
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        frame = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
+        found = {r.node: r.root for r in connected_components(link_fingerprints(frame, 4, crowd=100)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert 10 < len(set(root.tolist())) < len(prints)
+    assert [found.get(x, x) for x in prints] == [prints[r] for r in root]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
