@@ -118,6 +118,18 @@ class NeighbourGraph:
         parts = [self.search(part, beam) for part in np.array_split(queries, len(queries) // TOGETHER + 1)]
         return np.concatenate([np.where(np.isfinite(near), found, -1) for found, near, _ in parts])
 
+    def beam_reaching(self, recall: float, k: int, beam: int, tests: int = 200, seed: int = 2) -> int:
+        """``beam``, doubled until searches for some of the vectors find this share of their ``k`` nearest."""
+        some = np.random.default_rng(seed).permutation(len(self.points))[:tests]
+        queries, k = self.points[some, :-1], min(k, len(self.points))
+        nearest = np.argpartition(-(queries @ self.points[:, :-1].T), k - 1, axis=1)[:, :k]
+        while beam < len(self.points):
+            found = self.nearest(queries, beam)
+            if np.mean([np.isin(a, b).mean() for a, b in zip(nearest, found, strict=True)]) >= recall:
+                break
+            beam *= 2
+        return beam
+
     def links_as_bytes(self) -> bytes:
         out = io.BytesIO()
         np.save(out, np.vstack([self.links, np.full((1, self.links.shape[1]), self.start)]).astype(np.int32))

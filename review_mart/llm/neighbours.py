@@ -11,9 +11,11 @@ from review_mart.llm.neighbour_graph import NeighbourGraph
 from review_mart.llm.stored import stored
 
 #: Distinct vectors of a shard, and queries that visit it together.
-SHARD, QUERIES = 10_000, 5_000
-#: Nearest candidates that a search keeps; at least twice the neighbours asked for.
+SHARD, QUERIES = 10_000, 20_000
+#: Nearest candidates that a search keeps at first; at least twice the neighbours asked for.
 BEAM = 120
+#: Share of the true neighbours within its shard that a search has to find; the beam widens until it does.
+RECALL = 0.95
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -27,10 +29,11 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _build(rows: pa.Table) -> pa.Table:
-    """A shard's graph as one row."""
-    links = NeighbourGraph.built(_matrix(rows.column("embedding"))).links_as_bytes()
-    return pa.table({"shard": rows.column("shard").slice(0, 1), "nodes": [_packed(rows)], "links": [links]})
+def _build(rows: pa.Table, k: int) -> pa.Table:
+    """A shard's graph as one row, with the beam that its searches need."""
+    graph = NeighbourGraph.built(_matrix(rows.column("embedding")))
+    beam = pa.array([graph.beam_reaching(RECALL, k, max(BEAM, 2 * k))], pa.int32())
+    return pa.table({"shard": rows.column("shard").slice(0, 1), "nodes": [_packed(rows)], "links": [graph.links_as_bytes()], "beam": beam})
 
 
 def _packed(rows: pa.Table) -> bytes:
@@ -48,7 +51,7 @@ def _search(graphs: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         vectors, ids = _matrix(nodes.column("embedding")), nodes.column("ids").combine_chunks()
         first, id_ = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
         asked, query = queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding"))
-        near = NeighbourGraph.from_bytes(vectors, graphs.column("links")[0].as_py()).nearest(query, max(BEAM, 2 * k))
+        near = NeighbourGraph.from_bytes(vectors, graphs.column("links")[0].as_py()).nearest(query, graphs.column("beam")[0].as_py())
         for one, vector, found in zip(asked, query.astype(float), near, strict=True):
             found = found[found >= 0]
             score = np.einsum("cd,d->c", vectors[found].astype(float), vector)
@@ -74,6 +77,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
 
     Equal vectors are one node of the graph.  Of their ids the ``k + 1`` smallest are
     kept, since no result can name another one.  Queries visit every shard in blocks.
+    Each shard compares some searches with brute force and widens their beam until they
+    find 95% of the true neighbours.
     """
     rows = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     length = rows.agg(F.mode(F.size("embedding"))).first()[0]
@@ -85,7 +90,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     shards, blocks = nodes.count() // SHARD + 1, asked.count() // QUERIES + 1
 
     dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-    graphs = dealt.groupBy("shard").applyInArrow(_build, "shard int, nodes binary, links binary")
+    graphs = dealt.groupBy("shard").applyInArrow(lambda rows: _build(rows, k), "shard int, nodes binary, links binary, beam int")
     graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))

@@ -59,6 +59,18 @@ def test_neighbours_found_by_the_graph(spark):
     assert recall > 0.9
 
 
+def test_vectors_without_clusters_in_several_shards(spark, monkeypatch):
+    """Independent components are the hardest case: nothing leads a search to the neighbours."""
+    monkeypatch.setattr("review_mart.llm.neighbours.SHARD", 1_500)
+    vectors = np.random.default_rng(8).normal(size=(4_000, 48)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_neighbours(frame, frame.vec_id % 20 == 0, k=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(found) == 200
+    assert np.mean([len(v & set(exact(vectors, q, 20))) / 20 for q, v in found.items()]) > 0.95
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<float>")
     rows = nearest_neighbours(frame, frame.vec_id == 0).orderBy("rank").collect()
