@@ -90,8 +90,8 @@ def run_review_stream_fact(spark: SparkSession, reviews: DataFrame, lookup: Data
         ).partitionBy(EPOCH_COLUMN).parquet(out)
         release_scratch(session, scratch)
         written = read_if_written(session, out, stored).where(F.col(EPOCH_COLUMN) == epoch)
-        top = written.agg(F.max("avis_key")).first()[0]
-        session.createDataFrame([(epoch, int(top or start - 1))], KEY_LOG).coalesce(1).write.mode(
+        # Keys have no gaps within an epoch, and counting rows reads no column.
+        session.createDataFrame([(epoch, start + written.count() - 1)], KEY_LOG).coalesce(1).write.mode(
             "append"
         ).parquet(_key_log(out))
 

@@ -52,7 +52,7 @@ def test_stream_fact_equals_batch_fact_and_survives_restart(spark, loaded, tmp_p
     fact = streams.run_review_stream_fact(spark, streams.review_stream(spark, inbox, files_per_trigger=1), lookup, out, cp)
     assert without_keys(fact) == without_keys(mart.f_avis)
     keys = [r[0] for r in fact.select("avis_key").collect()]
-    assert len(keys) == len(set(keys))
+    assert sorted(keys) == list(range(1, len(keys) + 1))
 
 
 def test_running_figures_match_batch_reports(spark, loaded, tmp_path):
