@@ -20,7 +20,7 @@ from review_mart.operators import dimensions as dims
 from review_mart.operators import fact as fact_ops
 from review_mart.operators import baskets, cause_reports, delivery_times, nearby_sellers, quality, reports, scd2
 from review_mart.plans import history, monthly, order_corrections, period_summaries, refresh, report_pack
-from review_mart.session import checkpoint_root, scratch_path
+from review_mart.session import checkpoint_root, release_scratch, scratch_path
 from review_mart.sources.mart_store import Mart, read_mart
 from review_mart.sources.staging import read_customer_updates, read_staging, read_table
 
@@ -443,27 +443,35 @@ def _stream_inputs(spark: SparkSession, folder: str):
 def review_stream_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews read as a stream and appended to a fact table per micro-batch."""
     streams, st, mart, source = _stream_inputs(spark, folder)
-    lookup = streams.static_lookup(spark, st, mart)
+    scratch: list[str] = []
+    lookup = streams.static_lookup(spark, st, mart, scratch)
     out = scratch_path(spark, "stream-fact")
-    return streams.run_review_stream_fact(spark, source, lookup, out, f"{out}_checkpoint")
+    fact = streams.run_review_stream_fact(spark, source, lookup, out, f"{out}_checkpoint")
+    release_scratch(spark, scratch)
+    return fact
 
 
 def streaming_global_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The overall figures kept up to date while reviews stream in."""
     streams, st, mart, source = _stream_inputs(spark, folder)
-    lookup = streams.static_lookup(spark, st, mart)
+    scratch: list[str] = []
+    lookup = streams.static_lookup(spark, st, mart, scratch)
     out = scratch_path(spark, "stream-kpis")
     agg = streams.running_global_kpis(streams.stream_fact_rows(source, lookup))
-    return streams.run_running_aggregate(spark, agg, out, f"{out}_checkpoint")
+    result = streams.run_running_aggregate(spark, agg, out, f"{out}_checkpoint")
+    release_scratch(spark, scratch)
+    return result
 
 
 def streaming_monthly_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Mean score and reviews per purchase month kept up to date while reviews stream in."""
     streams, st, mart, source = _stream_inputs(spark, folder)
-    lookup = streams.static_lookup(spark, st, mart)
+    scratch: list[str] = []
+    lookup = streams.static_lookup(spark, st, mart, scratch)
     out = scratch_path(spark, "stream-monthly")
     agg = streams.running_monthly_satisfaction(streams.stream_fact_rows(source, lookup), mart.d_temps)
     result = streams.run_running_aggregate(spark, agg, out, f"{out}_checkpoint")
+    release_scratch(spark, scratch)
     return result.select("year", "month", "note_moyenne", "nombre_avis").orderBy("year", "month")
 
 

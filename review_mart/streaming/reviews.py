@@ -48,8 +48,11 @@ def review_stream(
     return reader.parquet(path)
 
 
-def static_lookup(spark: SparkSession, st: Staging, mart: Mart) -> DataFrame:
-    """Order x item rows with all five keys, written once for the stream to join."""
+def static_lookup(spark: SparkSession, st: Staging, mart: Mart, scratch: list[str] | None = None) -> DataFrame:
+    """Order x item rows with all five keys, written once for the stream to join.
+
+    The folder is appended to ``scratch``, so the caller can release it after the stream.
+    """
     rows = (
         order_side(st, mart)
         .join(item_side(st, mart), "order_id")
@@ -57,6 +60,8 @@ def static_lookup(spark: SparkSession, st: Staging, mart: Mart) -> DataFrame:
     )
     path = scratch_path(spark, "stream-lookup")
     rows.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
