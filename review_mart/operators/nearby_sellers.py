@@ -1,8 +1,8 @@
 """The nearest sellers that would serve an area better than it is served today.
 
 Places are points on a globe of ordinary space, sorted into cubes.  Everything
-closer than a cube's edge lies in a cube or in its neighbours, so an area looks there
-first.  Areas that find too few sellers look again in cubes four times as large.  Dense regions
+closer than half a cube's edge lies in one of the eight cubes around a point, so an area looks
+there first.  Areas that find too few sellers look again in larger cubes.  Dense regions
 are done with small cubes, and only remote areas ever search far.
 """
 
@@ -18,13 +18,14 @@ from review_mart.session import scratch_path
 from review_mart.sources.mart_store import Mart
 from review_mart.sources.staging import Staging
 
-#: Edges of the cubes in km; the last ones hold the whole globe with their neighbours.
-EDGES = (8, 32, 128, 512, 2048, 13_000)
+#: Edges of the cubes in km; the eight last ones hold the whole globe.
+EDGES = (8, 32, 128, 512, 2048, 26_000)
 
 
-def _cube(lat: str, lng: str, edge: int) -> list[Column]:
+def _position(lat: str, lng: str, edge: int) -> list[Column]:
+    """A place in space, counted in edges from the centre of the globe."""
     north, east = F.radians(lat), F.radians(lng)
-    return [F.floor(c * EARTH_RADIUS_KM / edge) for c in (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))]
+    return [c * EARTH_RADIUS_KM / edge for c in (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))]
 
 
 def nearest_better_sellers(st: Staging, mart: Mart, geolocation: DataFrame, min_reviews: int = 10, k: int = 3) -> DataFrame:
@@ -57,33 +58,40 @@ def nearest_better_sellers(st: Staging, mart: Mart, geolocation: DataFrame, min_
     offers, waiting = _kept(offers, "seller-offers"), _kept(areas.drop("best"), "areas")
 
     area = ["customer_zip_code_prefix", "categorie_produit"]
-    by_distance = Window.partitionBy(*area).orderBy("distance_km", "seller_id")
     found = None
     for edge in EDGES:
-        cubes = offers.select("*", *[c.alias(name) for c, name in zip(_cube("seller_lat", "seller_lng", edge), "xyz", strict=True)])
+        cubes = offers.select("*", *[F.floor(c).alias(name) for c, name in zip(_position("seller_lat", "seller_lng", edge), "xyz", strict=True)])
         looking = waiting
-        for c, name in zip(_cube("customer_lat", "customer_lng", edge), "xyz", strict=True):
-            looking = looking.withColumn(name, F.explode(F.array(c - 1, c, c + 1)))
-        near = (
-            looking.join(cubes, ["categorie_produit", *"xyz"])
+        for c, name in zip(_position("customer_lat", "customer_lng", edge), "xyz", strict=True):
+            looking = looking.withColumn(name, F.explode(F.array(F.floor(c - 0.5), F.floor(c + 0.5))))
+        # Merged, as Spark takes the areas for as small as their file and would broadcast them eightfold.
+        pairs = (
+            looking.join(cubes.hint("merge"), ["categorie_produit", *"xyz"])
             .where(F.col("note_vendeur") > F.col("note_zone"))
             .withColumn("distance_km", great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng"))
-            .groupBy(*area, "note_zone", "seller_id", "note_vendeur").agg(F.min("distance_km").alias("distance_km"))
-            .withColumn("rang", F.row_number().over(by_distance)).where(F.col("rang") <= k)
         )
-        near = _kept(near, "near-sellers")
-        if edge == EDGES[-1]:
-            done = near
-        else:
-            # A straight line is shorter than the way over ground, so nothing nearer was missed.
-            full = near.where((F.col("rang") == k) & (F.col("distance_km") < edge)).select(*area)
-            done, waiting = near.join(full, area, "left_semi"), _kept(waiting.join(full, area, "left_anti"), "areas")
+        # The nearest of each cube are picked where the cube was joined; only they are sent on.
+        near = _nearest(_nearest(pairs, [*area, *"xyz"], k), area, k)
+        # A straight line is shorter than the way over ground, so nothing nearer was missed.
+        full = F.bool_or((F.col("rang") == k) & (F.col("distance_km") < edge / 2)).over(Window.partitionBy(*area))
+        near = _kept(near.withColumn("full", full | F.lit(edge == EDGES[-1])), "near-sellers")
+        done = near.where("full").drop("full")
         found = found.unionByName(done) if found else done
-        if edge != EDGES[-1] and waiting.isEmpty():
-            break
+        if edge != EDGES[-1]:
+            served = done.where(F.col("rang") == 1).select(*area)
+            waiting = _kept(waiting.join(served.hint("merge"), area, "left_anti"), "areas")
+            if waiting.isEmpty():
+                break
     return found.select(*area, "rang", "seller_id", "distance_km", "note_vendeur", "note_zone").orderBy(*area, "rang")
 
 
+def _nearest(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
+    """The ``k`` nearest sellers of each group, each at its nearest place, with their ``rang``."""
+    by_distance = Window.partitionBy(*group).orderBy("distance_km", "seller_id")
+    sellers = pairs.groupBy(*group, "note_zone", "seller_id", "note_vendeur").agg(F.min("distance_km").alias("distance_km"))
+    return sellers.withColumn("rang", F.row_number().over(by_distance)).where(F.col("rang") <= k)
+
+
 def _kept(df: DataFrame, label: str) -> DataFrame:
     """Write a table that several steps read, and read it back."""
     path = scratch_path(df.sparkSession, label)

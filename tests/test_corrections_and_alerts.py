@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from review_mart.operators import nearby_sellers
 from review_mart.operators.cause_reports import zip_places
 from review_mart.operators.fact import fact_key_lookup
 from review_mart.operators.nearby_sellers import nearest_better_sellers
@@ -121,3 +122,17 @@ def test_nearest_sellers_equal_a_search_of_all(spark, data_dir):
     for r in found:
         d, s, note, here = expected[tuple(r[:3])]
         assert (r.note_vendeur, r.note_zone) == (note, here) and r.distance_km == pytest.approx(d, abs=1e-6) and r.seller_id == s
+
+
+def test_areas_copied_to_their_cubes_are_never_broadcast(spark, data_dir, monkeypatch):
+    folder = str(data_dir / "odd")
+    st, mart, places = jobs.staging(spark, folder), jobs.stored_mart(spark, folder), read_table(spark, folder, "stg_geolocation")
+    plans, kept = defaultdict(list), nearby_sellers._kept
+
+    def noted(df, label):
+        plans[label].append(df._jdf.queryExecution().executedPlan().toString())
+        return kept(df, label)
+
+    monkeypatch.setattr(nearby_sellers, "_kept", noted)
+    nearest_better_sellers(st, mart, places, min_reviews=4)
+    assert plans["near-sellers"] and not any("Broadcast" in plan for plan in plans["near-sellers"] + plans["areas"][1:])
