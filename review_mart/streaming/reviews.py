@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from review_mart.functions import rounded_ratio
-from review_mart.operators.fact import FACT_COLUMNS, UNKEYED_COLUMNS, order_side, item_side, review_measures, REVIEW_ITEM_COLUMNS, KEY_COLUMNS
+from review_mart.operators.fact import FACT_COLUMNS, UNKEYED_COLUMNS, order_side, item_side, review_measures, KEY_COLUMNS
 from review_mart.operators.keys import with_surrogate_key
 from review_mart.schemas import STAGING_SCHEMAS
 from review_mart.session import read_if_written, release_scratch, scratch_path
@@ -34,6 +34,8 @@ from review_mart.sources.staging import Staging
 
 EPOCH_COLUMN = "stream_batch"
 KEY_LOG = "epoch long, max_key long"
+#: Times of an order from which the measures of its reviews are computed.
+ORDER_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
 
 
 def review_stream(
@@ -51,12 +53,15 @@ def review_stream(
 def static_lookup(spark: SparkSession, st: Staging, mart: Mart, scratch: list[str] | None = None) -> DataFrame:
     """Order x item rows with all five keys, written once for the stream to join.
 
+    Only what the fact needs is kept: the ids of products, sellers and customers have
+    done their work once the keys are found, and would be most of what is sent and stored.
     The folder is appended to ``scratch``, so the caller can release it after the stream.
     """
     rows = (
         order_side(st, mart)
         .join(item_side(st, mart), "order_id")
         .join(mart.d_commande.select("order_id", "commande_key"), "order_id")
+        .select("order_id", *ORDER_TIMES, *KEY_COLUMNS)
     )
     path = scratch_path(spark, "stream-lookup")
     rows.write.mode("overwrite").parquet(path)
@@ -70,7 +75,7 @@ def stream_fact_rows(reviews: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = reviews.select(
         "review_id", "order_id", "review_score", "review_comment_message", "review_creation_date"
     ).join(lookup, "order_id")
-    return review_measures(rows.select(*REVIEW_ITEM_COLUMNS, *KEY_COLUMNS)).select(*UNKEYED_COLUMNS)
+    return review_measures(rows).select(*UNKEYED_COLUMNS)
 
 
 def _key_log(out: str) -> str:

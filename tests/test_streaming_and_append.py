@@ -97,3 +97,10 @@ def test_append_equals_full_load(spark, data_dir, loaded, tmp_path):
     assert again.count() == fact.count()
     mart_full_refresh(spark, st.with_reviews(before), root, dt.date(2018, 10, 20))
     assert without_keys(review_fact_append(spark, st, root, after, "b1")) == without_keys(mart.f_avis)
+
+
+def test_stream_lookup_holds_no_ids_that_the_fact_leaves_out(spark, loaded):
+    st, mart = loaded
+    lookup = streams.static_lookup(spark, st, mart)
+    assert {c for c in lookup.columns if c.endswith("_id")} == {"order_id"}
+    assert without_keys(streams.stream_fact_rows(st.stg_reviews, lookup)) == without_keys(mart.f_avis)
