@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_mart.operators.keys import with_surrogate_key
+from review_mart.session import stored
 from review_mart.sources.mart_store import Mart
 from review_mart.sources.staging import Staging
 
@@ -187,16 +188,18 @@ def fact_reviews(
     return with_surrogate_key(unkeyed_fact(st, mart, reviews), "avis_key", start=start, label="f_avis", scratch=scratch)
 
 
-def for_reviews(st: Staging, mart: Mart, reviews: DataFrame) -> tuple[Staging, Mart]:
-    """Staging and mart without the orders and items that ``reviews`` don't name.
+def for_reviews(st: Staging, mart: Mart, reviews: DataFrame, scratch: list[str]) -> tuple[Staging, Mart]:
+    """Staging and mart without the orders, items and customers that ``reviews`` don't lead to.
 
-    Where the reviews are stored, Spark knows their size and broadcasts the ids of a
-    small batch, so orders and items are filtered as they are scanned.
+    The reviews and their orders are stored, so Spark knows their size and broadcasts the
+    ids of a small batch: the other tables are filtered as they are scanned.
     """
-    ids = reviews.select("order_id")
 
-    def named(df: DataFrame) -> DataFrame:
-        return df.join(ids, "order_id", "left_semi")
+    def named(df: DataFrame, by: DataFrame, key: str = "order_id") -> DataFrame:
+        return df.join(by.select(key), key, "left_semi")
 
-    st = replace(st, stg_orders=named(st.stg_orders), stg_order_items=named(st.stg_order_items), stg_reviews=reviews)
-    return st, mart.replace(d_commande=named(mart.d_commande))
+    reviews = stored(reviews, "append-reviews", scratch)
+    orders = stored(named(st.stg_orders, reviews), "append-orders", scratch)
+    customers, items = named(st.stg_customers, orders, "customer_id"), named(st.stg_order_items, reviews)
+    st = replace(st, stg_customers=customers, stg_orders=orders, stg_order_items=items, stg_reviews=reviews)
+    return st, mart.replace(d_client=named(mart.d_client, orders, "customer_id"), d_commande=named(mart.d_commande, reviews))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from review_mart.functions import clean_city
 from review_mart.operators.keys import with_running_sum, with_surrogate_key
 from review_mart.schemas import D_CLIENT, column_names
-from review_mart.session import scratch_path
+from review_mart.session import scratch_path, stored
 
 CLIENT_COLUMNS = column_names(D_CLIENT)
 RECORD_COLUMNS = ("customer_unique_id", "customer_id", "customer_city", "customer_state")
@@ -138,8 +138,10 @@ def _classify_frame(dim: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_versions"), F.min(F.struct(*RECORD_COLUMNS)).alias("_change"))
     )
+    # Customers that the batch doesn't name are dropped as the dimension is scanned.
     current = (
         dim.where(F.col("is_current"))
+        .join(changes.select("customer_id"), "customer_id", "left_semi")
         .select("customer_id", "customer_city", "customer_state")
         .withColumn("_cur", F.lit(True))
     )
@@ -181,18 +183,14 @@ def scd2_apply(
     Raises ``HistoryError`` before anything is built when ``as_of`` precedes
     the start of a version it would close.
 
-    The per-id classification is batch-sized; it is written once to the
-    shared checkpoint folder and every later step reads it from there.  Its
-    folder (and the new keys' layout) are appended to ``scratch`` for the
+    The changes and their per-id classification are batch-sized; they are written
+    once to the shared checkpoint folder and every later step reads them from there.
+    Their folders (and the new keys' layout) are appended to ``scratch`` for the
     caller to release after writing the result.
     """
-    spark = dim.sparkSession
-    classified = _classify_frame(dim, changes)
-    path = scratch_path(spark, "change-kinds")
-    classified.write.mode("overwrite").parquet(path)
-    if scratch is not None:
-        scratch.append(path)
-    kinds = spark.read.schema(classified.schema).parquet(path)
+    scratch = [] if scratch is None else scratch
+    changes = stored(changes, "changes", scratch)
+    kinds = stored(_classify_frame(dim, changes), "change-kinds", scratch)
 
     to_close = kinds.where(F.col("change_kind") == CHANGED).select("customer_id")
     # One small job answers what the batch needs to know before it runs: the

@@ -33,7 +33,7 @@ from review_mart.sources.mart_store import (
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import release_scratch, scratch_path
+from review_mart.session import release_scratch
 
 
 class LoadRejected(RuntimeError):
@@ -103,9 +103,8 @@ def write_fact_batch(spark: SparkSession, st: Staging, mart: Mart, reviews: Data
     key of ``mart``'s fact, whose dimensions give the others.
     """
     start = int(mart.f_avis.agg(F.max("avis_key")).first()[0] or 0) + 1
-    scratch = [scratch_path(spark, "append-reviews")]
-    reviews.write.parquet(scratch[0])
-    st, mart = for_reviews(st, mart, spark.read.schema(reviews.schema).parquet(scratch[0]))
+    scratch: list[str] = []
+    st, mart = for_reviews(st, mart, reviews, scratch)
     rows = fact_reviews(st, mart, start=start, scratch=scratch).withColumn(BATCH_COLUMN, F.lit(batch_id))
     clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(fact)
     release_scratch(spark, scratch)

@@ -74,6 +74,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/review_mart/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str, scratch: list[str]) -> DataFrame:
+    """The table written to a scratch folder and read back, so that Spark knows its size when it plans joins."""
+    scratch.append(scratch_path(df.sparkSession, label))
+    df.write.parquet(scratch[-1])
+    return df.sparkSession.read.schema(df.schema).parquet(scratch[-1])
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table under ``path``, or an empty one if nothing has been written there yet.
 

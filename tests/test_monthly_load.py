@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from review_mart.operators import scd2
+from review_mart.operators.fact import for_reviews
 from review_mart.plans import monthly
 from review_mart.sources.mart_store import read_mart
 from tests.conftest import build_staging
@@ -75,3 +76,11 @@ def test_no_change_batches_load_all_reviews_at_once(spark, inputs, work):
     st, updates = inputs
     loaded = monthly.monthly_mart_load(spark, st, updates.limit(0), work, LOAD)
     assert {r.date_chargement for r in loaded.collect()} == {LOAD} and loaded.count() == 10
+
+
+def test_a_batch_meets_only_the_customers_of_its_orders(spark, inputs, work):
+    st, _ = inputs
+    monthly.mart_full_refresh(spark, st, work, LOAD)
+    few, mart = for_reviews(st, read_mart(spark, work), st.stg_reviews.where("review_id = 'other'"), [])
+    for table in (few.stg_orders, few.stg_customers, mart.d_client):
+        assert [r.customer_id for r in table.collect()] == ["c3"]
