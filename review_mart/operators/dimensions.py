@@ -128,14 +128,19 @@ def dim_seller(stg_sellers: DataFrame, scratch: list[str] | None = None) -> Data
     )
 
 
-def order_records(stg_orders: DataFrame) -> DataFrame:
+def order_columns(stg_orders: DataFrame) -> DataFrame:
+    """Order rows shaped like d_commande, repeats included."""
     return stg_orders.select(
         "order_id",
         "order_status",
         F.col("order_purchase_timestamp").alias("purchase_date"),
         F.col("order_delivered_customer_date").alias("delivered_date"),
         F.col("order_estimated_delivery_date").alias("estimated_delivery_date"),
-    ).distinct()
+    )
+
+
+def order_records(stg_orders: DataFrame) -> DataFrame:
+    return order_columns(stg_orders).distinct()
 
 
 def dim_order(stg_orders: DataFrame, start: int = 1, scratch: list[str] | None = None) -> DataFrame:

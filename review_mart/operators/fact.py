@@ -49,6 +49,7 @@ REVIEW_ITEM_COLUMNS = (
     "product_id",
     "seller_id",
 )
+REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_message", "review_creation_date")
 KEY_COLUMNS = ("time_key", "client_key", "produit_key", "vendeur_key", "commande_key")
 MEASURE_COLUMNS = (
     "review_score",
@@ -113,7 +114,7 @@ def item_side(st: Staging, mart: Mart | None = None, extra: Sequence[str] = ())
 def attach_reviews(reviews: DataFrame, orders: DataFrame, items: DataFrame, commandes: DataFrame | None = None) -> DataFrame:
     """Meet reviews, orders, items (and d_commande) on ``order_id``."""
     rows = (
-        reviews.select("review_id", "order_id", "review_score", "review_comment_message", "review_creation_date")
+        reviews.select(*REVIEW_COLUMNS)
         .join(orders, "order_id")
         .join(items, "order_id")
     )
@@ -198,7 +199,7 @@ def for_reviews(st: Staging, mart: Mart, reviews: DataFrame, scratch: list[str])
     def named(df: DataFrame, by: DataFrame, key: str = "order_id") -> DataFrame:
         return df.join(by.select(key), key, "left_semi")
 
-    reviews = stored(reviews, "append-reviews", scratch)
+    reviews = stored(reviews.select(*REVIEW_COLUMNS), "append-reviews", scratch)
     orders = stored(named(st.stg_orders, reviews), "append-orders", scratch)
     customers, items = named(st.stg_customers, orders, "customer_id"), named(st.stg_order_items, reviews)
     st = replace(st, stg_customers=customers, stg_orders=orders, stg_order_items=items, stg_reviews=reviews)

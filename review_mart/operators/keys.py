@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from review_mart.session import scratch_path
+from review_mart.session import PACKED, scratch_path
 
 _PID = "_key_partition"
 _POS = "_key_position"
@@ -57,7 +57,7 @@ def with_surrogate_key(
         }
     )
     path = scratch_path(spark, label or key)
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").options(**PACKED).parquet(path)
     if scratch is not None:
         scratch.append(path)
     fixed = spark.read.schema(staged.schema).parquet(path)
@@ -102,7 +102,7 @@ def with_running_sum(
         .withColumns({_PID: pid, _POS: F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)})
     )
     path = scratch_path(spark, label)
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").options(**PACKED).parquet(path)
     if scratch is not None:
         scratch.append(path)
     fixed = spark.read.schema(staged.schema).parquet(path)

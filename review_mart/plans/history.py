@@ -124,7 +124,7 @@ def write_changed_customers(spark: SparkSession, path: str, dim: DataFrame, chan
     """
     scratch: list[str] = []
     new_dim, conflicts = scd2.scd2_apply(dim, changes, as_of, scratch)
-    conform(new_dim, D_CLIENT, "d_client").write.mode("overwrite").parquet(f"{path}/d_client")
+    mart_store.write_table(new_dim, path, "d_client")
     if not conflicts.isEmpty():
         quarantine = conflicts.withColumns({"batch_date": F.lit(as_of).cast("date"), "reason": F.lit("conflicting records")})
         quarantine.write.mode("overwrite").parquet(f"{path}/_quarantine")

@@ -12,24 +12,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_mart.operators.dimensions import COMMANDE_KEY_ORDER, TEMPS_KEY_ORDER, date_records, order_records
+from review_mart.operators.dimensions import COMMANDE_KEY_ORDER, TEMPS_KEY_ORDER, date_records, order_columns
 from review_mart.operators.keys import with_surrogate_key
 from review_mart.plans.refresh import LoadRejected, check_snapshot, write_fact_batch
-from review_mart.session import release_scratch, scratch_path
+from review_mart.session import release_scratch, stored
 from review_mart.sources import mart_store
 from review_mart.sources.staging import Staging
 
 KEPT, ADDED, GONE = "kept", "added", "gone"
 
 
-def compared(stored: DataFrame, records: DataFrame, key: str, scratch: list[str]) -> DataFrame:
-    """Stored and new records of a dimension, each once, with ``state`` kept, added or gone; added ones have no key."""
-    both = stored.select(key, *records.columns, F.lit(False).alias("new")).unionByName(records.withColumns({key: F.lit(None).cast("long"), "new": F.lit(True)}))
+def compared(dimension: DataFrame, records: DataFrame, key: str, scratch: list[str]) -> DataFrame:
+    """Stored and new records of a dimension, repeated or not, each once, with ``state`` kept, added or gone; added ones have no key."""
+    both = dimension.select(key, *records.columns, F.lit(False).alias("new")).unionByName(records.withColumns({key: F.lit(None).cast("long"), "new": F.lit(True)}))
     state = F.when(~F.max("new"), GONE).when(F.max(key).isNull(), ADDED).otherwise(KEPT)
     rows = both.groupBy(*records.columns).agg(F.max(key).alias(key), state.alias("state"))
-    scratch.append(scratch_path(stored.sparkSession, f"compared-{key}"))
-    rows.write.parquet(scratch[-1])
-    return stored.sparkSession.read.schema(rows.schema).parquet(scratch[-1])
+    return stored(rows, f"compared-{key}", scratch)
 
 
 def _renewed(rows: DataFrame, key: str, order: tuple, scratch: list[str]) -> DataFrame:
@@ -49,7 +47,7 @@ def correct_orders(spark: SparkSession, root: str, st: Staging) -> DataFrame:
     base = mart_store.current_snapshot(spark, root)
     mart, batches = mart_store.read_mart(spark, root, keep_batch=True, snapshot_id=base), mart_store.listed(spark, root, base)[1]
     scratch: list[str] = []
-    orders = compared(mart.d_commande, order_records(st.stg_orders), "commande_key", scratch)
+    orders = compared(mart.d_commande, order_columns(st.stg_orders), "commande_key", scratch)
     changed = orders.where(F.col("state") != KEPT).select("order_id").distinct()
     if not changed.isEmpty():
         sid = mart_store.new_snapshot_id()

@@ -33,7 +33,7 @@ from review_mart.sources.mart_store import (
 )
 from review_mart.sources.staging import Staging
 from review_mart.plans.concurrent import run_concurrently
-from review_mart.session import release_scratch
+from review_mart.session import PACKED, release_scratch
 
 
 class LoadRejected(RuntimeError):
@@ -106,7 +106,7 @@ def write_fact_batch(spark: SparkSession, st: Staging, mart: Mart, reviews: Data
     scratch: list[str] = []
     st, mart = for_reviews(st, mart, reviews, scratch)
     rows = fact_reviews(st, mart, start=start, scratch=scratch).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(fact)
+    clustered(rows).write.mode("overwrite").options(**PACKED).option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(fact)
     release_scratch(spark, scratch)
 
 

@@ -34,6 +34,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Ids are random hex digits: zstd stores them in half the space, the default codec hardly packs them.
+PACKED = {"compression": "zstd"}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "review_mart",
@@ -77,7 +81,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stored(df: DataFrame, label: str, scratch: list[str]) -> DataFrame:
     """The table written to a scratch folder and read back, so that Spark knows its size when it plans joins."""
     scratch.append(scratch_path(df.sparkSession, label))
-    df.write.parquet(scratch[-1])
+    df.write.options(**PACKED).parquet(scratch[-1])
     return df.sparkSession.read.schema(df.schema).parquet(scratch[-1])
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from review_mart.schemas import MART_SCHEMAS, REPORT_ORDER
+from review_mart.session import PACKED
 from review_mart.sources.staging import conform
 
 BATCH_COLUMN = "load_batch"
@@ -77,9 +78,9 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
         if BATCH_COLUMN not in df.columns:
             df = df.withColumn(BATCH_COLUMN, F.lit(FULL_LOAD_BATCH))
         typed = conform(df, stored_schema(name), name)
-        clustered(typed).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{name}")
+        clustered(typed).write.mode("overwrite").options(**PACKED).partitionBy(BATCH_COLUMN).parquet(f"{path}/{name}")
     else:
-        conform(df, MART_SCHEMAS[name], name).write.mode("overwrite").parquet(f"{path}/{name}")
+        conform(df, MART_SCHEMAS[name], name).write.mode("overwrite").options(**PACKED).parquet(f"{path}/{name}")
 
 
 def write_snapshot(mart: Mart, root: str, snapshot_id: str, tables=REPORT_ORDER) -> dict[str, str]:

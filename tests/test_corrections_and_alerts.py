@@ -14,7 +14,8 @@ from review_mart.operators.fact import fact_key_lookup
 from review_mart.operators.nearby_sellers import nearest_better_sellers
 from review_mart.plans import jobs, order_corrections
 from review_mart.plans.refresh import mart_full_refresh
-from review_mart.sources.mart_store import listed, read_mart
+from review_mart.schemas import MART_SCHEMAS
+from review_mart.sources.mart_store import listed, read_mart, write_table
 from review_mart.sources.staging import read_table
 from review_mart.streaming import overdue
 from review_mart.streaming.reviews import review_stream
@@ -136,3 +137,8 @@ def test_areas_copied_to_their_cubes_are_never_broadcast(spark, data_dir, monkey
     monkeypatch.setattr(nearby_sellers, "_kept", noted)
     nearest_better_sellers(st, mart, places, min_reviews=4)
     assert plans["near-sellers"] and not any("Broadcast" in plan for plan in plans["near-sellers"] + plans["areas"][1:])
+
+
+def test_mart_tables_are_stored_packed(spark, tmp_path):
+    write_table(spark.createDataFrame([(1, dt.date(2018, 1, 1), 2018, 1, 1, 1, 1)], MART_SCHEMAS["d_temps"]), str(tmp_path), "d_temps")
+    assert list(tmp_path.glob("d_temps/*.zstd.parquet"))
